@@ -1,21 +1,25 @@
 """Numeric expressions and aggregates that give null where a result is undefined."""
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
+from panelspark.functions.text import quoted
+
+
+def finite(value: str) -> Column:
+    """The value of a SQL expression, or null in place of NaN and the infinities."""
+    return F.expr(f"if(abs({value}) < double('inf'), {value}, NULL)")
 
-def finite(value: Column) -> Column:
-    """The value, or null in place of NaN and the infinities."""
-    return F.when(F.abs(value) < float("inf"), value)
 
+def product(a: str, b: str) -> Column:
+    """The product of two columns."""
+    return finite(f"{quoted(a)} * {quoted(b)}")
 
-def ratio(numerator: Column, denominator: Column, epsilon: float) -> Column:
-    """``numerator / (denominator + epsilon)``, so that a zero denominator gives a large finite value."""
-    return finite(F.try_divide(numerator, denominator + epsilon))
+
+def ratio(a: str, b: str, epsilon: float) -> Column:
+    """``a / (b + epsilon)`` for two columns, so that a zero ``b`` gives a large finite value."""
+    return finite(f"try_divide({quoted(a)}, {quoted(b)} + {epsilon!r}D)")
 
 
 def _over(aggregate: Column, window: WindowSpec | None) -> Column:
@@ -35,39 +39,3 @@ def mean(value: Column | str, window: WindowSpec | None = None) -> Column:
 def sample_std(value: Column | str, window: WindowSpec | None = None) -> Column:
     """The sample deviation of a group or of a window: null under two values, exactly 0 for equal ones."""
     return _over(F.stddev_samp(value), window) * varies(value, window).cast("double")
-
-
-# Numerators and denominators, highest power first, of the rational approximations in
-# Wichura (1988), "Algorithm AS 241: The percentage points of the normal distribution".
-_CENTRE = (
-    (2509.0809287301227, 33430.57558358813, 67265.7709270087, 45921.95393154987,
-     13731.69376550946, 1971.5909503065513, 133.14166789178438, 3.3871328727963665),
-    (5226.495278852854, 28729.085735721943, 39307.89580009271, 21213.794301586597,
-     5394.196021424751, 687.1870074920579, 42.31333070160091, 1.0),
-)
-_NEAR_TAIL = (
-    (7.745450142783414e-4, 2.2723844989269184e-2, 0.2417807251774506, 1.2704582524523684,
-     3.6478483247632045, 5.769497221460691, 4.630337846156546, 1.4234371107496835),
-    (1.0507500716444169e-9, 5.475938084995345e-4, 1.5198666563616457e-2, 0.14810397642748008,
-     0.6897673349851, 1.6763848301838038, 2.053191626637759, 1.0),
-)
-_FAR_TAIL = (
-    (2.0103343992922881e-7, 2.7115555687434876e-5, 1.2426609473880784e-3, 2.6532189526576124e-2,
-     0.29656057182850487, 1.7848265399172913, 5.463784911164114, 6.657904643501103),
-    (2.0442631033899397e-15, 1.421511758316446e-7, 1.8463183175100548e-5, 7.868691311456133e-4,
-     1.4875361290850615e-2, 0.1369298809227358, 0.599832206555888, 1.0),
-)
-
-
-def _rational(x: Column, coefficients: Sequence[Sequence[float]]) -> Column:
-    top, bottom = (reduce(lambda total, c: total * x + c, row[1:], F.lit(row[0])) for row in coefficients)
-    return top / bottom
-
-
-def normal_quantile(probability: Column) -> Column:
-    """The standard normal quantile of a probability strictly between 0 and 1, to about 15 digits."""
-    offset = probability - 0.5
-    depth = F.sqrt(-F.log(F.least(probability, 1 - probability)))
-    tail = F.when(depth <= 5, _rational(depth - 1.6, _NEAR_TAIL)).otherwise(_rational(depth - 5, _FAR_TAIL))
-    centre = offset * _rational(0.180625 - offset * offset, _CENTRE)
-    return F.when(F.abs(offset) <= 0.425, centre).otherwise(F.signum(offset) * tail)

@@ -4,9 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+WHITE_SPACE = "".join(
+    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 # The ways in which a CSV cell says that it has no value.
@@ -14,11 +13,6 @@ MISSING_CELLS = ("", "N/A")
 
 # Possessive quantifiers keep matching linear in time and flat in stack, however long the line is.
 _CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
-_NUMBERS = {
-    "int": r"\A\s*+[+-]?\d++\s*+\z",
-    "double": r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z",
-}
 
 
 def quoted(name: str) -> str:
@@ -54,7 +48,8 @@ def csv_cells(line: Column) -> Column:
     """
     text = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     cells = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_CELL})"))
-    return F.when(~line.contains('"'), F.split(text, ",")).when(text.rlike(_LINE), cells)
+    if_nothing_is_left_over = F.get(F.filter(F.array(cells), lambda found: F.array_join(found, ",") == text), 0)
+    return F.when(line.contains('"'), if_nothing_is_left_over).otherwise(F.split(text, ","))
 
 
 def unquote(cell: Column) -> Column:
@@ -67,4 +62,6 @@ def parse_cell(text: Column, data_type: str) -> Column:
     """A cell's text as a ``string``, ``int`` or ``double``; null if it is missing or no such value."""
     if data_type == "string":
         return F.when(~text.isin(*MISSING_CELLS), text)
-    return F.when(text.rlike(_NUMBERS[data_type]), text.try_cast(data_type))
+    # A cast alone would also take Java's literals, such as 1.5f and 0x1p3, and is slow where it fails.
+    ends_like_number = F.substring(F.rtrim(text), -1, 1).isin(*"0123456789.")
+    return F.when(ends_like_number & ~text.contains("x") & ~text.contains("X"), text.try_cast(data_type))

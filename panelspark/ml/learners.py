@@ -1,15 +1,17 @@
-"""The regressors, as MLlib fits whose settings are stated in their textbook form.
+"""The regressors, with their settings in textbook form.
 
-A learner takes a ``TrainingSet`` and returns the fitted stages that turn ``features`` into the prediction.
+A learner takes a ``TrainingSet`` and returns the fitted pipeline stages that turn predictors into the prediction.
 """
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
+import numpy as np
 from pyspark.ml import Transformer
-from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
 
 from panelspark.ml.encoding import RangeScaler
+from panelspark.ml.linear import LinearModel
 from panelspark.ml.splitting import SEED
 from panelspark.ml.training_set import TrainingSet
 from panelspark.schema import PREDICTION
@@ -17,15 +19,22 @@ from panelspark.schema import PREDICTION
 
 class Learner(Protocol):
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        """The fitted stages, starting with the regressor."""
+        """The fitted stages."""
 
 
-def _solve_normal_equations(training: TrainingSet, **penalty: float) -> list[Transformer]:
-    """One pass gathers the normal equations. Any iteration then runs on those, so a tight tolerance is cheap."""
-    regression = LinearRegression(
-        solver="normal", standardization=False, tol=1e-15, maxIter=10_000, predictionCol=PREDICTION, **penalty
-    )
-    return [regression.fit(training.rows)]
+@runtime_checkable
+class TreeLearner(Learner, Protocol):
+    def importances(self, training: TrainingSet, trees: Transformer) -> dict[str, float]:
+        """Each predictor's share of the training error that the last of the fitted stages removes."""
+
+
+def _linear(training: TrainingSet, weights: np.ndarray) -> list[Transformer]:
+    return [LinearModel.of(training.predictors, weights, training.scatter.intercept(weights), PREDICTION)]
+
+
+def _shares(training: TrainingSet, reductions: np.ndarray) -> dict[str, float]:
+    shares = reductions / (reductions.sum() or 1.0)
+    return dict.fromkeys(training.predictors, 0.0) | dict(zip(training.assembler.getInputCols(), shares.tolist()))
 
 
 @dataclass(frozen=True)
@@ -33,7 +42,7 @@ class LeastSquares:
     """Ordinary least squares with an intercept, which is also the Gaussian GLM with the identity link."""
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        return _solve_normal_equations(training)
+        return _linear(training, training.scatter.ridge_weights(0.0))
 
 
 @dataclass(frozen=True)
@@ -43,8 +52,7 @@ class Ridge:
     alpha: float = 1.0
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        # MLlib averages the error, and divides its L2 penalty by the label's deviation.
-        return _solve_normal_equations(training, regParam=self.alpha * training.label_std / training.n_rows)
+        return _linear(training, training.scatter.ridge_weights(self.alpha))
 
 
 @dataclass(frozen=True)
@@ -54,7 +62,7 @@ class Lasso:
     alpha: float = 0.1
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        return _solve_normal_equations(training, regParam=self.alpha, elasticNetParam=1.0)
+        return _linear(training, training.scatter.lasso_weights(self.alpha))
 
 
 @dataclass(frozen=True)
@@ -62,14 +70,14 @@ class FractionalLogit:
     """A logit model of the min-max-scaled label, whose predictions stay inside the training range."""
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        if not training.label_std:
+        if not training.label_varies:
             return LeastSquares().fit(training)
-        rows = training.for_many_passes()
+        rows = training.vectors()
         scaler = RangeScaler.learn(rows, "label", "share")
         regression = GeneralizedLinearRegression(
             family="binomial", link="logit", labelCol="share", predictionCol=PREDICTION, tol=1e-8, maxIter=50
         )
-        return [regression.fit(scaler.transform(rows)), scaler.inverse(PREDICTION, PREDICTION)]
+        return [training.assembler, regression.fit(scaler.transform(rows)), scaler.inverse(PREDICTION, PREDICTION)]
 
 
 @dataclass(frozen=True)
@@ -90,7 +98,10 @@ class Forest:
             seed=self.seed,
             predictionCol=PREDICTION,
         )
-        return [forest.fit(training.for_many_passes())]
+        return [training.assembler, forest.fit(training.vectors())]
+
+    def importances(self, training: TrainingSet, trees: Transformer) -> dict[str, float]:
+        return _shares(training, trees.featureImportances.toArray())
 
 
 @dataclass(frozen=True)
@@ -115,7 +126,20 @@ class BoostedTrees:
             seed=self.seed,
             predictionCol=PREDICTION,
         )
-        return [boosting.fit(training.for_many_passes())]
+        return [training.assembler, boosting.fit(training.vectors())]
+
+    @staticmethod
+    def mean_squared_errors(training: TrainingSet, trees: Transformer) -> list[float]:
+        """The training error after each tree, from one pass."""
+        return list(trees.evaluateEachIteration(training.vectors(), "squared"))
+
+    def importances(self, training: TrainingSet, trees: Transformer) -> dict[str, float]:
+        """MLlib adds up all gains as they are, but a later tree removes only a known part of its gain as error."""
+        errors, realised = self.mean_squared_errors(training, trees), self.rate * (2 - self.rate) / 4
+        first_gain = training.scatter.products[-1, -1] / training.scatter.n - errors[0]
+        first = first_gain * trees.trees[0].featureImportances.toArray()
+        total = (first_gain + (errors[0] - errors[-1]) / realised) * trees.featureImportances.toArray()
+        return _shares(training, first + realised * np.maximum(total - first, 0.0))
 
 
 # The ten models of the training job. Equal learners are fitted once.

@@ -6,16 +6,16 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Imputer, VectorAssembler
+from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.ml import splitting
 from panelspark.ml.encoding import CategoryEncoder
-from panelspark.ml.learners import Learner
+from panelspark.ml.learners import BoostedTrees, Learner, TreeLearner
 from panelspark.ml.symmetric_trees import MissingModelError, SymmetricTrees
 from panelspark.ml.training_set import TrainingSet
-from panelspark.operators.columns import drop_incomplete, null_non_finite, select_fields
+from panelspark.operators.columns import drop_incomplete, select_fields
 from panelspark.operators.joins import small_table
 from panelspark.schema import FIELDS, PREDICTION, TARGET
 from panelspark.session import concurrently
@@ -39,20 +39,9 @@ class FittedModel:
         return scored.select("_given.*", F.col(PREDICTION).alias(output))
 
     @property
-    def has_trees(self) -> bool:
-        return hasattr(type(self.regressor), "featureImportances")
-
-    @property
-    def regressor(self) -> Transformer:
-        stages = self.pipeline.stages
-        return stages[stages.index(self._stage(VectorAssembler)) + 1]
-
-    def by_predictor(self, vector) -> dict[str, float]:
-        """Name the elements of one of the regressor's vectors."""
-        return dict(zip(self._stage(VectorAssembler).getInputCols(), vector.toArray().tolist()))
-
-    def _stage(self, kind: type) -> Transformer:
-        return next(stage for stage in self.pipeline.stages if isinstance(stage, kind))
+    def last_stage(self) -> Transformer:
+        """The linear model or the trees."""
+        return self.pipeline.stages[-1]
 
 
 def load_model(spark: SparkSession, path: str) -> Scorer:
@@ -77,7 +66,7 @@ class Experiment:
         category: str = "continent",
     ):
         self.spark, self.key, self.label = features.sparkSession, key, label
-        complete = drop_incomplete(null_non_finite(select_fields(features, [key, *fields])))
+        complete = drop_incomplete(select_fields(features, [key, *fields]))
         self.rows = complete.withColumn("is_test", splitting.is_test(key))
         self.train_rows, self.test_rows = self.rows.where("NOT is_test"), self.rows.where("is_test")
         self.encoder = CategoryEncoder.learn(complete, category)
@@ -87,7 +76,7 @@ class Experiment:
 
     def fit(self, learner: Learner) -> FittedModel:
         """Fit one learner on the training rows."""
-        return FittedModel(PipelineModel([self.encoder, self.training.assembler, *learner.fit(self.training)]))
+        return FittedModel(PipelineModel([self.encoder, *learner.fit(self.training)]))
 
     def fit_all(self, learners: Mapping[str, Learner]) -> dict[str, FittedModel]:
         """Fit the learners side by side, since each leaves the cluster idle between its passes."""
@@ -103,20 +92,17 @@ class Experiment:
 
     def coefficients(self, model: FittedModel) -> DataFrame:
         """A linear model's ``coefficient`` for each ``term``, in the predictors' own units, zeros included."""
-        weights = self._labelled(model.by_predictor(model.regressor.coefficients))
-        terms = [("intercept", model.regressor.intercept), *weights]
+        terms = [(self.labels.get(name, name), value) for name, value in model.last_stage.terms().items()]
         return small_table(self.spark, terms, "term string, coefficient double")
 
-    def importances(self, model: FittedModel) -> DataFrame:
-        """Each ``feature``'s share of a tree model's error reduction."""
-        shares = self._labelled(model.by_predictor(model.regressor.featureImportances))
-        return small_table(self.spark, shares, "feature string, importance double")
+    def importances(self, learner: TreeLearner, model: FittedModel) -> DataFrame:
+        """Each ``feature``'s share of the error that a learner's tree model removes."""
+        shares = learner.importances(self.training, model.last_stage)
+        rows = [(self.labels[name], share) for name, share in shares.items()]
+        return small_table(self.spark, rows, "feature string, importance double")
 
     def learning_curve(self, model: FittedModel) -> DataFrame:
-        """A boosted model's ``train_rmse`` after each of its ``n_trees``, from one pass."""
-        errors = model.regressor.evaluateEachIteration(self.training.for_many_passes(), "squared")
+        """A boosted model's ``train_rmse`` after each of its ``n_trees``."""
+        errors = BoostedTrees.mean_squared_errors(self.training, model.last_stage)
         points = [(trees, error**0.5) for trees, error in enumerate(errors, start=1)]
         return small_table(self.spark, points, "n_trees int, train_rmse double")
-
-    def _labelled(self, values: Mapping[str, float]) -> list[tuple[str, float]]:
-        return [(label, values.get(name, 0.0)) for name, label in self.labels.items()]

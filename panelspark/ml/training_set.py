@@ -1,4 +1,4 @@
-"""Training rows in the form that MLlib's learners take."""
+"""Training rows in the forms that the learners take."""
 
 import math
 import threading
@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import varies
+from panelspark.ml.linear import Scatter
 from panelspark.workspace import checkpoint
 
 # Iterative learners start thousands of stages. Under the first size a task costs more to start than to
@@ -18,30 +18,33 @@ MAX_CELLS_PER_TASK = 16_000_000
 
 
 class TrainingSet:
-    """Complete training rows as ``features`` and ``label``, shared by every model that is fitted on them.
+    """Complete training rows, prepared once for all the models that are fitted on them.
 
-    A predictor that is constant in these rows is left out of the vector. It cannot inform a model, and
-    would make the normal equations singular.
+    Linear learners need only the ``scatter``. The others take ``vectors``, which leave out any predictor
+    that is constant here: it cannot inform a model, and would make a GLM's equations singular.
     """
 
     def __init__(self, df: DataFrame, predictors: Sequence[str], label: str, key: str):
-        self.n_rows, self.label_std, varying = df.agg(
-            F.count("*"), F.when(varies(label), F.stddev_pop(label)).otherwise(0.0), F.array(*map(varies, predictors))
-        ).first()
-        if not self.n_rows:
+        self.predictors = list(predictors)
+        found = Scatter.per_group(df.withColumn("_all", F.lit(0)), [*predictors, label], "_all")
+        if not found:
             raise ValueError("There are no complete rows to train on")
-        self.predictors = [name for name, flag in zip(predictors, varying) if flag] or list(predictors)
-        self.assembler = VectorAssembler(inputCols=self.predictors, outputCol="features")
-        self.rows = self.assembler.transform(df).select(F.col(key).alias("key"), "features", F.col(label).alias("label"))
+        self.scatter = found[0]
+        *spreads, label_spread = self.scatter.products.diagonal()
+        self.label_varies = label_spread > 0
+        varying = [name for name, spread in zip(predictors, spreads) if spread > 0]
+        self.assembler = VectorAssembler(inputCols=varying or self.predictors, outputCol="features")
+        self._rows = df.withColumns({"_key": F.col(key), "label": F.col(label)})
         self._lock = threading.Lock()
-        self._settled: DataFrame | None = None
+        self._vectors: DataFrame | None = None
 
-    def for_many_passes(self) -> DataFrame:
-        """The rows checkpointed in even partitions and a fixed order, so seeded draws survive a lost executor."""
+    def vectors(self) -> DataFrame:
+        """``features`` and ``label``, checkpointed in a fixed order so that seeded draws survive a lost executor."""
         with self._lock:
-            if self._settled is None:
-                cells = self.n_rows * len(self.predictors)
-                cores = self.rows.sparkSession.sparkContext.defaultParallelism
+            if self._vectors is None:
+                cells = self.scatter.n * len(self.predictors)
+                cores = self._rows.sparkSession.sparkContext.defaultParallelism
                 tasks = max(min(cores, math.ceil(cells / MIN_CELLS_PER_TASK)), math.ceil(cells / MAX_CELLS_PER_TASK))
-                self._settled = checkpoint(self.rows.repartition(tasks, "key").sortWithinPartitions("key").drop("key"))
-            return self._settled
+                ordered = self._rows.repartition(tasks, "_key").sortWithinPartitions("_key")
+                self._vectors = checkpoint(self.assembler.transform(ordered).select("features", "label"))
+            return self._vectors

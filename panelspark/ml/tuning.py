@@ -1,65 +1,34 @@
 """Cross-validation of the ridge penalty."""
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from panelspark.ml import splitting
+from panelspark.ml.linear import Scatter
 from panelspark.operators.joins import small_table
-from panelspark.operators.moments import pairwise_moments
 
 ALPHAS = (1, 10, 100, 1000, 10000)
 
 
-class _Fold(NamedTuple):
-    """The size, means and centred cross products of some rows, with the label in the last place."""
-
-    n: int
-    means: np.ndarray
-    products: np.ndarray
-
-
 def cross_validate_ridge(
     df: DataFrame, predictors: Sequence[str], label: str, key: str, alphas: Sequence[float] = ALPHAS, folds: int = 5
 ) -> DataFrame:
     """Per ``alpha``, the ``cv_rmse`` pooled over the ``n_rows`` complete rows, and whether it ``is_best``.
 
-    Both a ridge fit and its error on other rows follow from means and cross products. One pass gathers
-    those per fold, where ``CrossValidator`` would scan the table twice for every fold and penalty.
+    One pass gathers each fold's statistics, where ``CrossValidator`` would scan the table twice for every
+    fold and penalty. With fewer than two filled folds, the errors are null.
     """
-    parts = _fold_moments(df.withColumn("_fold", splitting.fold(key, folds)), [*predictors, label])
+    parts = Scatter.per_group(df.withColumn("_fold", splitting.fold(key, folds)), [*predictors, label], "_fold")
     n_rows = sum(part.n for part in parts)
-    errors = dict.fromkeys(sorted(alphas))
-    if len(parts) > 1:
-        splits = [(_pool([other for other in parts if other is not part]), part) for part in parts]
-        errors = {a: (sum(_squared_error(*split, a) for split in splits) / n_rows) ** 0.5 for a in errors}
-    best = min((alpha for alpha in errors if errors[alpha] is not None), key=errors.get, default=None)
-    rows = [(alpha, n_rows, error, alpha == best) for alpha, error in errors.items()]
-    return small_table(df.sparkSession, rows, "alpha double, n_rows bigint, cv_rmse double, is_best boolean")
-
 
-def _fold_moments(df: DataFrame, columns: list[str]) -> list[_Fold]:
-    cells = pairwise_moments(df, columns, ["_fold"]).toArrow().to_pandas()
-    return [
-        _Fold(
-            int(part["n_pairs"].iloc[0]),
-            part.groupby("column_a")["mean_a"].first()[columns].to_numpy(),
-            part.pivot(index="column_a", columns="column_b", values="products").loc[columns, columns].to_numpy(),
-        )
-        for _, part in cells.groupby("_fold")
-    ]
+    def held_out_error(test: Scatter, alpha: float) -> float:
+        train = Scatter.pooled([part for part in parts if part is not test])
+        weights = train.ridge_weights(alpha)
+        return test.squared_error(weights, train.intercept(weights))
 
-
-def _pool(parts: Sequence[_Fold]) -> _Fold:
-    n = sum(part.n for part in parts)
-    means = sum(part.n * part.means for part in parts) / n
-    return _Fold(n, means, sum(p.products + p.n * np.outer(p.means - means, p.means - means) for p in parts))
-
-
-def _squared_error(train: _Fold, test: _Fold, alpha: float) -> float:
-    penalised = train.products[:-1, :-1] + alpha * np.eye(len(train.means) - 1)
-    residual = np.append(-np.linalg.solve(penalised, train.products[:-1, -1]), 1.0)
-    bias = residual @ (test.means - train.means)
-    return max(0.0, float(residual @ test.products @ residual + test.n * bias**2))
+    tried = sorted(alphas) if len(parts) > 1 else []
+    errors = {alpha: (sum(held_out_error(part, alpha) for part in parts) / n_rows) ** 0.5 for alpha in tried}
+    best = min(errors, key=errors.get, default=None)
+    rows = [(alpha, n_rows, errors.get(alpha), alpha == best) for alpha in alphas]
+    return small_table(df.sparkSession, rows, "alpha double, n_rows bigint, cv_rmse double, is_best boolean")

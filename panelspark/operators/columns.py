@@ -70,23 +70,37 @@ def drop_containing(df: DataFrame, text: str, keep: Sequence[str] = ()) -> DataF
     return df.select(*(quoted(name) for name in df.columns if text not in name or name in keep))
 
 
+def _float_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
+
+
 def null_non_finite(df: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null; Spark would otherwise rank NaN above every number."""
-    floats = [field.name for field in df.schema if isinstance(field.dataType, (DoubleType, FloatType))]
-    return df.withColumns({name: finite(F.col(quoted(name))) for name in floats})
+    return df.withColumns({name: finite(quoted(name)) for name in _float_columns(df)})
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Keep the rows that have a value in every given column, or in every column."""
-    return df.na.drop("any", subset=[quoted(name) for name in columns or df.columns])
+    """Keep the rows in which no given column, or no column at all, is null, NaN or infinite."""
+    floats = _float_columns(df)
+    has_value = (
+        f"abs({quoted(name)}) < double('inf')" if name in floats else f"{quoted(name)} IS NOT NULL"
+        for name in columns or df.columns
+    )
+    return df.where(" AND ".join(has_value))
+
+
+def numbered_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and numeric column: the kept columns, ``column_no`` from 0, and ``value``.
+
+    Numbers are much cheaper than names to group and join by; ``column_name`` turns them back.
+    """
+    cells = f"cast(array({', '.join(f'double({quoted(name)})' for name in columns)}) AS array<double>)"
+    return df.selectExpr(*map(quoted, keep), f"posexplode({cells}) AS (column_no, value)")
 
 
-def long_form(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and numeric column: the kept columns, ``column_name`` and ``value``."""
-    if not columns:
-        return df.limit(0).selectExpr(*map(quoted, keep), "'' AS column_name", "0D AS value")
-    cells = ", ".join(f"{text_literal(name)}, double({quoted(name)})" for name in columns)
-    return df.selectExpr(*map(quoted, keep), f"stack({len(columns)}, {cells}) AS (column_name, value)")
+def column_name(columns: Sequence[str]) -> Column:
+    """The name that belongs to a ``column_no``."""
+    return F.expr(f"cast(array({', '.join(map(text_literal, columns))}) AS array<string>)[column_no] AS column_name")
 
 
 def per_column(

@@ -50,7 +50,7 @@ def add_history(
     entity, period, tiebreak = timeline
     statistics = statistics or {}
     hot = joins.hot_keys(df, [entity], joins.HOT_KEY_ROWS)
-    if hot.is_empty:
+    if hot.is_empty():
         return df.withColumns(_within([entity], timeline, lags, statistics))
 
     slice_key = [entity, "_slice_period", "_slice"]

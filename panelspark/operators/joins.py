@@ -1,21 +1,22 @@
 """Joins that broadcast only what has been measured, and spread hot keys when they must shuffle."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
+from copy import copy
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
+from panelspark.functions.text import quoted
 from panelspark.session import shuffle_partitions
 from panelspark.workspace import stage
 
 SUMMARY_ROWS = 20_000
 BROADCAST_BYTES = 64 << 20
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 100_000
+DRAWS_PER_HOT_KEY = 100
 
 # Hot keys are cut finer than the shuffle, so that a few pieces landing together do no harm.
 PIECES_PER_PARTITION = 4
@@ -31,21 +32,40 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
 class Summary:
     """A table of statistics that is computed once and then joined onto the rows that it describes.
 
-    Up to ``SUMMARY_ROWS`` rows it is held in memory and broadcast. A larger one is written to the shared
-    folder and joined like any other table.
+    Up to ``max_rows`` rows, by default ``SUMMARY_ROWS``, it is held in memory and broadcast. A larger one is
+    written to the shared folder and joined like any other table.
     """
 
-    def __init__(self, df: DataFrame):
-        head = df.limit(SUMMARY_ROWS + 1).toArrow()
-        self.is_empty = head.num_rows == 0
-        self.is_small = head.num_rows <= SUMMARY_ROWS
-        self.table = df.sparkSession.createDataFrame(head, df.schema).coalesce(1) if self.is_small else stage(df)
+    def __init__(self, df: DataFrame, max_rows: int | None = None):
+        max_rows = max_rows or SUMMARY_ROWS
+        head = df.limit(max_rows + 1).toArrow()
+        self.is_small = head.num_rows <= max_rows
+        if self.is_small:
+            # Keys that are known to hold no null get a plain, and much faster, hash join.
+            fields = [StructField(f.name, f.dataType, head[f.name].null_count > 0) for f in df.schema]
+            self._rows = df.sparkSession.createDataFrame(head, StructType(fields))
+        else:
+            self._rows = stage(df)
+
+    @property
+    def table(self) -> DataFrame:
+        """The statistics. A small summary is one partition, so that further work on it needs no shuffle."""
+        return self._rows.coalesce(1) if self.is_small else self._rows
+
+    def is_empty(self) -> bool:
+        return self._rows.isEmpty()
+
+    def where(self, condition: str) -> "Summary":
+        """The rows that meet a condition, without computing anything again."""
+        part = copy(self)
+        part._rows = self._rows.where(condition)
+        return part
 
     def attach_to(self, df: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
         """Join the statistics onto a table. Null is a key like any other, as it is in ``groupBy``."""
         if self.is_small:
-            return _join(df, F.broadcast(self.table), on, how)
-        return lookup(df, self.table, on, how)
+            return _join(df, F.broadcast(self._rows), on, how)
+        return lookup(df, self._rows, on, how)
 
 
 def attach(df: DataFrame, statistics: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -56,12 +76,15 @@ def attach(df: DataFrame, statistics: DataFrame, on: Sequence[str], how: str = "
     return df.withColumns({f.name: F.lit(row[f.name]).cast(f.dataType) for f in statistics.schema})
 
 
-def lookup(df: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    df: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", size_in_bytes: int | None = None
+) -> DataFrame:
     """Join a dimension of any size onto a table whose keys may be skewed.
 
-    The dimension is scanned once to measure it, so it should be a stored table or a simple view of one.
+    Unless its size is known, the dimension is scanned once to measure it. It should therefore be a stored
+    table or a simple view of one.
     """
-    if _size_in_bytes(dimension) <= BROADCAST_BYTES:
+    if (_size_in_bytes(dimension) if size_in_bytes is None else size_in_bytes) <= BROADCAST_BYTES:
         return _join(df, F.broadcast(dimension), on, how)
     return salted_join(df, dimension, on, how, HOT_KEY_ROWS)
 
@@ -72,15 +95,16 @@ def most_pieces(spark: SparkSession) -> int:
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> Summary:
-    """The keys with more than ``min_rows`` rows, and into how many ``_pieces`` each should be cut.
+    """The keys with roughly more than ``min_rows`` rows, and into how many ``_pieces`` each should be cut.
 
-    Only the largest few per shuffle partition are listed, which bounds the list. A key that misses the
-    list holds less than a partition's fair share of the rows and needs no cutting.
+    The list decides only where rows are processed, never a result. Sizes are therefore estimated from a
+    draw of the keys, as Spark does for range partitions. Only the largest few keys per shuffle partition
+    are listed, which bounds the list: any other key holds less than a partition's fair share of the rows.
     """
-    most = most_pieces(df.sparkSession)
-    sizes = df.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > min_rows)
-    pieces = F.least(F.ceil(F.col("_rows") / min_rows), F.lit(most)).alias("_pieces")
-    return Summary(sizes.orderBy(F.desc("_rows")).limit(most).select(*keys, pieces))
+    most, share = most_pieces(df.sparkSession), min(1.0, DRAWS_PER_HOT_KEY / min_rows)
+    sizes = df.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {share!r}D AS _rows"))
+    largest = sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows")).limit(most)
+    return Summary(largest.select(*keys, F.expr(f"int(least(ceil(_rows / {min_rows}), {most})) AS _pieces")), most)
 
 
 def salted_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str, min_rows: int) -> DataFrame:
@@ -89,18 +113,18 @@ def salted_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str, mi
     The salt is a hash of the row, so a task that is run again sends every row to the same place.
     """
     hot = hot_keys(df, on, min_rows)
-    if hot.is_empty:
+    if hot.is_empty():
         return _join(df, other.hint("merge"), on, how)
     pieces = F.coalesce("_pieces", F.lit(1))
-    listed = F.broadcast(hot.table)
-    dealt = _join(df, listed, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*df.columns), pieces))
-    copies = _join(other, listed, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    dealt = hot.attach_to(df, on).withColumn("_salt", F.pmod(F.xxhash64(*df.columns), pieces))
+    copies = hot.attach_to(other, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return _join(dealt.drop("_pieces"), copies.drop("_pieces").hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_right_{key}" for key in on}
-    condition = reduce(and_, (F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+    equals = {key: "<=>" if left.schema[key].nullable and right.schema[key].nullable else "=" for key in on}
+    condition = F.expr(" AND ".join(f"{quoted(key)} {equals[key]} {quoted(aliases[key])}" for key in on))
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 

@@ -52,7 +52,8 @@ def pairwise_moments(
 
     def as_batch(key: tuple, moments: _Moments) -> pa.RecordBatch:
         labels = [pa.array(np.repeat(left, len(right))), pa.array(np.tile(right, len(left)))]
-        arrays = [*(pa.repeat(part, moments.n.size) for part in key), *labels, *(m.ravel() for m in moments)]
+        numbers = (pa.array(matrix.ravel(), from_pandas=True) for matrix in moments)
+        arrays = [*(pa.repeat(part, moments.n.size) for part in key), *labels, *numbers]
         return pa.record_batch(arrays, names=schema.names)
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

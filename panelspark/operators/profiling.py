@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import normal_quantile, sample_std, varies
-from panelspark.operators.columns import long_form, per_column
-from panelspark.operators.joins import attach
+from panelspark.functions.normal import add_normal_quantile
+from panelspark.functions.numeric import sample_std, varies
+from panelspark.operators.columns import numbered_cells, per_column
+from panelspark.operators.joins import Summary, attach
 from panelspark.operators.ordering import number_rows
 from panelspark.operators.quantiles import estimate_quantiles, exact_quantiles
 
@@ -61,20 +62,20 @@ def histograms(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bi
 
     def bounds(column: str) -> dict[str, Column]:
         margin = F.when(varies(column), 0.0).otherwise(0.5)
-        return {"low": F.min(column) - margin, "high": F.max(column) + margin}
+        return {"column_no": F.lit(columns.index(column)), "low": F.min(column) - margin, "high": F.max(column) + margin}
 
-    keys = [*by, "column_name"]
-    values = attach(long_form(df, columns, by).where("value IS NOT NULL"), per_column(df, columns, by, bounds), keys)
+    keys = [*by, "column_no"]
+    ranges = Summary(per_column(df, columns, by, bounds))
+    values = ranges.attach_to(numbered_cells(df, columns, by).where("value IS NOT NULL"), keys)
     share = f"coalesce(try_divide({bins} * (value - low), high - low), {bins // 2})"
-    counts = values.groupBy(
-        *keys, "low", "high", F.expr(f"int(least({bins - 1}, floor({share} + {EDGE_TOLERANCE}))) AS bin_no")
-    ).count()
+    bin_no = F.expr(f"int(least({bins - 1}, floor({share} + {EDGE_TOLERANCE}))) AS bin_no")
+    all_bins = F.expr(f"array({', '.join(f'sum(if(bin_no = {i}, count, 0))' for i in range(bins))}) AS counts")
     return (
-        counts.groupBy(*keys, "low", "high")
-        .agg(F.array(*(F.expr(f"sum(if(bin_no = {i}, count, 0))") for i in range(bins))).alias("counts"))
+        ranges.attach_to(values.groupBy(*keys, bin_no).count().groupBy(*keys).agg(all_bins), keys)
         .select("*", F.posexplode("counts").alias("bin_no", "n_values"))
         .selectExpr(
-            *keys,
+            *by,
+            "column_name",
             "bin_no",
             f"low + bin_no * (high - low) / {bins} AS lower_edge",
             f"low + (bin_no + 1) * (high - low) / {bins} AS upper_edge",
@@ -124,12 +125,8 @@ def normal_qq(df: DataFrame, column: str, key: str, by: Sequence[str] = ()) -> D
         "CASE WHEN 2 * sort_no = _n + 1 THEN 0.5D WHEN sort_no = _n THEN pow(0.5, 1 / _n) "
         "WHEN sort_no = 1 THEN 1 - pow(0.5, 1 / _n) ELSE (sort_no - 0.3175D) / (_n + 0.365D) END"
     )
-    points = (
-        attach(numbered, extents, by)
-        .withColumn("sort_no", F.col("_number") - F.col("_first") + 1)
-        .withColumn("_position", position)
-        .withColumn("normal_quantile", normal_quantile(F.col("_position")))
-    )
+    ranked = attach(numbered, extents, by).withColumn("sort_no", F.expr("_number - _first + 1"))
+    points = add_normal_quantile(ranked, position)
     lines = points.groupBy(*by).agg(
         F.regr_slope(column, "normal_quantile").alias("_slope"),
         F.regr_intercept(column, "normal_quantile").alias("_intercept"),
@@ -146,5 +143,6 @@ def percentile_qq(df: DataFrame, column: str, by: Sequence[str] = (), rank_error
         .agg(estimates.alias("estimates"))
         .select(*by, F.posexplode("estimates").alias("place", "estimate"))
         .withColumn("percent_no", F.col("place") + 1)
-        .select(*by, "percent_no", normal_quantile(F.col("percent_no") / 100).alias("normal_quantile"), "estimate")
+        .transform(add_normal_quantile, F.col("percent_no") / 100)
+        .select(*by, "percent_no", "normal_quantile", "estimate")
     )

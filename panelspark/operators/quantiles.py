@@ -6,12 +6,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelspark.operators.columns import long_form, per_column
+from panelspark.operators.columns import column_name, numbered_cells, per_column
 from panelspark.operators.joins import Summary
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-BINS_PER_DOUBLING = 32
+BINS_PER_DOUBLING = 64
 BINS_PER_BRACKET = 4096
 SORTABLE_VALUES = 250_000
 
@@ -25,85 +25,90 @@ def exact_quantiles(
 ) -> DataFrame:
     """Linearly interpolated quantiles: one row per group and ``column_name`` that has a value.
 
-    Spark's ``percentile`` gathers each group in the memory of one task. This instead brackets the values
-    next to each quantile with a histogram, and narrows the brackets with further histograms until each
-    holds a single value. A pass shuffles only counts, and no task sorts more than ``SORTABLE_VALUES`` of
-    them per bracket. Groups of millions take two passes and groups of billions three.
+    Spark's ``percentile`` gathers each group in the memory of one task. This instead brackets each quantile
+    with a histogram, narrows large brackets with further histograms, and sorts only the values inside a
+    bracket, at most ``SORTABLE_VALUES`` of them. Groups of millions take two passes, those of billions three.
 
     For the ``median_filled`` columns, the quantiles are those that the column will have once its nulls
     are filled with its median. That spares a cleaning job a second search.
     """
-    keys = [*by, "column_name"]
-    values = long_form(df, columns, by)
-    brackets = Summary(_first_brackets(values, keys, probabilities, median_filled)).table
-    is_open = F.col("low") < F.col("high")
-    while not (unresolved := Summary(brackets.where(is_open))).is_empty:
-        brackets = Summary(_narrow(values, keys, unresolved).unionByName(brackets.where(~is_open))).table
+    keys = [*by, "column_no"]
+    bracket = [*keys, "probability"]
+    values = numbered_cells(df, columns, by)
+    filled = [number for number, name in enumerate(columns) if name in median_filled]
+    brackets = Summary(_first_brackets(values, keys, list(probabilities.values()), filled))
 
-    def interpolate(name: str) -> Column:
-        mine = F.col("quantile") == name
-        below, above = F.min(F.when(mine, F.col("low"))), F.max(F.when(mine, F.col("low")))
-        return (below + F.max(F.when(mine, F.col("fraction"))) * (above - below)).alias(name)
+    def inside(condition: str) -> DataFrame:
+        return brackets.where(condition).attach_to(values, keys, "inner").where("value BETWEEN low AND high")
 
-    return brackets.groupBy(*keys).agg(*map(interpolate, probabilities))
+    too_large = f"low < high AND size > {SORTABLE_VALUES}"
+    while not brackets.where(too_large).is_empty():
+        finer_bin = f"int((value / 2 - low / 2) / (high / 2 - low / 2) * {BINS_PER_BRACKET})"
+        narrowed = _locate(_histogram(inside(too_large), [*bracket, "place"], finer_bin), bracket)
+        brackets = Summary(narrowed.unionByName(brackets.table.where(f"NOT ({too_large})")))
+
+    single_values = inside("low < high").selectExpr(*bracket, "place", "1L AS size", "value AS low", "value AS high")
+    found = _locate(single_values, bracket).unionByName(brackets.table.where("low = high"))
+    named = (F.expr(f"max(low) FILTER (WHERE probability = {p!r}D) AS {name}") for name, p in probabilities.items())
+    return Summary(found).table.groupBy(*by, column_name(columns)).agg(*named)
 
 
 def _first_brackets(
-    values: DataFrame, keys: Sequence[str], probabilities: Mapping[str, float], median_filled: Sequence[str]
+    values: DataFrame, keys: Sequence[str], probabilities: Sequence[float], filled_columns: Sequence[int]
 ) -> DataFrame:
-    """Bracket each wanted rank with bins on a log scale, which need no knowledge of the values' range."""
-    log_bin = F.expr(f"if(value = 0, 0, signum(value) * floor((log2(abs(value)) + 1076) * {BINS_PER_DOUBLING}))")
+    """Bracket each quantile with bins on a log scale, which need no knowledge of the values' range."""
+    # No double is closer to zero than 2 ** -1074, so the bins of negative and positive values cannot meet.
+    log_bin = f"if(value = 0, 0, int(signum(value) * (log2(abs(value)) + 1075) * {BINS_PER_DOUBLING}))"
     group = Window.partitionBy(*keys)
-    is_filled = F.col("low").isNull() & F.col("column_name").isin(list(median_filled))
+    is_filled = F.isnull("low") & F.col("column_no").isin(filled_columns)
+
+    def raw_place(filled_place: str) -> str:
+        """Filled cells all sort into the middle, so a place in the filled column is a place in the raw one."""
+        return f"least({filled_place}, greatest({filled_place} - n_filled, (n - 1) / 2))"
+
+    lower, upper = raw_place("floor(filled_place)"), raw_place("ceil(filled_place)")
     bins = (
         _histogram(values, keys, log_bin)
         .select(
             "*",
-            F.sum(F.when(F.col("low").isNotNull(), F.col("size"))).over(group).alias("n"),
+            F.expr("sum(if(low IS NULL, 0, size))").over(group).alias("n"),
             F.sum(F.when(is_filled, F.col("size")).otherwise(0)).over(group).alias("n_filled"),
         )
-        .where(F.col("low").isNotNull())
+        .where("low IS NOT NULL")
     )
-    wanted = F.create_map(*(F.lit(item) for name, p in probabilities.items() for item in (name, float(p))))
-
-    # Filled cells all sort into the middle, so a place in the filled column is a place in the raw one.
-    def raw_place(filled_place: str) -> str:
-        return f"least({filled_place}, greatest({filled_place} - n_filled, (n - 1) / 2))"
-
-    lower, upper = raw_place("floor(filled_place)"), raw_place("ceil(filled_place)")
-    return (
-        bins.select("*", F.explode(wanted).alias("quantile", "probability"))
+    wanted = (
+        _in_sequence(bins, keys)
+        .selectExpr("*", f"explode(array({', '.join(f'{p!r}D' for p in set(probabilities))})) AS probability")
         .selectExpr("*", "probability * (n + n_filled - 1) AS filled_place")
         .selectExpr("*", f"{lower} + (filled_place - floor(filled_place)) * ({upper} - {lower}) AS place")
-        .selectExpr("*", "explode(sequence(floor(place), ceil(place))) AS rank")
-        .where("rank >= before AND rank < before + size")
-        .selectExpr(
-            *keys, "quantile", "place - floor(place) AS fraction", "rank - before AS rank", "low", "high", "size"
-        )
     )
+    return _bracket_of_place(wanted, [*keys, "probability"])
 
 
-def _narrow(values: DataFrame, keys: Sequence[str], brackets: Summary) -> DataFrame:
-    """Replace each bracket by the bin within it that holds its rank."""
-    inside = brackets.attach_to(values, keys, "inner").where("value BETWEEN low AND high")
-    finer_bin = F.expr(
-        f"if(size <= {SORTABLE_VALUES}, value, floor((value - low) / (high - low) * {BINS_PER_BRACKET}))"
-    )
-    bracket = [*keys, "quantile", "fraction", "rank", "start"]
-    return (
-        _histogram(inside.withColumn("start", F.col("low")), bracket, finer_bin)
-        .where("rank >= before AND rank < before + size")
-        .selectExpr(*keys, "quantile", "fraction", "rank - before AS rank", "low", "high", "size")
-    )
+def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: str) -> DataFrame:
+    """Each bin's ``size`` and its ``low`` and ``high`` value."""
+    bins = values.groupBy(*keys, F.expr(f"{bin_of_value} AS bin"))
+    return bins.agg(*map(F.expr, ("count(*) AS size", "min(value) AS low", "max(value) AS high")))
+
+
+def _locate(bins: DataFrame, bracket: Sequence[str]) -> DataFrame:
+    """Replace each bracket by the one of its bins that holds its ``place``."""
+    return _bracket_of_place(_in_sequence(bins, bracket), bracket)
+
+
+def _in_sequence(bins: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add how many values come ``before`` each bin, and the value ``after`` it."""
+    ordered = Window.partitionBy(*keys).orderBy("low")
+    so_far = F.sum("size").over(ordered.rowsBetween(Window.unboundedPreceding, 0))
+    return bins.withColumns({"before": so_far - F.col("size"), "after": F.lead("low").over(ordered)})
 
 
-def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: Column) -> DataFrame:
-    """Each bin's ``size``, its ``low`` and ``high`` value, and how many of the group's values come ``before``."""
-    bins = values.groupBy(*keys, bin_of_value.alias("bin")).agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+def _bracket_of_place(bins: DataFrame, bracket: Sequence[str]) -> DataFrame:
+    """The bin that holds a fractional ``place``. Where that decides the quantile, it is both ``low`` and ``high``."""
+    decided = "if(floor(place) = before + size - 1, high + (place - floor(place)) * coalesce(after - high, 0), NULL)"
+    return bins.where("place >= before AND place < before + size").selectExpr(
+        *bracket, "place - before AS place", "size", f"coalesce({decided}, low) AS low", f"coalesce({decided}, high) AS high"
     )
-    so_far = Window.partitionBy(*keys).orderBy(F.asc_nulls_last("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    return bins.withColumn("before", F.sum("size").over(so_far) - F.col("size"))
 
 
 def estimate_quantiles(column: str, probabilities: Sequence[float], rank_error: float) -> Column:

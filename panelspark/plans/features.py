@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import mean
 from panelspark.operators.cleaning import fill_constant
-from panelspark.operators.columns import drop_containing, long_form, per_column
+from panelspark.operators.columns import column_name, drop_containing, numbered_cells, per_column
 from panelspark.operators.correlation import correlated_pairs
 from panelspark.operators.features import add_products, add_ratios, group_statistics, learn_interactions, product_name
 from panelspark.operators.history import CHANGE_SUFFIX, LAG_SUFFIX, Statistic, add_changes, add_history
@@ -13,7 +13,7 @@ from panelspark.operators.joins import attach, lookup
 from panelspark.plans import recipes
 from panelspark.plans.countries import add_continent, read_continents, read_register, resolve_countries
 from panelspark.plans.ingestion import load_report_panel
-from panelspark.schema import FEATURES, MEASURES, TARGET, YEAR
+from panelspark.schema import FEATURES, FIELDS, MEASURES, TARGET, YEAR
 from panelspark.sources.csv_files import read_feature_set, write_feature_sets
 from panelspark.sources.keyed_table import MergeRule, ParquetTable
 from panelspark.sources.tables import name_unknown, read_feature_rows, read_panel
@@ -50,7 +50,7 @@ def export_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | No
     """Hand the stored feature rows over as two CSV folders, and return the alternative set as read back."""
     folder = output_dir or new_folder(spark)
     write_feature_sets(read_feature_rows(spark, data_dir), folder)
-    return read_feature_set(spark, f"{folder}/alternative")
+    return read_feature_set(spark, f"{folder}/alternative", FIELDS)
 
 
 def panel_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,8 @@ def correlated_interactions(spark: SparkSession, data_dir: str, output_dir: str
     panel = read_panel(spark, data_dir)
     pairs = learn_interactions(panel, [name for name in MEASURES if name != TARGET])
     stored = store(add_products(panel, pairs), f"{output_dir or new_folder(spark)}/panel_with_interactions", [YEAR])
-    values = long_form(stored, [product_name(*pair) for pair in pairs], keep=["row_id"])
+    names = [product_name(*pair) for pair in pairs]
+    values = numbered_cells(stored, names, keep=["row_id"]).select("row_id", column_name(names), "value")
     return values.toDF("row_id", "feature", "feature_value")
 
 

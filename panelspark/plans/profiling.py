@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelspark.operators import profiling
 from panelspark.operators.cleaning import apply_medians, find_outliers
-from panelspark.operators.columns import drop_incomplete, per_column
+from panelspark.operators.columns import drop_incomplete, numeric_columns, per_column
 from panelspark.operators.correlation import correlation_matrix, variance_inflation
 from panelspark.operators.ordering import ordered_head
 from panelspark.operators.quantiles import approximate_quantiles, exact_quantiles
@@ -54,6 +54,12 @@ def correlations_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlation_matrix(read_panel(spark, data_dir), NUMERIC_COLUMNS, [YEAR])
 
 
+def correlations_overall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Pearson correlation matrix of the panel's numeric columns over all years together."""
+    panel = read_panel(spark, data_dir)
+    return correlation_matrix(panel, numeric_columns(panel, exclude=["row_id", YEAR]))
+
+
 def score_shape_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The target's skewness and kurtosis in each year, with labels."""
     return profiling.distribution_shape(read_panel(spark, data_dir), TARGET, [YEAR])

@@ -44,12 +44,14 @@ SELECT report_year, column_name, bin_no, lo + bin_no * (hi - lo) / 20 AS lower_e
     lo + (bin_no + 1) * (hi - lo) / 20 AS upper_edge, coalesce(n, 0) AS n_values
 FROM (SELECT *, unnest(range(20))::INT AS bin_no FROM ranges) LEFT JOIN counts USING (report_year, column_name, bin_no)"""
 
-CORRELATIONS_BY_YEAR = f"""
-WITH {_CELLS}
-SELECT a.report_year, a.column_name AS column_a, b.column_name AS column_b, count(a.v * b.v) AS n_pairs,
+_PAIRS = f"""a.column_name AS column_a, b.column_name AS column_b, count(a.v * b.v) AS n_pairs,
     {pearson("a.v", "b.v")} AS pearson_r
 FROM cells a JOIN cells b USING (row_id) GROUP BY ALL"""
 
+CORRELATIONS_BY_YEAR = f"WITH {_CELLS} SELECT a.report_year, {_PAIRS}"
+
+CORRELATIONS_OVERALL = f"WITH {_CELLS} SELECT {_PAIRS}"
+
 SCORE_SHAPE_BY_YEAR = f"""
 WITH {PANEL},
 moments AS (

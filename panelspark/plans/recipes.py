@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import finite, mean, ratio, sample_std
+from panelspark.functions.numeric import mean, product, ratio, sample_std
 from panelspark.operators.cleaning import clean, fill_constant, impute_median
 from panelspark.operators.columns import drop_incomplete
 from panelspark.operators.features import add_ratios, group_statistics
@@ -95,8 +95,8 @@ def _features(prefix: str, epsilon: float) -> dict[str, Column]:
         ("family_t1", "freedom_t1"),
     )
     quotients = (("economy", "health"), ("family", "generosity"))
-    return {f"{prefix}{a}_x_{b}": finite(F.col(prefix + a) * F.col(prefix + b)) for a, b in products} | {
-        f"{prefix}{a}_{b}_ratio": ratio(F.col(prefix + a), F.col(prefix + b), epsilon) for a, b in quotients
+    return {f"{prefix}{a}_x_{b}": product(prefix + a, prefix + b) for a, b in products} | {
+        f"{prefix}{a}_{b}_ratio": ratio(prefix + a, prefix + b, epsilon) for a, b in quotients
     }
 
 

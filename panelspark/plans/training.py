@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from panelspark.ml import splitting
 from panelspark.ml.encoding import CategoryEncoder, RangeScaler, one_hot
 from panelspark.ml.evaluation import add_residuals, regression_metrics, sorted_curve
-from panelspark.ml.learners import LEARNERS, Learner
+from panelspark.ml.learners import LEARNERS, Learner, TreeLearner
 from panelspark.ml.models import Experiment, FittedModel
 from panelspark.ml.tuning import cross_validate_ridge
 from panelspark.operators.columns import drop_incomplete, stack
 from panelspark.operators.ordering import ordered_head
+from panelspark.plans.features import build_training_feature_sets
 from panelspark.schema import FEATURE_SETS, FEATURES, PREDICTION, SERVED_CONTINENTS, TARGET
 from panelspark.session import concurrently
-from panelspark.sources.tables import read_feature_rows, read_predictions
+from panelspark.sources.csv_files import read_feature_set
+from panelspark.sources.tables import read_feature_rows, read_predictions, read_raw_feature_rows
 from panelspark.workspace import new_folder, store, write_table
 
 
@@ -57,7 +59,7 @@ def write_test_metrics(experiment: Experiment, model: FittedModel, folder: str)
 
 
 def _fit(spark: SparkSession, data_dir: str, folder: str | None, learner: Learner) -> tuple[Experiment, FittedModel]:
-    experiment = Experiment(read_feature_rows(spark, data_dir))
+    experiment = Experiment(read_raw_feature_rows(spark, data_dir))
     model = experiment.fit(learner)
     write_test_metrics(experiment, model, folder or new_folder(spark))
     return experiment, model
@@ -116,17 +118,19 @@ def fit_boosted_min_leaf(spark: SparkSession, data_dir: str, output_dir: str | N
     return _all_predictions(*_fit(spark, data_dir, output_dir, LEARNERS["boosted_min_leaf"]))
 
 
-def fit_boosted_served(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def fit_boosted_served(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = LEARNERS["boosted_served"]
+) -> DataFrame:
     """Fit and save the 500-tree model for serving, write its learning curve, and predict with it as reloaded."""
     folder = output_dir or new_folder(spark)
-    experiment, model = _fit(spark, data_dir, folder, LEARNERS["boosted_served"])
+    experiment, model = _fit(spark, data_dir, folder, learner)
     write_table(experiment.learning_curve(model), f"{folder}/learning_curve")
     return _all_predictions(experiment, experiment.save(model, f"{folder}/model"))
 
 
 def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out error of least squares on the primary and on the alternative feature set, over the same rows."""
-    rows = drop_incomplete(read_feature_rows(spark, data_dir))
+    rows = drop_incomplete(read_raw_feature_rows(spark, data_dir))
 
     def evaluate(name: str) -> DataFrame:
         experiment = Experiment(rows, FEATURE_SETS[name])
@@ -137,13 +141,13 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _errors(experiment: Experiment, metrics: DataFrame, *labels: Column | str) -> DataFrame:
-    n_train = F.lit(experiment.training.n_rows).cast("bigint").alias("n_train")
+    n_train = F.lit(experiment.training.scatter.n).cast("bigint").alias("n_train")
     return metrics.select(*labels, n_train, F.col("n_rows").alias("n_test"), "rmse", "r2")
 
 
 def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-fold cross-validated error of each ridge penalty, with the best one marked."""
-    rows = drop_incomplete(read_feature_rows(spark, data_dir))
+    rows = drop_incomplete(read_raw_feature_rows(spark, data_dir))
     encoder = CategoryEncoder.learn(rows, "continent")
     errors = cross_validate_ridge(encoder.transform(rows), [*FEATURES, *encoder.columns()], TARGET, "row_id")
     return errors.withColumn("alpha", F.col("alpha").cast("int"))
@@ -155,7 +159,7 @@ def compare_models(features: DataFrame, folder: str, learners: Mapping[str, Lear
     Writes ``test_predictions`` and ``leaderboard`` for all models, ``model``, ``residuals`` and ``curve`` for
     the best, and ``importances`` for the best tree model. Returns the leaderboard.
     """
-    experiment = Experiment(features)
+    experiment = Experiment(features, [name for name in features.columns if name != "row_id"])
     models = experiment.fit_all(learners)
     tagged = [_test_predictions(experiment, model).withColumn("model_name", F.lit(name)) for name, model in models.items()]
     predictions = store(stack(tagged), f"{folder}/test_predictions", ["model_name"])
@@ -169,12 +173,28 @@ def compare_models(features: DataFrame, folder: str, learners: Mapping[str, Lear
     experiment.save(models[ranking[0]], f"{folder}/model")
     write_table(add_residuals(best), f"{folder}/residuals")
     write_table(sorted_curve(best, "row_id"), f"{folder}/curve")
-    if best_trees := next((name for name in ranking if models[name].has_trees), None):
-        importances = experiment.importances(models[best_trees])
+    if best_trees := next((name for name in ranking if isinstance(learners[name], TreeLearner)), None):
+        importances = experiment.importances(learners[best_trees], models[best_trees])
         write_table(importances.withColumn("model_name", F.lit(best_trees)), f"{folder}/importances")
     return leaderboard
 
 
+def compare_models_on_csv(
+    spark: SparkSession, path: str, folder: str, learners: Mapping[str, Learner] = LEARNERS
+) -> DataFrame:
+    """``compare_models`` on a CSV training set. Its rows have no key, so they are split by a hash of their values."""
+    features = read_feature_set(spark, path)
+    return compare_models(features.withColumn("row_id", F.xxhash64(*features.columns)), folder, learners)
+
+
+def baseline_models_from_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Prepare the yearly files and rank the five linear models on the CSV that preparation hands over."""
+    folder = output_dir or new_folder(spark)
+    build_training_feature_sets(spark, data_dir, folder)
+    linear = {name: learner for name, learner in LEARNERS.items() if not isinstance(learner, TreeLearner)}
+    return compare_models_on_csv(spark, f"{folder}/alternative", folder, linear)
+
+
 def train_and_compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training job: ``compare_models`` with all ten regressors on the stored feature set."""
-    return compare_models(read_feature_rows(spark, data_dir), output_dir or new_folder(spark))
+    return compare_models(read_raw_feature_rows(spark, data_dir), output_dir or new_folder(spark))

@@ -12,6 +12,10 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM interprets any longer method, so wide stages are better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Loading these tables takes seconds, and only a few headers are ever put in lower case.
+    "spark.sql.icu.caseMappings.enabled": "false",
 }
 
 

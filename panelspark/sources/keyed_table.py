@@ -26,7 +26,7 @@ class MergeRule:
     """How incoming rows meet stored ones.
 
     With a ``version`` column, only a row of a higher version replaces another, so the order and repetition
-    of deliveries don't matter. Without one, a batch holds each key once and always wins. ``write_once``
+    of deliveries don't matter. A batch without it holds each key once and always wins. ``write_once``
     columns are set when a key is inserted. So is ``serial``, which the table fills with an unused number.
     """
 
@@ -37,7 +37,7 @@ class MergeRule:
 
     def newest(self, changes: DataFrame) -> DataFrame:
         """One row per key. Each task reduces its own rows first, so a much-revised key is no hot spot."""
-        if self.version is None:
+        if self.version not in changes.columns:
             return changes
         values = [name for name in changes.columns if name != self.key]
         latest = changes.groupBy(self.key).agg(F.max_by(F.struct(*values), self.version).alias("_row"))
@@ -131,7 +131,7 @@ class ParquetTable:
         if unknown := set(changes.columns) - set(stored.columns):
             raise ValueError(f"The table at {self._root} has no column {', '.join(sorted(unknown))}")
         is_insert, is_update = f"old.{key} IS NULL", f"new.{key} IS NOT NULL"
-        if version:
+        if version in changes.columns:
             is_update += f" AND (old.{version} IS NULL OR new.{version} > old.{version})"
         updatable = self.rule.updatable(changes)
 

@@ -38,9 +38,14 @@ def name_unknown(df: DataFrame, column: str = "country") -> DataFrame:
     return df.withColumn(column, F.coalesce(column, F.lit(UNKNOWN)))
 
 
+def read_raw_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature set as it is. Stops if it lacks any field."""
+    return select_fields(read_table(spark, data_dir, "feature_rows"), ["row_id", *FIELDS])
+
+
 def read_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored feature set, with null for every missing number. Stops if it lacks any field."""
-    return null_non_finite(select_fields(read_table(spark, data_dir, "feature_rows"), ["row_id", *FIELDS]))
+    """The stored feature set, with null for every missing number."""
+    return null_non_finite(read_raw_feature_rows(spark, data_dir))
 
 
 def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

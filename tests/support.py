@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,14 @@ def rows_of(df: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def write_report_files(data_dir: str, folder: Path, prefixes: tuple[str, ...] = ("",)) -> None:
+    """Write the table of report lines out as the CSV files that it stands for."""
+    lines = pd.read_parquet(f"{data_dir}/report_lines.parquet").sort_values("line_no")
+    for name, texts in lines.groupby("file_name")["line_text"]:
+        if name.startswith(prefixes):
+            (folder / name).write_bytes("".join(texts + "\n").encode())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a DuckDB statement with each table of the folder as a view."""
     with duckdb.connect() as connection:
