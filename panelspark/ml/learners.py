@@ -121,8 +121,6 @@ class BoostedTrees:
             stepSize=self.rate / 2,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
-            # Every task carries the trees since the last checkpoint.
-            checkpointInterval=5,
             seed=self.seed,
             predictionCol=PREDICTION,
         )

@@ -13,7 +13,7 @@ from panelspark.workspace import checkpoint
 
 # Iterative learners start thousands of stages. Under the first size a task costs more to start than to
 # run, and the second is what a task can comfortably keep in memory.
-MIN_CELLS_PER_TASK = 100_000
+MIN_CELLS_PER_TASK = 10_000
 MAX_CELLS_PER_TASK = 16_000_000
 
 

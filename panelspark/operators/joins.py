@@ -77,16 +77,23 @@ def attach(df: DataFrame, statistics: DataFrame, on: Sequence[str], how: str = "
 
 
 def lookup(
-    df: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "left", size_in_bytes: int | None = None
+    df: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    size_in_bytes: int | None = None,
+    for_reuse: bool = False,
 ) -> DataFrame:
     """Join a dimension of any size onto a table whose keys may be skewed.
 
     Unless its size is known, the dimension is scanned once to measure it. It should therefore be a stored
-    table or a simple view of one.
+    table or a simple view of one. A result ``for_reuse`` is staged if the join needs a shuffle, so that
+    further passes over it do not repeat that shuffle.
     """
     if (_size_in_bytes(dimension) if size_in_bytes is None else size_in_bytes) <= BROADCAST_BYTES:
         return _join(df, F.broadcast(dimension), on, how)
-    return salted_join(df, dimension, on, how, HOT_KEY_ROWS)
+    joined = salted_join(df, dimension, on, how, HOT_KEY_ROWS)
+    return stage(joined) if for_reuse else joined
 
 
 def most_pieces(spark: SparkSession) -> int:

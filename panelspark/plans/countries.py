@@ -31,22 +31,22 @@ def read_continents(spark: SparkSession, data_dir: str, for_training: bool = Fal
     return located.selectExpr("country_name AS country", "continent")
 
 
-def add_continent(df: DataFrame, continents: DataFrame) -> DataFrame:
+def add_continent(df: DataFrame, continents: DataFrame, for_reuse: bool = False) -> DataFrame:
     """Add the continent of each row's exact ``country``; any miss is Unknown."""
-    return name_unknown(lookup(df, continents, ["country"]), "continent")
+    return name_unknown(lookup(df, continents, ["country"], for_reuse=for_reuse), "continent")
 
 
-def resolve_countries(df: DataFrame, register: DataFrame, continents: DataFrame | None = None) -> DataFrame:
-    """Make ``country`` the best-matching official name or Unknown, and add ``raw_country`` and ``match_score``.
+def resolve_countries(df: DataFrame, register: DataFrame) -> DataFrame:
+    """Make ``country`` the best-matching official name or Unknown, and add ``raw_country`` and ``match_score``."""
+    matches = checkpoint(_matches(df, register))
+    return name_unknown(lookup(df.withColumnRenamed("country", "raw_country"), matches, ["raw_country"]))
 
-    Only distinct spellings are matched, and given their continent if that is asked for. The rows
-    themselves go through a single join.
-    """
-    matches = _matches(df, register)
-    if continents is not None:
-        matches = matches.join(continents, "country", "left")
-    resolved = name_unknown(lookup(df.withColumnRenamed("country", "raw_country"), checkpoint(matches), ["raw_country"]))
-    return resolved if continents is None else name_unknown(resolved, "continent")
+
+def resolve_and_locate(df: DataFrame, register: DataFrame, continents: DataFrame) -> DataFrame:
+    """Resolve ``country`` and add its continent. Both are found per spelling, so the rows go through one join."""
+    places = checkpoint(_matches(df, register).drop("match_score").join(continents, "country", "left"))
+    located = lookup(df.withColumnRenamed("country", "raw_country"), places, ["raw_country"], for_reuse=True)
+    return name_unknown(name_unknown(located.drop("raw_country")), "continent")
 
 
 def _matches(df: DataFrame, register: DataFrame, miss_share: float = 0.0) -> DataFrame:

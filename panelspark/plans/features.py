@@ -11,7 +11,7 @@ from panelspark.operators.features import add_products, add_ratios, group_statis
 from panelspark.operators.history import CHANGE_SUFFIX, LAG_SUFFIX, Statistic, add_changes, add_history
 from panelspark.operators.joins import attach, lookup
 from panelspark.plans import recipes
-from panelspark.plans.countries import add_continent, read_continents, read_register, resolve_countries
+from panelspark.plans.countries import add_continent, read_continents, read_register, resolve_and_locate
 from panelspark.plans.ingestion import load_report_panel
 from panelspark.schema import FEATURES, FIELDS, MEASURES, TARGET, YEAR
 from panelspark.sources.csv_files import read_feature_set, write_feature_sets
@@ -27,14 +27,14 @@ _TIMELINE = recipes.by_country("row_id")
 
 def read_located_panel(spark: SparkSession, data_dir: str, for_training: bool = True) -> DataFrame:
     """The stored panel with the continent of each country as written."""
-    return name_unknown(add_continent(read_panel(spark, data_dir), read_continents(spark, data_dir, for_training)))
+    continents = read_continents(spark, data_dir, for_training)
+    return name_unknown(add_continent(read_panel(spark, data_dir), continents, for_reuse=True))
 
 
 def load_located_reports(spark: SparkSession, data_dir: str, folder: str, for_training: bool) -> DataFrame:
     """The yearly files as a panel of resolved countries with their continents."""
     continents = read_continents(spark, data_dir, for_training)
-    resolved = resolve_countries(load_report_panel(spark, data_dir, folder), read_register(spark, data_dir), continents)
-    return resolved.drop("raw_country", "match_score")
+    return resolve_and_locate(load_report_panel(spark, data_dir, folder), read_register(spark, data_dir), continents)
 
 
 def build_training_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -8,26 +8,27 @@ from panelspark.ml.models import Scorer
 from panelspark.operators.cleaning import find_outliers
 from panelspark.operators.columns import null_non_finite
 from panelspark.operators.quantiles import exact_quantiles
+from panelspark.plans.predictions import served_model
 from panelspark.schema import FEATURES, TARGET, YEAR
 from panelspark.sources.tables import name_unknown, read_feature_rows, stream_parquet, table_path
-from panelspark.streaming.messages import accepted, decode
+from panelspark.streaming.messages import decode
 from panelspark.streaming.runner import append_to_table, keep_current, once_each
-from panelspark.streaming.scoring import message_stream, served_model
+from panelspark.streaming.scoring import message_stream, valid_messages
 from panelspark.workspace import new_folder
 
 
 def running_metrics(messages: DataFrame, model: Scorer) -> DataFrame:
     """The model's error per continent over the valid messages that carry an actual score."""
-    labelled = accepted(decode(messages)).where(F.col(TARGET).isNotNull())
-    scored = name_unknown(model.score(once_each(labelled)), "continent")
+    labelled = valid_messages(messages).where(F.col(TARGET).isNotNull())
+    scored = name_unknown(model.score(labelled), "continent")
     return regression_metrics(scored, ["continent"]).select("continent", F.col("n_rows").alias("n_messages"), "rmse", "r2")
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
     """Deliveries, distinct messages, and the valid and the rejected ones among those, per hour of sending."""
-    verdicts = once_each(decode(messages).select("msg_offset", "sent_at", F.isnull("reason").alias("is_valid")))
+    verdicts = decode(once_each(messages)).select("sent_at", F.isnull("reason").alias("is_valid"))
     deliveries = messages.select("sent_at", F.lit(None).cast("boolean").alias("is_valid"))
-    hours = deliveries.unionByName(verdicts.drop("msg_offset")).groupBy(F.window("sent_at", "1 hour"))
+    hours = deliveries.unionByName(verdicts).groupBy(F.window("sent_at", "1 hour"))
     counts = hours.agg(
         F.count_if(F.isnull("is_valid")).alias("n_deliveries"),
         F.count("is_valid").alias("n_messages"),
@@ -40,10 +41,8 @@ def hourly_counts(messages: DataFrame) -> DataFrame:
 def feature_outliers(messages: DataFrame, training_rows: DataFrame) -> DataFrame:
     """The feature values of valid messages that lie outside the training rows' fences, which are fixed now."""
     quartiles = exact_quantiles(training_rows, FEATURES)
-    flags = find_outliers(accepted(decode(messages)), quartiles, FEATURES, keep=["msg_offset"])
-    named = flags.selectExpr("msg_offset", "column_name AS feature", "outlier_value AS feature_value", "side")
-    # Dropping repeats last keeps state only for the few messages that have a flag.
-    return named.dropDuplicates(["msg_offset", "feature"])
+    flags = find_outliers(valid_messages(messages), quartiles, FEATURES, keep=["msg_offset"])
+    return flags.selectExpr("msg_offset", "column_name AS feature", "outlier_value AS feature_value", "side")
 
 
 def country_totals(rows: DataFrame) -> DataFrame:
