@@ -28,8 +28,8 @@ _FAR_TAIL = (
 )
 
 
-def _rational(x: str, coefficients: Sequence[Sequence[float]]) -> str:
-    return " / ".join(reduce(lambda total, c: f"({total} * {x} + {c!r}D)", row[1:], f"{row[0]!r}D") for row in coefficients)
+def _polynomial(coefficients: Sequence[float]) -> str:
+    return reduce(lambda total, c: f"({total} * _x + {c})", (f"{c!r}D" for c in coefficients))
 
 
 def add_normal_quantile(df: DataFrame, probability: Column, name: str = "normal_quantile") -> DataFrame:
@@ -38,12 +38,13 @@ def add_normal_quantile(df: DataFrame, probability: Column, name: str = "normal_
     The steps are columns of their own, so that each is computed once and not once per term.
     """
     is_central, is_near = "abs(_p - 0.5D) <= 0.425D", "_depth <= 5"
-    x = f"CASE WHEN {is_central} THEN 0.180625D - (_p - 0.5D) * (_p - 0.5D) WHEN {is_near} THEN _depth - 1.6D ELSE _depth - 5 END"
-    tail = f"signum(_p - 0.5D) * if({is_near}, {_rational('_x', _NEAR_TAIL)}, {_rational('_x', _FAR_TAIL)})"
+    centre, near, far = (" / ".join(map(_polynomial, fraction)) for fraction in (_CENTRE, _NEAR_TAIL, _FAR_TAIL))
+    x = f"if({is_central}, 0.180625D - (_p - 0.5D) * (_p - 0.5D), _depth - if({is_near}, 1.6D, 5D))"
+    tail = f"signum(_p - 0.5D) * if({is_near}, {near}, {far})"
     return (
         df.withColumn("_p", probability)
         .withColumn("_depth", F.expr("sqrt(-ln(least(_p, 1 - _p)))"))
         .withColumn("_x", F.expr(f"coalesce({x}, 0D)"))
-        .withColumn(name, F.expr(f"if({is_central}, (_p - 0.5D) * {_rational('_x', _CENTRE)}, {tail})"))
+        .withColumn(name, F.expr(f"if({is_central}, (_p - 0.5D) * {centre}, {tail})"))
         .drop("_p", "_depth", "_x")
     )

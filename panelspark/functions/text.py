@@ -3,10 +3,20 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+# The first and last code point of each run of characters with the Unicode property White_Space.
+_WHITE_SPACE_RUNS = (
+    (0x09, 0x0D),
+    (0x20, 0x20),
+    (0x85, 0x85),
+    (0xA0, 0xA0),
+    (0x1680, 0x1680),
+    (0x2000, 0x200A),
+    (0x2028, 0x2029),
+    (0x202F, 0x202F),
+    (0x205F, 0x205F),
+    (0x3000, 0x3000),
 )
+WHITE_SPACE = "".join(chr(code) for first, last in _WHITE_SPACE_RUNS for code in range(first, last + 1))
 
 # The ways in which a CSV cell says that it has no value.
 MISSING_CELLS = ("", "N/A")

@@ -9,8 +9,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each category becomes a column, and MLlib's exact linear solvers take 4,096 columns in all.
-MAX_CATEGORIES = 4000
+# Each category becomes a column of the plan, and a row and a column of a linear model's matrix.
+MAX_CATEGORIES = 1000
 
 
 def indicator(column: str, category: str) -> Column:
@@ -63,7 +63,8 @@ class RangeScaler(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable,
 
     def inverse(self, column: str, output: str) -> "RangeScaler":
         """The stage that takes scaled values back to the original units."""
-        return RangeScaler()._set(inputCol=column, outputCol=output, bounds=self.getOrDefault(self.bounds), restores=True)
+        bounds = self.getOrDefault(self.bounds)
+        return RangeScaler()._set(inputCol=column, outputCol=output, bounds=bounds, restores=True)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         bounds, value = self.getOrDefault(self.bounds), F.col(self.getInputCol())

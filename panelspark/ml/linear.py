@@ -54,8 +54,8 @@ class Scatter(NamedTuple):
         gram = self.products[:-1, :-1] + alpha * np.eye(len(self.means) - 1)
         varies = np.diag(self.products)[:-1] > 0
         scale = np.divide(1.0, np.sqrt(np.diag(gram)), out=np.zeros(len(gram)), where=varies)
-        solution, *_ = np.linalg.lstsq(gram * np.outer(scale, scale), self.products[:-1, -1] * scale, SINGULAR_EIGENVALUE)
-        return solution * scale
+        standardised, target = gram * np.outer(scale, scale), self.products[:-1, -1] * scale
+        return np.linalg.lstsq(standardised, target, rcond=SINGULAR_EIGENVALUE)[0] * scale
 
     def lasso_weights(self, alpha: float) -> np.ndarray:
         """Minimise ``SSE / (2 * n) + alpha * sum(abs(w))`` by coordinate descent."""

@@ -93,7 +93,11 @@ def impute_median(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 
 def clean(
-    df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), impute: Sequence[str] = (), width: float = FENCE_WIDTH
+    df: DataFrame,
+    columns: Sequence[str],
+    by: Sequence[str] = (),
+    impute: Sequence[str] = (),
+    width: float = FENCE_WIDTH,
 ) -> DataFrame:
     """Replace each group's outliers by its exact median, after filling the nulls of some of the columns."""
     quartiles = exact_quantiles(df, list(dict.fromkeys([*columns, *impute])), by, median_filled=impute)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
 from panelspark.functions.numeric import finite
-from panelspark.functions.text import quoted, text_literal
+from panelspark.functions.text import quoted
 
 
 class MissingFieldsError(ValueError):
@@ -100,7 +100,7 @@ def numbered_cells(df: DataFrame, columns: Sequence[str], keep: Sequence[str] =
 
 def column_name(columns: Sequence[str]) -> Column:
     """The name that belongs to a ``column_no``."""
-    return F.expr(f"cast(array({', '.join(map(text_literal, columns))}) AS array<string>)[column_no] AS column_name")
+    return F.lit(list(columns)).cast("array<string>")[F.col("column_no")].alias("column_name")
 
 
 def per_column(

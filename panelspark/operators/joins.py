@@ -15,7 +15,7 @@ from panelspark.workspace import stage
 
 SUMMARY_ROWS = 20_000
 BROADCAST_BYTES = 64 << 20
-HOT_KEY_ROWS = 100_000
+HOT_KEY_ROWS = 20_000
 DRAWS_PER_HOT_KEY = 100
 
 # Hot keys are cut finer than the shuffle, so that a few pieces landing together do no harm.

@@ -44,7 +44,8 @@ def _with_shifts(ranges: DataFrame, shifts: Sequence[tuple[int, int]]) -> DataFr
 
 def ordered_head(df: DataFrame, order: Sequence[Column | str], n: int, name: str) -> DataFrame:
     """The first ``n`` rows in the given order, numbered from 1."""
-    return df.orderBy(*order).limit(n).withColumn(name, F.row_number().over(Window.orderBy(*order)))
+    head = df.orderBy(*order).limit(n).coalesce(1).sortWithinPartitions(*order)
+    return head.withColumn(name, (F.monotonically_increasing_id() + 1).cast("int"))
 
 
 def distinct_values(df: DataFrame, column: str, name: str = "sort_no") -> DataFrame:

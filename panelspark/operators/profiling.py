@@ -62,7 +62,8 @@ def histograms(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), bi
 
     def bounds(column: str) -> dict[str, Column]:
         margin = F.when(varies(column), 0.0).otherwise(0.5)
-        return {"column_no": F.lit(columns.index(column)), "low": F.min(column) - margin, "high": F.max(column) + margin}
+        number = F.lit(columns.index(column))
+        return {"column_no": number, "low": F.min(column) - margin, "high": F.max(column) + margin}
 
     keys = [*by, "column_no"]
     ranges = Summary(per_column(df, columns, by, bounds))

@@ -107,7 +107,11 @@ def _bracket_of_place(bins: DataFrame, bracket: Sequence[str]) -> DataFrame:
     """The bin that holds a fractional ``place``. Where that decides the quantile, it is both ``low`` and ``high``."""
     decided = "if(floor(place) = before + size - 1, high + (place - floor(place)) * coalesce(after - high, 0), NULL)"
     return bins.where("place >= before AND place < before + size").selectExpr(
-        *bracket, "place - before AS place", "size", f"coalesce({decided}, low) AS low", f"coalesce({decided}, high) AS high"
+        *bracket,
+        "place - before AS place",
+        "size",
+        f"coalesce({decided}, low) AS low",
+        f"coalesce({decided}, high) AS high",
     )
 
 

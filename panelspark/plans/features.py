@@ -15,9 +15,9 @@ from panelspark.plans.countries import add_continent, read_continents, read_regi
 from panelspark.plans.ingestion import load_report_panel
 from panelspark.schema import FEATURES, FIELDS, MEASURES, TARGET, YEAR
 from panelspark.sources.csv_files import read_feature_set, write_feature_sets
-from panelspark.sources.keyed_table import MergeRule, ParquetTable
+from panelspark.sources.keyed_table import KeyedTable, MergeRule, ParquetTable
 from panelspark.sources.tables import name_unknown, read_feature_rows, read_panel
-from panelspark.workspace import new_folder, store
+from panelspark.workspace import checkpoint, new_folder, stage, store
 
 # Two versions of a feature that are no further apart than this count as equal.
 SKEW_TOLERANCE = 1e-9
@@ -136,11 +136,11 @@ def train_serve_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_column(versions, FEATURES, [], differences).withColumnRenamed("column_name", "feature")
 
 
-def merge_new_year(table: ParquetTable, arrivals: DataFrame) -> None:
-    """Upsert new panel rows into a feature table, recomputing only the countries that they belong to."""
-    countries = arrivals.groupBy("country").agg(F.min(YEAR).alias("first_new_year"))
-    earlier = lookup(table.read(), countries, ["country"], "inner").where(F.col(YEAR) < F.col("first_new_year"))
-    table.upsert(_incremental_features(_marked(earlier, "updated").unionByName(_marked(arrivals, "inserted"))))
+def merge_panel_rows(table: KeyedTable, arrivals: DataFrame) -> None:
+    """Upsert new or late panel rows into a feature table, recomputing only the countries that they belong to."""
+    affected = lookup(table.read(), checkpoint(arrivals.select("country").distinct()), ["country"], "inner")
+    others = affected.join(arrivals.select("row_id"), "row_id", "left_anti")
+    table.upsert(_incremental_features(stage(_marked(others, "updated").unionByName(_marked(arrivals, "inserted")))))
 
 
 def _marked(rows: DataFrame, action: str) -> DataFrame:
@@ -160,6 +160,6 @@ def refresh_features_for_new_year(spark: SparkSession, data_dir: str, output_dir
     table = ParquetTable(spark, f"{output_dir or new_folder(spark)}/features", MergeRule("row_id"))
     if not table.exists():
         table.create(_incremental_features(_marked(panel.where(F.col(YEAR) < latest), "kept")))
-    merge_new_year(table, panel.where(F.col(YEAR) == latest))
+    merge_panel_rows(table, panel.where(F.col(YEAR) == latest))
     features = ("economy_t1_x_health_t1", "country_economy_mean", "health_x_country_economy_mean")
     return table.read().select("row_id", "country", YEAR, *features, "merge_action")

@@ -22,9 +22,11 @@ SELECT row_id, country, report_year, {each(PREVIOUS, ["report_year"])} AS previo
 FROM named"""
 
 CHANGE_FEATURES = f"""
-WITH {PANEL} SELECT row_id, country, report_year, {each(f"coalesce(# - {PREVIOUS}, 0) AS #_diff", MEASURES)} FROM named"""
+WITH {PANEL}
+SELECT row_id, country, report_year, {each(f"coalesce(# - {PREVIOUS}, 0) AS #_diff", MEASURES)} FROM named"""
 
-PRODUCT_AND_RATIO_FEATURES = f"WITH {PANEL} SELECT row_id, health * economy AS health_x_economy, {sql.RATIOS} FROM panel"
+PRODUCT_AND_RATIO_FEATURES = f"""
+WITH {PANEL} SELECT row_id, health * economy AS health_x_economy, {sql.RATIOS} FROM panel"""
 
 CONTINENT_STATS = f"""
 WITH {PANEL}

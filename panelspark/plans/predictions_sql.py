@@ -28,7 +28,8 @@ FROM (SELECT feature, count(*) AS n_splits FROM splits GROUP BY feature) LEFT JO
 
 RESCORE_STORED_PREDICTIONS = f"""
 WITH stored AS (SELECT * REPLACE ({finite(FEATURES)}) FROM predicted_data), {leaves("stored", "record_key")}
-SELECT record_key, prediction_id, stored_at, {PREDICTION} AS previous_prediction, prediction AS {PREDICTION} FROM scored"""
+SELECT record_key, prediction_id, stored_at, {PREDICTION} AS previous_prediction, prediction AS {PREDICTION}
+FROM scored"""
 
 PREDICTION_METRICS = f"""
 WITH {_STORED}

@@ -35,14 +35,16 @@ WITH {_CELLS} SELECT report_year, column_name, count(v) AS n_values, {_SUMMARY}
 HISTOGRAMS_BY_YEAR = f"""
 WITH {_CELLS},
 ranges AS (
-    SELECT report_year, column_name, min(v) - (min(v) = max(v))::INT / 2 AS lo, max(v) + (min(v) = max(v))::INT / 2 AS hi
+    SELECT report_year, column_name,
+        min(v) - (min(v) = max(v))::INT / 2 AS lo, max(v) + (min(v) = max(v))::INT / 2 AS hi
     FROM cells WHERE v IS NOT NULL GROUP BY ALL),
 counts AS (
     SELECT report_year, column_name, least(19, floor(20 * (v - lo) / (hi - lo) + 1e-9))::INT AS bin_no, count(*) AS n
     FROM cells JOIN ranges USING (report_year, column_name) WHERE v IS NOT NULL GROUP BY ALL)
 SELECT report_year, column_name, bin_no, lo + bin_no * (hi - lo) / 20 AS lower_edge,
     lo + (bin_no + 1) * (hi - lo) / 20 AS upper_edge, coalesce(n, 0) AS n_values
-FROM (SELECT *, unnest(range(20))::INT AS bin_no FROM ranges) LEFT JOIN counts USING (report_year, column_name, bin_no)"""
+FROM (SELECT *, unnest(range(20))::INT AS bin_no FROM ranges)
+LEFT JOIN counts USING (report_year, column_name, bin_no)"""
 
 _PAIRS = f"""a.column_name AS column_a, b.column_name AS column_b, count(a.v * b.v) AS n_pairs,
     {pearson("a.v", "b.v")} AS pearson_r

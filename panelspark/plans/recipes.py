@@ -116,7 +116,10 @@ def candidate_features(panel: DataFrame, key: str) -> DataFrame:
 
     Missing measures, lags and changes become 0 before the ratios and statistics are taken.
     """
-    statistics = {name: Statistic(s.function, F.coalesce(s.value, F.lit(0.0))) for name, s in COUNTRY_STATISTICS.items()}
+    statistics = {
+        name: Statistic(function, F.coalesce(column, F.lit(0.0)))
+        for name, (function, column) in COUNTRY_STATISTICS.items()
+    }
     history, per_continent = concurrently(
         panel.sparkSession,
         lambda: add_history(panel, by_country(key), MEASURES, statistics),

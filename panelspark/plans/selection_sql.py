@@ -14,6 +14,7 @@ correlations AS (
     SELECT feature, abs({pearson("v", "happiness_score")}) AS abs_corr
     FROM all_cells JOIN candidates USING (row_id)
     WHERE feature = 'happiness_score' OR NOT contains(feature, 'happiness_score') GROUP BY feature)
-SELECT feature, row_number() OVER (ORDER BY feature != 'happiness_score', round(abs_corr, 9) DESC, feature)::INT AS place,
+SELECT feature,
+    row_number() OVER (ORDER BY feature != 'happiness_score', round(abs_corr, 9) DESC, feature)::INT AS place,
     abs_corr
 FROM correlations WHERE abs_corr IS NOT NULL QUALIFY place <= 25"""

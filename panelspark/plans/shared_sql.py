@@ -89,8 +89,10 @@ split_lines AS (
     FROM (SELECT *, ',' || regexp_replace(line_text, '\r$', '') AS text,
                  try_cast(regexp_extract(file_name, '^[0-9]{{4}}') AS INT) AS report_year FROM report_lines)),
 headers AS (
-    SELECT * FROM (SELECT file_name, report_year, unnest(cells) AS raw_header, generate_subscripts(cells, 1) AS column_no
-                   FROM split_lines WHERE line_no = 1) LEFT JOIN spellings USING (raw_header)),
+    SELECT * FROM (
+        SELECT file_name, report_year, unnest(cells) AS raw_header, generate_subscripts(cells, 1) AS column_no
+        FROM split_lines WHERE line_no = 1)
+    LEFT JOIN spellings USING (raw_header)),
 layouts AS (
     SELECT file_name, count(*) AS n_cells, {each("max(column_no) FILTER (common_name = '#') AS #_at", COMMON_COLUMNS)}
     FROM headers WHERE report_year IS NOT NULL

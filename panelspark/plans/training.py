@@ -12,7 +12,8 @@ from panelspark.ml.evaluation import add_residuals, regression_metrics, sorted_c
 from panelspark.ml.learners import LEARNERS, Learner, TreeLearner
 from panelspark.ml.models import Experiment, FittedModel
 from panelspark.ml.tuning import cross_validate_ridge
-from panelspark.operators.columns import drop_incomplete, stack
+from panelspark.operators.columns import column_name, drop_incomplete, numbered_cells, stack
+from panelspark.operators.joins import small_table
 from panelspark.operators.ordering import ordered_head
 from panelspark.plans.features import build_training_feature_sets
 from panelspark.schema import FEATURE_SETS, FEATURES, PREDICTION, SERVED_CONTINENTS, TARGET
@@ -27,9 +28,9 @@ def one_hot_fitted(spark: SparkSession, data_dir: str, output_dir: str | None =
     rows = read_feature_rows(spark, data_dir)
     encoder = CategoryEncoder.learn(rows, "continent")
     encoder.write().overwrite().save(f"{output_dir or new_folder(spark)}/encoder")
-    indicators = F.create_map(*(part for name, label in encoder.labels().items() for part in (F.lit(label), F.col(name))))
-    listed = F.explode(indicators.cast("map<string, int>")).alias("indicator_name", "indicator_value")
-    return encoder.transform(rows).select("row_id", listed)
+    cells = numbered_cells(encoder.transform(rows), list(encoder.labels()), keep=["row_id"])
+    listed = cells.select("row_id", column_name(list(encoder.labels().values())), F.col("value").cast("int"))
+    return listed.toDF("row_id", "indicator_name", "indicator_value")
 
 
 def one_hot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +42,8 @@ def one_hot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_train_test(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the feature rows as a training set and a test set of about 20%, and return each row's side."""
     side = F.when(splitting.is_test("row_id"), "test").otherwise("train")
-    sets = store(read_feature_rows(spark, data_dir).withColumn("side", side), f"{output_dir or new_folder(spark)}/split", ["side"])
+    rows = read_feature_rows(spark, data_dir).withColumn("side", side)
+    sets = store(rows, f"{output_dir or new_folder(spark)}/split", ["side"])
     return sets.select("row_id", (F.col("side") == "test").alias("is_test"))
 
 
@@ -161,14 +163,14 @@ def compare_models(features: DataFrame, folder: str, learners: Mapping[str, Lear
     """
     experiment = Experiment(features, [name for name in features.columns if name != "row_id"])
     models = experiment.fit_all(learners)
-    tagged = [_test_predictions(experiment, model).withColumn("model_name", F.lit(name)) for name, model in models.items()]
+    tagged = [_test_predictions(experiment, models[name]).withColumn("model_name", F.lit(name)) for name in models]
     predictions = store(stack(tagged), f"{folder}/test_predictions", ["model_name"])
-    ranked = ordered_head(regression_metrics(predictions, ["model_name"]), ["rmse", "model_name"], len(models), "place")
+    names = small_table(experiment.spark, [(name,) for name in models], "model_name string")
+    metrics = names.join(regression_metrics(predictions, ["model_name"]), "model_name", "left").fillna({"n_rows": 0})
+    ranked = ordered_head(metrics, ["rmse", "model_name"], len(models), "place")
     leaderboard = store(_errors(experiment, ranked, "model_name", "place"), f"{folder}/leaderboard")
 
     ranking = [row.model_name for row in leaderboard.orderBy("place").collect()]
-    if not ranking:
-        raise ValueError("There are no held-out rows to rank the models on")
     best = predictions.where(F.col("model_name") == ranking[0])
     experiment.save(models[ranking[0]], f"{folder}/model")
     write_table(add_residuals(best), f"{folder}/residuals")

@@ -7,7 +7,8 @@ ONE_HOT_FITTED = """
 SELECT row_id, 'continent_' || category AS indicator_name,
     (continent IS NOT DISTINCT FROM category)::INT AS indicator_value
 FROM feature_rows,
-    (SELECT DISTINCT continent AS category FROM feature_rows WHERE continent > (SELECT min(continent) FROM feature_rows))"""
+    (SELECT DISTINCT continent AS category FROM feature_rows
+     WHERE continent > (SELECT min(continent) FROM feature_rows))"""
 
 _INDICATORS = ", ".join(
     f"(continent IS NOT DISTINCT FROM '{label}')::INT AS continent_{label.lower().replace(' ', '_')}"
@@ -21,5 +22,8 @@ SPLIT_TRAIN_TEST = f"SELECT row_id, {IS_TEST} AS is_test FROM feature_rows"
 MIN_MAX_SCALE_TARGET = f"""
 WITH {FEATURE_ROWS},
 sides AS (SELECT row_id, {IS_TEST} AS is_test, happiness_score AS y FROM features),
-bounds AS (SELECT min(y) AS lo, CASE WHEN min(y) = max(y) THEN 1 ELSE max(y) - min(y) END AS span FROM sides WHERE NOT is_test)
-SELECT row_id, is_test, (y - lo) / span AS scaled_score, (y - lo) / span * span + lo AS restored_score FROM sides, bounds"""
+bounds AS (
+    SELECT min(y) AS lo, CASE WHEN min(y) = max(y) THEN 1 ELSE max(y) - min(y) END AS span
+    FROM sides WHERE NOT is_test)
+SELECT row_id, is_test, (y - lo) / span AS scaled_score, (y - lo) / span * span + lo AS restored_score
+FROM sides, bounds"""

@@ -4,6 +4,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+BATCH_BYTES_PER_CORE = 256 << 20
+
+
+def batch_limit(spark: SparkSession, files: int | None = None) -> dict[str, int]:
+    """Options that cut a file stream's backlog into micro-batches, so that progress is saved along the way."""
+    if files:
+        return {"maxFilesPerTrigger": files}
+    return {"maxBytesPerTrigger": BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism}
+
 
 class SharedPath:
     """A file or folder on the cluster's storage."""

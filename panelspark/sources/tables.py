@@ -1,8 +1,9 @@
 """The input tables of a data folder, each stored as ``<name>.parquet``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelspark.operators.columns import null_non_finite, select_fields
 from panelspark.schema import COMMON_COLUMNS, FIELDS, UNKNOWN, YEAR
@@ -53,13 +54,9 @@ def read_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return null_non_finite(read_table(spark, data_dir, "predicted_data"))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType | str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, options: Mapping[str, int], schema: str | None = None) -> DataFrame:
     """Stream a Parquet folder from its earliest file on, or a single Parquet file."""
-    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema or spark.read.parquet(path).schema).options(**options)
     if SharedPath(spark, path).is_file():
         # The file source takes a folder or a pattern, so name the file with a pattern that matches only it.
         folder, slash, name = path.rpartition("/")

@@ -46,7 +46,8 @@ def _load(
 
 def stream_arriving_report_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the report files that have arrived since the last run, and summarise the stored panel per year."""
-    lines = stream_parquet(spark, table_path(data_dir, "report_lines"))
+    # No limit on the micro-batch: it could part a report's lines from their header.
+    lines = stream_parquet(spark, table_path(data_dir, "report_lines"), options={})
     return load_arriving_lines(lines, output_dir or new_folder(spark)).panel.groupBy(YEAR).agg(
         F.count_distinct("file_name").alias("n_files"),
         F.count("*").alias("n_rows"),

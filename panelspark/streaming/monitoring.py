@@ -10,6 +10,7 @@ from panelspark.operators.columns import null_non_finite
 from panelspark.operators.quantiles import exact_quantiles
 from panelspark.plans.predictions import served_model
 from panelspark.schema import FEATURES, TARGET, YEAR
+from panelspark.sources.files import batch_limit
 from panelspark.sources.tables import name_unknown, read_feature_rows, stream_parquet, table_path
 from panelspark.streaming.messages import decode
 from panelspark.streaming.runner import append_to_table, keep_current, once_each
@@ -21,7 +22,7 @@ def running_metrics(messages: DataFrame, model: Scorer) -> DataFrame:
     """The model's error per continent over the valid messages that carry an actual score."""
     labelled = valid_messages(messages).where(F.col(TARGET).isNotNull())
     scored = name_unknown(model.score(labelled), "continent")
-    return regression_metrics(scored, ["continent"]).select("continent", F.col("n_rows").alias("n_messages"), "rmse", "r2")
+    return regression_metrics(scored, ["continent"]).selectExpr("continent", "n_rows AS n_messages", "rmse", "r2")
 
 
 def hourly_counts(messages: DataFrame) -> DataFrame:
@@ -76,5 +77,5 @@ def stream_feature_outliers(spark: SparkSession, data_dir: str, output_dir: str
 
 def stream_country_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of per-country statistics current as panel rows arrive."""
-    totals = country_totals(stream_parquet(spark, table_path(data_dir, "country_years")))
+    totals = country_totals(stream_parquet(spark, table_path(data_dir, "country_years"), batch_limit(spark)))
     return keep_current(totals, "country", output_dir or new_folder(spark))

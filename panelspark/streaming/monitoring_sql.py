@@ -24,6 +24,7 @@ FROM ({cells("accepted", FEATURES, "msg_offset")}) JOIN fences USING (column_nam
 
 STREAM_COUNTRY_STATS = f"""
 WITH {PANEL}
-SELECT country, count(*) AS n_rows, avg(happiness_score) AS country_happiness_mean, avg(economy) AS country_economy_mean,
+SELECT country, count(*) AS n_rows, avg(happiness_score) AS country_happiness_mean,
+    avg(economy) AS country_economy_mean,
     max(report_year) AS latest_year, last(happiness_score ORDER BY report_year, row_id) AS latest_score
 FROM named GROUP BY country"""

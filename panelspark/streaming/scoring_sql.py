@@ -18,7 +18,10 @@ def _is_bad(name: str) -> str:
     return f"{name}_type != 'NULL' AND ({is_number}) IS NOT TRUE"
 
 
-_VALUES = ", ".join(f"json_type(doc, {_path(f)}) AS {f}_type, json_extract_string(doc, {_path(f)}) AS {f}" for f in FIELDS)
+_VALUES = ", ".join(
+    f"json_type(doc, {_path(name)}) AS {name}_type, json_extract_string(doc, {_path(name)}) AS {name}"
+    for name in FIELDS
+)
 _BAD_NAMES = ", ".join(f"CASE WHEN {_is_bad(name)} THEN '{name}' END" for name in sorted(FIELDS))
 
 MESSAGES = f"""
@@ -48,7 +51,8 @@ FROM judged WHERE reason IS NOT NULL"""
 
 # The next three leave out what is not reproducible: processing times and newly drawn ids.
 PREDICTION_LOG = f"""
-WITH {SCORED_MESSAGES} SELECT msg_offset, record_key, happiness_score, prediction AS predicted_happiness_score FROM scored"""
+WITH {SCORED_MESSAGES}
+SELECT msg_offset, record_key, happiness_score, prediction AS predicted_happiness_score FROM scored"""
 
 LATEST_PREDICTIONS = f"""
 WITH {SCORED_MESSAGES}

@@ -7,7 +7,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from panelspark.schema import FIELDS, MEASURES, OLD_SPELLINGS
+from panelspark.schema import FIELDS, MEASURES, OLD_SPELLINGS, PREDICTION
 
 NAN, INF = float("nan"), float("inf")
 HEADER = (
@@ -102,7 +102,7 @@ def _extra_rows() -> dict[str, list[dict]]:
         "feature_rows": [{"row_id": -i, **row} for i, row in enumerate(features)],
         "feature_messages": messages * 2,
         "predicted_data": [
-            {"prediction_id": 10**6 + i, "record_key": 10**6 - i, **row, "predicted_happiness_score": [NAN, 1.0, None][i % 3]}
+            {"prediction_id": 10**6 + i, "record_key": 10**6 - i, **row, PREDICTION: [NAN, 1.0, None][i % 3]}
             for i, row in enumerate(features)
         ],
     }

@@ -27,6 +27,8 @@ def test_from_csv_files_to_stored_predictions(spark, small_dir, tmp_path):
     header = next((tmp_path / "sets/primary").glob("*.csv")).read_text().splitlines()[0]
     assert header == ",".join(FIELDS[:8]).replace("_t1", "_t-1")
     table = ParquetTable(spark, f"{tmp_path}/scorer/predictions", PREDICTIONS).read()
-    assert_matches_sql(table.select(*FIELDS), f"SELECT * EXCLUDE (record_key) FROM ({PUBLISH_SERVING_FEATURES})", small_dir)
+    published = f"SELECT * EXCLUDE (record_key) FROM ({PUBLISH_SERVING_FEATURES})"
+    assert_matches_sql(table.select(*FIELDS), published, small_dir)
     # Serving's smaller epsilon makes a ratio with a zero denominator ten times what training ever saw.
-    assert regression_metrics(table.where("greatest(economy_health_ratio, family_generosity_ratio) < 1e4")).first().r2 > 0.5
+    in_range = table.where("greatest(economy_health_ratio, family_generosity_ratio) < 1e4")
+    assert regression_metrics(in_range).first().r2 > 0.5

@@ -30,13 +30,14 @@ def table(request, spark, tmp_path):
 def test_only_newer_versions_replace_values(spark, table):
     table.upsert(batch(spark, (1, 5, 1.0, "a", MONDAY), (2, 5, 2.0, "b", MONDAY), (FAR, 5, 3.0, "c", MONDAY)))
     ids = dict(rows_of(table.read().select("k", "id")))
-    later = batch(spark, (1, 4, 9.0, "old", TUESDAY), (2, 7, None, "new", TUESDAY), (2, 6, 9.0, "x", TUESDAY), (3, 1, 4.0, "d", TUESDAY))
+    stale, added = (1, 4, 9.0, "old", TUESDAY), (3, 1, 4.0, "d", TUESDAY)
+    later = batch(spark, stale, (2, 7, None, "new", TUESDAY), (2, 6, 9.0, "x", TUESDAY), added)
 
     table.upsert(later)
     once = rows_of(table.read())
     table.upsert(later)
 
-    expected = [(1, 5, 1.0, "a", MONDAY), (2, 7, None, "new", MONDAY), (3, 1, 4.0, "d", TUESDAY), (FAR, 5, 3.0, "c", MONDAY)]
+    expected = [(1, 5, 1.0, "a", MONDAY), (2, 7, None, "new", MONDAY), added, (FAR, 5, 3.0, "c", MONDAY)]
     assert_rows(table.read().select(later.columns), expected)
     assert_rows(table.read(), once)
     final_ids = dict(rows_of(table.read().select("k", "id")))
@@ -73,7 +74,7 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table.upsert(spark.range(3).withColumn("x", F.lit(1)))
 
     with pytest.raises(Exception, match="broken input"):
-        table.upsert(spark.range(9).withColumn("x", F.when(F.col("id") < 8, 2).otherwise(F.raise_error("broken input"))))
+        table.upsert(spark.range(9).withColumn("x", F.expr("if(id < 8, 2, raise_error('broken input'))")))
 
     assert_rows(ParquetTable(spark, str(tmp_path), MergeRule("id")).read(), [(0, 1), (1, 1), (2, 1)])
 

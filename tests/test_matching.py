@@ -28,7 +28,8 @@ def score(spelling: str, name: str) -> Fraction:
         return 1 - Fraction(distance(a, b), max(len(a), len(b)))
 
     words = (" ".join(sorted(filter(None, text.split(" ")))) for text in (spelling, name))
-    return max(100 * similarity(spelling, name), 95 * similarity(*words), Fraction(90 * (spelling in name or name in spelling)))
+    containment = Fraction(90 if spelling in name or name in spelling else 0)
+    return max(100 * similarity(spelling, name), 95 * similarity(*words), containment)
 
 
 def brute_force(raw: str, register: list[tuple[int, str]], threshold: int = 80) -> tuple:
@@ -50,8 +51,9 @@ def made_up_names() -> tuple[list[str], list[tuple[int, str]]]:
             text = text[:at] + draw.choice(letters) * added + text[at + cut :]
         return text
 
-    stems = ["".join(draw.choices(letters, k=draw.randint(5, 45))) for _ in range(50)]
-    names = sorted({mutate(stem, edits) for stem in stems for edits in (0, 2)})
+    lengths = [7] * 6 + [12] * 12 + [17] * 20 + [22] * 28 + [26] * 38 + [draw.randint(2, 45) for _ in range(10)]
+    stems = ["".join(draw.choices(letters, k=length)) for length in lengths]
+    names = sorted({*stems, *(mutate(stem, 2) for stem in stems[::3])})
     spellings = {mutate(name, draw.randint(0, len(name) // 3)) for name in names for _ in range(3)}
     spellings |= {mutate(" ".join(reversed(name.split(" "))), draw.randint(0, 2)) for name in names[::2]}
     spellings |= {name[2:9] for name in names[::9]} | {f"\t{name} (and remarks) " for name in names[::9]}
@@ -82,7 +84,9 @@ def test_one_search_finds_every_best_match(spark, threshold):
 def test_staged_search_finds_every_best_match(spark, as_if_large):
     spellings, register = made_up_names()
 
-    assert_rows(best_matches(spark, spellings, register), [brute_force(raw, register) for raw in spellings], tolerance=0)
+    result = best_matches(spark, spellings, register)
+
+    assert_rows(result, [brute_force(raw, register) for raw in spellings], tolerance=0)
 
 
 @pytest.mark.parametrize("share", [0.05, 0.5])
@@ -103,7 +107,9 @@ def test_all_unicode_white_space_is_stripped(spark):
     space = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c).startswith("Z")) + "\t\n\v\f\r\x85"
     padded, joined = f"{space}Aland{space}", "Aland\N{ZERO WIDTH SPACE}"
 
-    assert_rows(best_matches(spark, [padded, joined], [(1, "Aland")]), [(padded, "Aland", 100.0), (joined, "Aland", 90.0)])
+    result = best_matches(spark, [padded, joined], [(1, "Aland")])
+
+    assert_rows(result, [(padded, "Aland", 100.0), (joined, "Aland", 90.0)])
 
 
 def test_rules_at_the_edges(spark):
@@ -121,6 +127,16 @@ def test_rules_at_the_edges(spark):
     assert_rows(result, expected)
 
 
+def test_long_texts_are_matched_whole(spark):
+    essay = " ".join(f"word{number}" for number in range(400))
+    spellings = {"remark " * 10_000 + "Aland": ("Aland", 90.0), essay[:-1] + "x": (essay, 100 - 100 / len(essay))}
+    spellings |= {"-" * padding + "Aland-": ("Aland", 90.0) for padding in range(250, 260)}
+
+    result = best_matches(spark, list(spellings), [(1, "Aland"), (2, essay[:-2] + "yy"), (3, essay)])
+
+    assert_rows(result, [(raw, *match) for raw, match in spellings.items()])
+
+
 @pytest.mark.parametrize("register", [[], [(1, "")], [(1, "Aland")], [(1, "  "), (2, "Aland " * 300)]])
 def test_degenerate_registers(spark, register):
     spellings = ["Aland", " "]

@@ -65,7 +65,8 @@ def test_least_squares(spark, medium_dir, design, tmp_path):
     result = training.fit_least_squares(spark, medium_dir, str(tmp_path))
 
     assert_rows(result, list(zip(design.terms, design.ridge(0, design.train).tolist())))
-    assert tuple(stored(tmp_path, "test_metrics").loc[0, ["rmse", "r2"]]) == pytest.approx(design.errors(design.least_squares()))
+    metrics = stored(tmp_path, "test_metrics").iloc[0]
+    assert (metrics.rmse, metrics.r2) == pytest.approx(design.errors(design.least_squares()))
 
 
 def test_ridge_with_odd_categories(spark, awkward_dir):
@@ -104,7 +105,9 @@ def test_fractional_logit_equals_newtons_method(spark, medium_dir, design):
 def test_compare_feature_sets(spark, medium_dir):
     designs = {name: Design(medium_dir, [f for f in FEATURES if f in fields]) for name, fields in FEATURE_SETS.items()}
 
-    expected = [(name, int(d.train.sum()), int(d.test.sum()), *d.errors(d.least_squares())) for name, d in designs.items()]
+    expected = [
+        (name, int(d.train.sum()), int(d.test.sum()), *d.errors(d.least_squares())) for name, d in designs.items()
+    ]
     assert_rows(training.compare_feature_sets(spark, medium_dir), expected)
 
 
@@ -184,7 +187,8 @@ def test_compare_models_saves_and_analyses_the_best(spark, medium_dir, design, t
     assert board == sorted(board, key=lambda row: (row.rmse, row.model_name))
     assert {(row.n_train, row.n_test) for row in board} == {(design.train.sum(), design.test.sum())}
     best = stored(tmp_path, "test_predictions").query(f"model_name == '{board[0].model_name}'")
-    reloaded = load_model(spark, f"{tmp_path}/model").score(features.where(F.col("row_id").isin(best["row_id"].tolist())))
+    held_out = features.where(F.col("row_id").isin(best["row_id"].tolist()))
+    reloaded = load_model(spark, f"{tmp_path}/model").score(held_out)
     assert_rows(reloaded.select("row_id", PREDICTION), list(zip(best["row_id"], best[PREDICTION])), tolerance=0)
     assert np.sqrt((stored(tmp_path, "residuals")["residual"] ** 2).mean()) == pytest.approx(board[0].rmse)
     assert stored(tmp_path, "curve").sort_values("curve_index")[TARGET].is_monotonic_increasing
@@ -223,7 +227,9 @@ def test_held_out_labels_do_not_affect_a_model(spark, small_dir):
     honest = Experiment(read_feature_rows(spark, small_dir))
     spoiled = Experiment(honest.rows.withColumn(TARGET, F.expr(f"if(is_test, 99, {TARGET})")))
 
-    assert_rows(spoiled.coefficients(spoiled.fit(LeastSquares())), rows_of(honest.coefficients(honest.fit(LeastSquares()))))
+    first, second = (experiment.coefficients(experiment.fit(LeastSquares())) for experiment in (honest, spoiled))
+
+    assert_rows(second, rows_of(first))
 
 
 def test_training_lists_all_missing_fields(spark, small_dir):
@@ -251,7 +257,8 @@ def test_metrics_of_no_rows_still_have_a_total(spark):
 
 
 def test_symmetric_trees_at_their_borders(spark):
-    model = SymmetricTrees(small_table(spark, [(1, ["x", "continent_Asia"], [-2.0, 0.5], [1.0, 2.0, 4.0, 8.0])], TREE_SCHEMA))
+    tree = (1, ["x", "continent_Asia"], [-2.0, 0.5], [1.0, 2.0, 4.0, 8.0])
+    model = SymmetricTrees(small_table(spark, [tree], TREE_SCHEMA))
     cases = [(-2.0, "asia", 1.0), (-1.9, None, 2.0), (None, "Asia", 4.0), (float("inf"), "", 1.0), (0.0, "Asia", 8.0)]
 
     assert_rows(model.score(small_table(spark, [case[:2] for case in cases], "x double, continent string")), cases)

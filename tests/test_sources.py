@@ -2,7 +2,6 @@ from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
-import pandas as pd
 import pytest
 
 from panelspark import workspace
@@ -24,7 +23,7 @@ def test_files_read_in_many_blocks_get_their_line_numbers(spark, small_dir, tmp_
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
-    given = pd.read_parquet(f"{small_dir}/report_lines.parquet").drop(columns="line_id").itertuples(index=False, name=None)
+    given = rows_of(spark.read.parquet(f"{small_dir}/report_lines.parquet").drop("line_id"))
     extra = [("2030 a+b%.csv", number, text) for number, text in enumerate(["head\r", "", "lone\rreturn"], 1)]
     assert_rows(lines, [(line_id, *line) for line_id, line in enumerate(sorted([*given, *extra]), 1)])
 
@@ -75,7 +74,8 @@ def test_later_publications_get_higher_offsets(spark, tmp_path):
 
 def test_kafka_records_map_to_messages_and_back(spark):
     sent = datetime(2024, 3, 10, 2, 30, tzinfo=UTC)
-    [(key, value)] = rows_of(to_kafka_records(small_table(spark, [(7, '{"é": 1}')], "record_key bigint, payload string")))
+    messages = small_table(spark, [(7, '{"é": 1}')], "record_key bigint, payload string")
+    [(key, value)] = rows_of(to_kafka_records(messages))
     schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     records = small_table(spark, [(key, value, 0, 0, sent), (None, None, 1, 0, sent)], schema)
 

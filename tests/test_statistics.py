@@ -97,7 +97,8 @@ def test_correlations_survive_large_offsets_and_many_batches(spark, monkeypatch,
 
 def test_distribution_shape(spark):
     groups = {"right": [1.0, 2.0, 4.0, 10.0], "even": [0.1, 0.2, 0.3], "flat": [0.1] * 7, "peaked": [0.0] * 20 + [-9.0]}
-    df = small_table(spark, [(g, x) for g, values in groups.items() for x in values], "g string, x double").repartition(3)
+    rows = [(g, x) for g, values in groups.items() for x in values]
+    df = small_table(spark, rows, "g string, x double").repartition(3)
 
     low, high = "Low kurtosis (uniform distribution)", "High kurtosis (extreme values)"
     expected = [
@@ -155,8 +156,10 @@ def test_approx_clean_panel_applies_the_estimates_it_returns(spark, awkward_dir,
             assert tuple(row)[3:] == (None, None, None, 0, 0, None)
             continue
         reach = 1.5 * (row.q3 - row.q1) + 1e-9
-        is_outlier, is_filled = (raw < row.q1 - reach) | (raw > row.q3 + reach), raw.isna() & (row.column_name == "trust")
+        is_outlier = (raw < row.q1 - reach) | (raw > row.q3 + reach)
+        is_filled = raw.isna() & (row.column_name == "trust")
         cleaned = raw.mask(is_outlier | is_filled, row["median"])
         assert_rank_within_error(row["median"], raw.dropna(), 0.5)
-        assert (row.n_imputed, row.n_replaced, row.mean_after) == pytest.approx((is_filled.sum(), is_outlier.sum(), cleaned.mean()))
+        assert (row.n_imputed, row.n_replaced) == (is_filled.sum(), is_outlier.sum())
+        assert row.mean_after == pytest.approx(cleaned.mean())
         pd.testing.assert_series_equal(stored.loc[raw.index, row.column_name], cleaned)

@@ -110,7 +110,8 @@ def test_a_crash_and_a_stop_neither_lose_nor_repeat_records(spark, feed):
         feed.deliver(number)
     topic = FolderTopic(spark, f"{feed.data}/feature_messages.parquet", files_per_batch=1)
     model = served_model(spark, feed.data)
-    table, failing = (kind(spark, f"{feed.output}/table", scoring.PREDICTIONS) for kind in (ParquetTable, FailsAfterStoring))
+    table = ParquetTable(spark, f"{feed.output}/table", scoring.PREDICTIONS)
+    failing = FailsAfterStoring(spark, f"{feed.output}/table", scoring.PREDICTIONS)
 
     with pytest.raises(Exception, match="lost the cluster"):
         scoring.score_into_table(topic.stream(), model, failing, feed.output)
