@@ -87,7 +87,7 @@ class Experiment:
     def save(self, model: FittedModel, path: str) -> FittedModel:
         """Save a model for serving and return it as reloaded. It fills null features with training medians."""
         imputer = Imputer(strategy="median", inputCols=self.numeric, outputCols=self.numeric).fit(self.train_rows)
-        PipelineModel([imputer, *model.pipeline.stages]).write().overwrite().save(path)
+        PipelineModel([imputer, *model.pipeline.stages]).save(path)
         return FittedModel(PipelineModel.load(path))
 
     def coefficients(self, model: FittedModel) -> DataFrame:

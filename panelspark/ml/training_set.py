@@ -45,6 +45,6 @@ class TrainingSet:
                 cells = self.scatter.n * len(self.predictors)
                 cores = self._rows.sparkSession.sparkContext.defaultParallelism
                 tasks = max(min(cores, math.ceil(cells / MIN_CELLS_PER_TASK)), math.ceil(cells / MAX_CELLS_PER_TASK))
-                ordered = self._rows.repartition(tasks, "_key").sortWithinPartitions("_key")
+                ordered = self._rows.repartition(tasks).sortWithinPartitions("_key")
                 self._vectors = checkpoint(self.assembler.transform(ordered).select("features", "label"))
             return self._vectors

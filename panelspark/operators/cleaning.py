@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelspark.functions.numeric import sample_std
 from panelspark.functions.text import text_literal
-from panelspark.operators.columns import per_column
+from panelspark.operators.columns import column_name
 from panelspark.operators.joins import attach
 from panelspark.operators.quantiles import exact_quantiles
 
@@ -116,17 +116,20 @@ def keep_raw(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def cleaning_report(cleaned: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per group and column, how many cells cleaning set and how it moved the mean and the deviation."""
-
-    def effects(column: str) -> dict[str, Column]:
-        before, after = F.col(f"raw_{column}"), F.col(column)
-        return {
-            "n_imputed": F.count_if(before.isNull() & after.isNotNull()),
-            "n_replaced": F.count_if(before != after),
-            "n_null_after": F.count_if(after.isNull()),
-            "mean_before": F.avg(before),
-            "std_before": sample_std(before),
-            "mean_after": F.avg(after),
-            "std_after": sample_std(after),
-        }
-
-    return per_column(cleaned, columns, by, effects)
+    cells = F.array(*(F.struct(F.col(f"raw_{c}").alias("before"), F.col(c).alias("after")) for c in columns))
+    before, after = F.col("cell.before"), F.col("cell.after")
+    effects = {
+        "n_imputed": F.count_if(before.isNull() & after.isNotNull()),
+        "n_replaced": F.count_if(before != after),
+        "n_null_after": F.count_if(after.isNull()),
+        "mean_before": F.avg(before),
+        "std_before": sample_std(before),
+        "mean_after": F.avg(after),
+        "std_after": sample_std(after),
+    }
+    return (
+        cleaned.select(*by, F.posexplode(cells).alias("column_no", "cell"))
+        .groupBy(*by, "column_no")
+        .agg(*(effect.alias(name) for name, effect in effects.items()))
+        .select(*by, column_name(columns), *effects)
+    )

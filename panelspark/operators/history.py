@@ -53,26 +53,37 @@ def add_history(
     if hot.is_empty():
         return df.withColumns(_within([entity], timeline, lags, statistics))
 
-    slice_key = [entity, "_slice_period", "_slice"]
     sliced = _slice_hot_entities(df, timeline, hot)
-    is_hot = F.col("_pieces").isNotNull()
-    hot_rows = sliced.where(is_hot)
+    slice_key = [entity, "_slice_period", "_slice"]
+    is_hot = F.isnotnull("_pieces")
     opens_slice = F.row_number().over(Window.partitionBy(*slice_key).orderBy(period, tiebreak)) == 1
     added = _within(slice_key, timeline, lags, statistics)
-    result = sliced.withColumns({**added, "_opens_slice": opens_slice})
-    if lags:
-        ends = hot_rows.groupBy(*slice_key).agg(*(F.max_by(c, tiebreak).alias(f"_end_{c}") for c in lags))
-        slices = Window.partitionBy(entity).orderBy("_slice_period", "_slice")
-        carried = ends.select(*slice_key, *(F.lag(f"_end_{c}").over(slices).alias(f"_carried_{c}") for c in lags))
-        result = joins.attach(result, carried, slice_key).withColumns(
-            {c + LAG_SUFFIX: _either(F.col("_opens_slice"), f"_carried_{c}", c + LAG_SUFFIX) for c in lags}
-        )
-    if statistics:
-        overall = hot_rows.groupBy(entity).agg(*aggregates({f"_hot_{k}": v for k, v in statistics.items()}))
-        result = joins.attach(result, overall, [entity]).withColumns(
-            {name: _either(is_hot, f"_hot_{name}", name) for name in statistics}
-        )
-    return result.select(*df.columns, *added)
+    windowed = sliced.withColumns({**added, "_opens_slice": opens_slice})
+    handed = joins.attach(windowed, _across_slices(sliced.where(is_hot), timeline, lags, statistics), slice_key)
+    mended = {c + LAG_SUFFIX: _either(F.col("_opens_slice"), f"_carried_{c}", c + LAG_SUFFIX) for c in lags}
+    mended |= {name: _either(is_hot, f"_overall_{name}", name) for name in statistics}
+    return handed.withColumns(mended).select(*df.columns, *added)
+
+
+def _across_slices(
+    hot_rows: DataFrame, timeline: Timeline, lags: Sequence[str], statistics: Mapping[str, Statistic]
+) -> DataFrame:
+    """Per slice and from one pass: the values ``_carried`` over from the slice before, and ``_overall`` statistics."""
+    slice_key = [timeline.entity, "_slice_period", "_slice"]
+    levels = [slice_key, slice_key[:1]] if statistics else [slice_key]
+    summed = hot_rows.groupingSets(levels, *slice_key).agg(
+        F.count("*"),
+        *(F.max_by(column, timeline.tiebreak).alias(f"_last_{column}") for column in lags),
+        *aggregates(statistics),
+    )
+    # The entity's own row has no slice and sorts last.
+    slices = Window.partitionBy(timeline.entity).orderBy(F.isnull("_slice"), "_slice_period", "_slice")
+    whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return summed.select(
+        *slice_key,
+        *(F.lag(f"_last_{column}").over(slices).alias(f"_carried_{column}") for column in lags),
+        *(F.last(name).over(whole).alias(f"_overall_{name}") for name in statistics),
+    ).where("_slice IS NOT NULL")
 
 
 def _either(condition: Column, if_true: str, otherwise: str) -> Column:

@@ -43,7 +43,7 @@ def exact_quantiles(
 
     too_large = f"low < high AND size > {SORTABLE_VALUES}"
     while not brackets.where(too_large).is_empty():
-        finer_bin = f"int((value / 2 - low / 2) / (high / 2 - low / 2) * {BINS_PER_BRACKET})"
+        finer_bin = f"int((value - low) / (high - low) * {BINS_PER_BRACKET})"
         narrowed = _locate(_histogram(inside(too_large), [*bracket, "place"], finer_bin), bracket)
         brackets = Summary(narrowed.unionByName(brackets.table.where(f"NOT ({too_large})")))
 

@@ -9,7 +9,7 @@ from panelspark.operators.joins import Summary
 from panelspark.operators.quantiles import approximate_quantiles, exact_quantiles
 from panelspark.schema import COMMON_COLUMNS, MEASURES, NUMERIC_COLUMNS, YEAR
 from panelspark.sources.tables import PANEL_COLUMNS, read_panel
-from panelspark.workspace import new_folder, write_table
+from panelspark.workspace import unused_folder, write_table
 
 
 def drop_incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def clean_panel_with_report(spark: SparkSession, data_dir: str, output_dir: str
     """Impute trust and replace outliers per year, store the cleaned panel, and report the effect on each measure."""
     panel = cleaning.keep_raw(read_panel(spark, data_dir), MEASURES)
     cleaned = cleaning.clean(panel, MEASURES, [YEAR], impute=["trust"])
-    return _store_and_report(cleaned, output_dir or new_folder(spark))
+    return _store_and_report(cleaned, unused_folder(spark, output_dir))
 
 
 def approx_clean_panel(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,7 @@ def approx_clean_panel(spark: SparkSession, data_dir: str, output_dir: str | Non
     # Sketches depend on the order in which they merge, so the table and the report must share one evaluation.
     estimates = Summary(approximate_quantiles(panel, MEASURES, [YEAR]))
     cleaned = cleaning.apply_medians(panel, estimates.table, [YEAR], impute=["trust"], replace=MEASURES)
-    report = estimates.attach_to(_store_and_report(cleaned, output_dir or new_folder(spark)), [YEAR, "column_name"])
+    report = estimates.attach_to(_store_and_report(cleaned, unused_folder(spark, output_dir)), [YEAR, "column_name"])
     return report.select(*estimates.table.columns, "n_imputed", "n_replaced", "mean_after")
 
 

@@ -80,7 +80,8 @@ def country_year_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_continents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel row with the continent of its stripped name, or Unknown."""
-    rows = read_panel(spark, data_dir).withColumns({"given": F.col("country"), "country": strip(F.col("country"))})
+    given = read_panel(spark, data_dir).selectExpr("row_id", "country AS given")
+    rows = given.withColumn("country", strip(F.col("given")))
     return add_continent(rows, read_continents(spark, data_dir)).selectExpr("row_id", "given AS country", "continent")
 
 

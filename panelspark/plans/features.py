@@ -17,7 +17,7 @@ from panelspark.schema import FEATURES, FIELDS, MEASURES, TARGET, YEAR
 from panelspark.sources.csv_files import read_feature_set, write_feature_sets
 from panelspark.sources.keyed_table import KeyedTable, MergeRule, ParquetTable
 from panelspark.sources.tables import name_unknown, read_feature_rows, read_panel
-from panelspark.workspace import checkpoint, new_folder, stage, store
+from panelspark.workspace import checkpoint, new_folder, store, unused_folder
 
 # Two versions of a feature that are no further apart than this count as equal.
 SKEW_TOLERANCE = 1e-9
@@ -38,10 +38,10 @@ def load_located_reports(spark: SparkSession, data_dir: str, folder: str, for_tr
 
 
 def build_training_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The preparation job: from the yearly files to the primary and the alternative training set as CSV."""
+    """The preparation job: from the yearly files to the two CSV training sets, which a rerun replaces."""
     folder = output_dir or new_folder(spark)
     panel = load_located_reports(spark, data_dir, folder, for_training=True)
-    features = store(recipes.training_features(panel, "line_id"), f"{folder}/features")
+    features = checkpoint(recipes.training_features(panel, "line_id"))
     write_feature_sets(features, folder)
     return features
 
@@ -100,7 +100,7 @@ def attach_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def wide_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the candidate features by year, without the target's own lag and change."""
     candidates = recipes.candidate_features(read_located_panel(spark, data_dir), "row_id")
-    path = f"{output_dir or new_folder(spark)}/candidate_features"
+    path = f"{unused_folder(spark, output_dir)}/candidate_features"
     return store(drop_containing(candidates, TARGET, keep=[TARGET]), path, [YEAR])
 
 
@@ -114,7 +114,7 @@ def correlated_interactions(spark: SparkSession, data_dir: str, output_dir: str
     """Store the panel with the products of its correlated measures, except the target's, and list their values."""
     panel = read_panel(spark, data_dir)
     pairs = learn_interactions(panel, [name for name in MEASURES if name != TARGET])
-    stored = store(add_products(panel, pairs), f"{output_dir or new_folder(spark)}/panel_with_interactions", [YEAR])
+    stored = store(add_products(panel, pairs), f"{unused_folder(spark, output_dir)}/panel_with_interactions", [YEAR])
     names = [product_name(*pair) for pair in pairs]
     values = numbered_cells(stored, names, keep=["row_id"]).select("row_id", column_name(names), "value")
     return values.toDF("row_id", "feature", "feature_value")
@@ -140,7 +140,8 @@ def merge_panel_rows(table: KeyedTable, arrivals: DataFrame) -> None:
     """Upsert new or late panel rows into a feature table, recomputing only the countries that they belong to."""
     affected = lookup(table.read(), checkpoint(arrivals.select("country").distinct()), ["country"], "inner")
     others = affected.join(arrivals.select("row_id"), "row_id", "left_anti")
-    table.upsert(_incremental_features(stage(_marked(others, "updated").unionByName(_marked(arrivals, "inserted")))))
+    histories = checkpoint(_marked(others, "updated").unionByName(_marked(arrivals, "inserted")))
+    table.upsert(_incremental_features(histories))
 
 
 def _marked(rows: DataFrame, action: str) -> DataFrame:

@@ -15,7 +15,7 @@ from panelspark.plans.ingestion import load_report_panel
 from panelspark.schema import COMMON_COLUMNS, NUMERIC_COLUMNS, TARGET, YEAR
 from panelspark.session import concurrently
 from panelspark.sources.tables import PANEL_COLUMNS, name_unknown, read_panel
-from panelspark.workspace import new_folder, store
+from panelspark.workspace import store, unused_folder
 
 
 def panel_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def explore_yearly_reports(spark: SparkSession, data_dir: str, output_dir: str |
     Outliers and histograms describe the raw values. Correlations, the target's shape and Q-Q points, and
     collinearity describe the cleaned ones. The returned summary has one row per year and numeric column.
     """
-    folder = output_dir or new_folder(spark)
+    folder = unused_folder(spark, output_dir)
     raw = load_report_panel(spark, data_dir, folder)
     quartiles, filled_trust = concurrently(
         spark,

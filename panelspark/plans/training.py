@@ -20,14 +20,14 @@ from panelspark.schema import FEATURE_SETS, FEATURES, PREDICTION, SERVED_CONTINE
 from panelspark.session import concurrently
 from panelspark.sources.csv_files import read_feature_set
 from panelspark.sources.tables import read_feature_rows, read_predictions, read_raw_feature_rows
-from panelspark.workspace import new_folder, store, write_table
+from panelspark.workspace import store, unused_folder, write_table
 
 
 def one_hot_fitted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn and save the continent categories, and list every row's indicators for all but the first."""
     rows = read_feature_rows(spark, data_dir)
     encoder = CategoryEncoder.learn(rows, "continent")
-    encoder.write().overwrite().save(f"{output_dir or new_folder(spark)}/encoder")
+    encoder.save(f"{unused_folder(spark, output_dir)}/encoder")
     cells = numbered_cells(encoder.transform(rows), list(encoder.labels()), keep=["row_id"])
     listed = cells.select("row_id", column_name(list(encoder.labels().values())), F.col("value").cast("int"))
     return listed.toDF("row_id", "indicator_name", "indicator_value")
@@ -43,7 +43,7 @@ def split_train_test(spark: SparkSession, data_dir: str, output_dir: str | None
     """Store the feature rows as a training set and a test set of about 20%, and return each row's side."""
     side = F.when(splitting.is_test("row_id"), "test").otherwise("train")
     rows = read_feature_rows(spark, data_dir).withColumn("side", side)
-    sets = store(rows, f"{output_dir or new_folder(spark)}/split", ["side"])
+    sets = store(rows, f"{unused_folder(spark, output_dir)}/split", ["side"])
     return sets.select("row_id", (F.col("side") == "test").alias("is_test"))
 
 
@@ -61,9 +61,10 @@ def write_test_metrics(experiment: Experiment, model: FittedModel, folder: str)
 
 
 def _fit(spark: SparkSession, data_dir: str, folder: str | None, learner: Learner) -> tuple[Experiment, FittedModel]:
+    folder = unused_folder(spark, folder)
     experiment = Experiment(read_raw_feature_rows(spark, data_dir))
     model = experiment.fit(learner)
-    write_test_metrics(experiment, model, folder or new_folder(spark))
+    write_test_metrics(experiment, model, folder)
     return experiment, model
 
 
@@ -94,7 +95,7 @@ def fit_gaussian_glm(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def fit_lasso(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The held-out predictions of a sparse linear model, whose coefficients are written out."""
-    folder = output_dir or new_folder(spark)
+    folder = unused_folder(spark, output_dir)
     experiment, model = _fit(spark, data_dir, folder, LEARNERS["lasso"])
     write_table(experiment.coefficients(model), f"{folder}/coefficients")
     return _test_predictions(experiment, model)
@@ -124,7 +125,7 @@ def fit_boosted_served(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, learner: Learner = LEARNERS["boosted_served"]
 ) -> DataFrame:
     """Fit and save the 500-tree model for serving, write its learning curve, and predict with it as reloaded."""
-    folder = output_dir or new_folder(spark)
+    folder = unused_folder(spark, output_dir)
     experiment, model = _fit(spark, data_dir, folder, learner)
     write_table(experiment.learning_curve(model), f"{folder}/learning_curve")
     return _all_predictions(experiment, experiment.save(model, f"{folder}/model"))
@@ -155,12 +156,15 @@ def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumn("alpha", F.col("alpha").cast("int"))
 
 
-def compare_models(features: DataFrame, folder: str, learners: Mapping[str, Learner] = LEARNERS) -> DataFrame:
+def compare_models(
+    features: DataFrame, output_dir: str | None = None, learners: Mapping[str, Learner] = LEARNERS
+) -> DataFrame:
     """Fit the learners on one split, rank them by held-out RMSE, and save and analyse the best.
 
     Writes ``test_predictions`` and ``leaderboard`` for all models, ``model``, ``residuals`` and ``curve`` for
     the best, and ``importances`` for the best tree model. Returns the leaderboard.
     """
+    folder = unused_folder(features.sparkSession, output_dir)
     experiment = Experiment(features, [name for name in features.columns if name != "row_id"])
     models = experiment.fit_all(learners)
     tagged = [_test_predictions(experiment, models[name]).withColumn("model_name", F.lit(name)) for name in models]
@@ -191,12 +195,12 @@ def compare_models_on_csv(
 
 def baseline_models_from_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Prepare the yearly files and rank the five linear models on the CSV that preparation hands over."""
-    folder = output_dir or new_folder(spark)
+    folder = unused_folder(spark, output_dir)
     build_training_feature_sets(spark, data_dir, folder)
     linear = {name: learner for name, learner in LEARNERS.items() if not isinstance(learner, TreeLearner)}
-    return compare_models_on_csv(spark, f"{folder}/alternative", folder, linear)
+    return compare_models_on_csv(spark, f"{folder}/alternative", f"{folder}/trained", linear)
 
 
 def train_and_compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The training job: ``compare_models`` with all ten regressors on the stored feature set."""
-    return compare_models(read_raw_feature_rows(spark, data_dir), output_dir or new_folder(spark))
+    return compare_models(read_raw_feature_rows(spark, data_dir), output_dir)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
+from panelspark.operators.joins import most_pieces
 from panelspark.session import shuffle_partitions
 from panelspark.sources.files import SharedPath
 
@@ -147,7 +148,7 @@ class ParquetTable:
         """Give each row a fresh number, in interleaved lanes. As in a database sequence, updates waste theirs."""
         if self.rule.serial is None or self.rule.serial in changes.columns:
             return changes
-        lanes = shuffle_partitions(self.spark)
+        lanes = most_pieces(self.spark)
         lane = F.pmod(F.xxhash64(self.rule.key), F.lit(lanes))
         place = F.row_number().over(Window.partitionBy(lane).orderBy(self.rule.key)).cast("bigint") - 1
         return changes.withColumn(self.rule.serial, last + 1 + lane + lanes * place)
@@ -155,8 +156,8 @@ class ParquetTable:
     def _bucket(self, rows: DataFrame, state: _State) -> Column:
         key = F.col(self.rule.key)
         is_integer = isinstance(rows.schema[self.rule.key].dataType, IntegralType)
-        run = F.shiftright(key, KEY_RUN_BITS) if is_integer else F.xxhash64(key)
-        return F.pmod(run, F.lit(state.buckets)).cast("int")
+        run = F.shiftright(key.cast("bigint"), KEY_RUN_BITS) if is_integer else key
+        return F.pmod(F.xxhash64(run), F.lit(state.buckets)).cast("int")
 
     def _scan(self, spark: SparkSession, state: _State, buckets: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(state.schema))
@@ -180,16 +181,16 @@ class ParquetTable:
                 (self._root / folder).remove()
 
 
-def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str], partition: str) -> DataFrame:
+def append_new_rows(rows: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence[str]) -> DataFrame:
     """Append the rows whose keys a partitioned Parquet table lacks, and return the whole table.
 
-    Only the keys in the rows' own partitions are read, so a key must not move between partitions.
+    Only the stored keys under the rows' own top-level partitions are read, so a key must stay in its partition.
     """
-    reader = rows.sparkSession.read.schema(rows.schema)
+    reader, top = rows.sparkSession.read.schema(rows.schema), partition_by[0]
     fresh = rows
     if SharedPath(rows.sparkSession, path).exists():
-        partitions = [row[0] for row in rows.select(partition).distinct().collect()]
-        stored = reader.parquet(path).where(F.col(partition).isin(partitions))
+        partitions = [row[0] for row in rows.select(top).distinct().collect()]
+        stored = reader.parquet(path).where(F.col(top).isin(partitions))
         fresh = rows.join(stored.select(*keys), list(keys), "left_anti")
-    fresh.write.mode("append").partitionBy(partition).parquet(path)
+    fresh.write.mode("append").partitionBy(*partition_by).parquet(path)
     return reader.parquet(path).select(*rows.columns)

@@ -20,21 +20,21 @@ LINE_IDS_PER_BATCH = 1 << 40
 def load_arriving_csvs(
     spark: SparkSession, landing_dir: str, folder: str, trigger: Trigger = Trigger(), files_per_batch: int | None = None
 ) -> LoadedReports:
-    """Watch a folder into which finished CSV files are moved, and append them to ``<folder>/reports``."""
+    """Watch a folder into which finished CSV files are moved, and append them to ``<folder>/loads``."""
     stream = stream_report_folder(spark, landing_dir, files_per_batch)
     return _load(stream, lambda batch, number: number_lines(batch, number * LINE_IDS_PER_BATCH + 1), folder, trigger)
 
 
 def load_arriving_lines(lines: DataFrame, folder: str, trigger: Trigger = Trigger()) -> LoadedReports:
-    """Append a stream of report lines, in which each file arrives within one micro-batch, to ``<folder>/reports``."""
+    """Append a stream of report lines, in which each file arrives within one micro-batch, to ``<folder>/loads``."""
     return _load(lines, lambda batch, _: batch, folder, trigger)
 
 
 def _load(
     stream: DataFrame, as_lines: Callable[[DataFrame, int], DataFrame], folder: str, trigger: Trigger
 ) -> LoadedReports:
-    """Each micro-batch becomes one partition of the table, so a batch that is run again replaces itself."""
-    table = f"{folder}/reports"
+    """Each micro-batch becomes one partition of the table, so a replay only has to look at its own rows."""
+    table = f"{folder}/loads"
     SharedPath(stream.sparkSession, table).make_folder()
 
     def append(batch: DataFrame, number: int) -> None:

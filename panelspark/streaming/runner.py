@@ -2,9 +2,11 @@
 
 import threading
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -35,8 +37,18 @@ class Trigger:
 
 
 def once_each(messages: DataFrame) -> DataFrame:
-    """Drop the redeliveries from a message stream, however late they come."""
-    return messages.dropDuplicates(["msg_offset"])
+    """Drop the redeliveries from a message stream, however late they come.
+
+    Streaming deduplication has no partial step, so each batch of rows first sheds its own repeats. Otherwise
+    a message that is stuck in a redelivery loop would send all its copies to one task.
+    """
+
+    def shed_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["msg_offset"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return messages.mapInArrow(shed_repeats, messages.schema).dropDuplicates(["msg_offset"])
 
 
 def append_to_table(stream: DataFrame, folder: str, trigger: Trigger = Trigger()) -> DataFrame:

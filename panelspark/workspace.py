@@ -12,6 +12,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.sources.files import SharedPath
+
 _SET_UP = threading.Lock()
 
 
@@ -38,10 +40,16 @@ def new_folder(spark: SparkSession, label: str = "output") -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def unused_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder for a job that runs once. One that holds anything is refused before the work starts."""
+    if output_dir and SharedPath(spark, output_dir).names():
+        raise FileExistsError(f"{output_dir} is not empty; give each run its own output folder")
+    return output_dir or new_folder(spark)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write a job's output as a Parquet table. Running the job again replaces it."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Write a new Parquet table. Nothing that is already at the path is ever replaced."""
+    df.write.partitionBy(*partition_by).parquet(path)
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -69,6 +69,14 @@ def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     assert len(before) == 2 and len(before & set(table.read().inputFiles())) == 1
 
 
+def test_keys_with_a_regular_stride_fill_all_buckets(spark, tmp_path):
+    table = ParquetTable(spark, str(tmp_path), MergeRule("id"), buckets=4)
+
+    table.create(spark.range(0, 100 << 20, 1 << 20))
+
+    assert len(table.read().inputFiles()) == 4
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path), MergeRule("id"))
     table.upsert(spark.range(3).withColumn("x", F.lit(1)))

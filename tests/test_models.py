@@ -1,6 +1,7 @@
 """Linear models against numpy, and tree models by their held-out accuracy."""
 
 import hashlib
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,6 +18,7 @@ from panelspark.operators.columns import MissingFieldsError
 from panelspark.operators.joins import small_table
 from panelspark.plans import serving, training
 from panelspark.schema import FEATURE_SETS, FEATURES, PREDICTION, TARGET
+from panelspark.session import concurrently
 from panelspark.sources.tables import read_feature_rows
 from panelspark.streaming.scoring_sql import LATEST_PREDICTIONS
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -145,15 +147,18 @@ def test_a_constant_label_is_predicted_exactly(spark, small_dir, name):
     assert_rows(predicted, [(5.1, 5.1)])
 
 
-@pytest.mark.parametrize("job", [training.fit_random_forest, training.fit_boosted_fast, training.fit_boosted_min_leaf])
-def test_tree_models_are_accurate_on_held_out_rows(spark, medium_dir, design, tmp_path, job):
-    result = job(spark, medium_dir, str(tmp_path)).toArrow().to_pandas().set_index("row_id").loc[design.ids]
+def test_tree_models_are_accurate_on_held_out_rows(spark, medium_dir, design, tmp_path):
+    jobs = (training.fit_random_forest, training.fit_boosted_fast, training.fit_boosted_min_leaf)
 
-    rmse, _ = design.errors(result[PREDICTION].to_numpy()[design.test])
-    assert result["is_test"].tolist() == design.test.tolist()
-    assert np.isfinite(result[PREDICTION]).all()
-    assert rmse < 1.3 * design.errors(design.least_squares())[0]
-    assert stored(tmp_path, "test_metrics").loc[0, "rmse"] == pytest.approx(rmse)
+    results = concurrently(spark, *(partial(job, spark, medium_dir, f"{tmp_path}/{job.__name__}") for job in jobs))
+
+    for job, result in zip(jobs, results):
+        rows = result.toArrow().to_pandas().set_index("row_id").loc[design.ids]
+        rmse, _ = design.errors(rows[PREDICTION].to_numpy()[design.test])
+        assert rows["is_test"].tolist() == design.test.tolist()
+        assert np.isfinite(rows[PREDICTION]).all()
+        assert rmse < 1.3 * design.errors(design.least_squares())[0], job.__name__
+        assert stored(tmp_path / job.__name__, "test_metrics").loc[0, "rmse"] == pytest.approx(rmse)
 
 
 def test_served_model_is_saved_with_its_learning_curve(spark, medium_dir, design, tmp_path):

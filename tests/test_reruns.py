@@ -1,9 +1,14 @@
-"""Running a job again with the same output folder changes nothing."""
+"""Running a job again with the same output folder."""
 
 import pytest
 
-from panelspark.plans import features, ingestion, predictions, serving
-from tests.support import assert_rows, rows_of
+from panelspark.plans import features, ingestion, predictions, profiling, serving
+from panelspark.plans.ingestion_sql import INGEST_YEARLY_FILES
+from panelspark.schema import FEATURE_SETS
+from panelspark.sources.csv_files import read_feature_set
+from panelspark.sources.reports import load_reports
+from panelspark.sources.tables import read_report_lines
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 @pytest.mark.parametrize(
@@ -21,3 +26,29 @@ def test_a_second_run_gives_the_same_table(spark, small_dir, tmp_path, job):
 
     assert first
     assert_rows(job(spark, small_dir, str(tmp_path)).drop("previous_prediction"), first)
+
+
+def test_preparing_again_replaces_both_sets(spark, small_dir, tmp_path):
+    features.export_feature_sets(spark, small_dir, str(tmp_path))
+
+    n_rows = features.build_training_feature_sets(spark, small_dir, str(tmp_path)).count()
+
+    assert [read_feature_set(spark, f"{tmp_path}/{name}").count() for name in FEATURE_SETS] == [n_rows, n_rows]
+
+
+def test_a_one_off_job_leaves_a_used_folder_alone(spark, small_dir, tmp_path):
+    (tmp_path / "summary").write_text("notes")
+
+    with pytest.raises(FileExistsError):
+        profiling.explore_yearly_reports(spark, small_dir, str(tmp_path))
+
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["notes"]
+
+
+def test_an_interrupted_load_is_completed_without_repeats(spark, small_dir, tmp_path):
+    lines = read_report_lines(spark, small_dir)
+    load_reports(lines.where("line_no < 20"), str(tmp_path))
+
+    loaded = load_reports(lines, str(tmp_path))
+
+    assert_matches_sql(loaded.panel.drop("file_name"), INGEST_YEARLY_FILES, small_dir)

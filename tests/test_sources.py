@@ -8,9 +8,12 @@ from panelspark import workspace
 from panelspark.operators import columns
 from panelspark.operators.joins import small_table
 from panelspark.plans.ingestion_sql import INGEST_YEARLY_FILES
-from panelspark.sources.csv_files import read_period_csvs, read_report_folder
+from panelspark.sources.csv_files import read_feature_set, read_period_csvs, read_report_folder, write_feature_sets
+from panelspark.sources.reports import load_reports
+from panelspark.sources.tables import read_report_lines
 from panelspark.sources.topics import FolderTopic, from_kafka_records, to_kafka_records
 from panelspark.streaming.arrivals import load_arriving_csvs
+from tests.awkward_data import FILES
 from tests.support import assert_matches_sql, assert_rows, rows_of, write_report_files
 
 
@@ -43,6 +46,29 @@ def test_arriving_files_are_loaded_exactly_once(spark, small_dir, tmp_path):
     assert ("missing_columns",) in rows_of(loaded.quarantine.select("reason"))
 
 
+def test_quarantined_lines_keep_their_text_and_reason(spark, awkward_dir, tmp_path):
+    quarantine = load_reports(read_report_lines(spark, awkward_dir), str(tmp_path)).quarantine
+
+    reasons = {
+        "2020_mixed.csv": dict.fromkeys((7, 8, 9), "invalid_csv") | dict.fromkeys(range(10, 14), "wrong_cell_count"),
+        "2022_twice.csv": dict.fromkeys((1, 2), "repeated_columns"),
+        "2022_bad_header.csv": dict.fromkeys((1, 2), "invalid_header"),
+        "202x_no_year.csv": dict.fromkeys((1, 2), "no_year"),
+        "2023_no_header.csv": {2: "no_header"},
+    }
+    expected = [(name, no, FILES[name][no - 1], why) for name, lines in reasons.items() for no, why in lines.items()]
+    assert_rows(quarantine.where("file_name > '2020'").drop("line_id"), expected)
+
+
+def test_any_continent_text_survives_a_csv_set(spark, tmp_path):
+    texts = [None, "", " ", "NA", "null", "#x", "a,b", '"', '""', "\\", "a\nb", "a\r\nb", "a\rb", "\ttab\t", "é𝔸"]
+    rows = small_table(spark, [(text, 0.1) for text in texts], "continent string, trust double")
+
+    write_feature_sets(rows, str(tmp_path), {"set": rows.columns})
+
+    assert_rows(read_feature_set(spark, f"{tmp_path}/set"), rows_of(rows), tolerance=0)
+
+
 def test_period_snapshots_are_aligned_by_name(spark, tmp_path):
     (tmp_path / "2001.csv").write_text("Shop Name,Net.Sales,Staff,Region\nA,1.5,3,North\n")
     (tmp_path / "2002.csv").write_text('"Staff","Revenue","Shop  Name"\r\nN/A,2.5,"B, ""Ltd"""\r\n4,N/A,C\r\n')
