@@ -1,4 +1,4 @@
-"""Run the end-to-end jobs from a shell or with ``spark-submit``."""
+"""Run the end-to-end jobs from a shell or with spark-submit."""
 
 import argparse
 import json
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelspark.ml.learners import LEARNERS
 from panelspark.ml.models import load_model
+from panelspark.operators.columns import MissingFieldsError
 from panelspark.plans import features, ingestion, profiling, selection, serving, training
 from panelspark.session import build_session
 from panelspark.sources.jdbc_table import JdbcTable
@@ -109,4 +110,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    args.job(SparkSession.getActiveSession() or build_session(), args).show()
+    try:
+        args.job(SparkSession.getActiveSession() or build_session(), args).show()
+    except (FileExistsError, FileNotFoundError, MissingFieldsError) as error:
+        parser.exit(1, f"panelspark: {error}\n")

@@ -4,6 +4,7 @@ Spark reduces any number of rows to these statistics in one pass. Least squares,
 their errors on other rows then all follow from a matrix with one row per predictor.
 """
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -19,6 +20,8 @@ from panelspark.functions.text import quoted
 from panelspark.operators.correlation import SINGULAR_EIGENVALUE
 from panelspark.operators.moments import pairwise_moments
 
+log = logging.getLogger(__name__)
+
 LASSO_TOLERANCE = 1e-13
 LASSO_SWEEPS = 100_000
 
@@ -65,10 +68,12 @@ class Scatter(NamedTuple):
             before = weights.copy()
             for j in np.flatnonzero(lengths[:-1]):
                 pull = target[j] - gram[j] @ weights + gram[j, j] * weights[j]
-                weights[j] = np.sign(pull) * max(abs(pull) - alpha * self.n, 0.0) / gram[j, j]
+                weights[j] = (pull - min(max(pull, -alpha * self.n), alpha * self.n)) / gram[j, j]
             if np.abs(weights - before) @ lengths[:-1] <= LASSO_TOLERANCE * lengths[-1]:
-                return weights + 0.0
-        raise ArithmeticError(f"The lasso did not converge in {LASSO_SWEEPS} sweeps")
+                break
+        else:
+            log.warning("The lasso had not settled after %d sweeps; some predictors are nearly equal", LASSO_SWEEPS)
+        return weights
 
     def intercept(self, weights: np.ndarray) -> float:
         """The best unpenalised intercept for the weights."""

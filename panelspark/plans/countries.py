@@ -36,10 +36,16 @@ def add_continent(df: DataFrame, continents: DataFrame, for_reuse: bool = False)
     return name_unknown(lookup(df, continents, ["country"], for_reuse=for_reuse), "continent")
 
 
-def resolve_countries(df: DataFrame, register: DataFrame) -> DataFrame:
-    """Make ``country`` the best-matching official name or Unknown, and add ``raw_country`` and ``match_score``."""
+def resolve_countries(df: DataFrame, register: DataFrame, keep_unmatched: bool = False) -> DataFrame:
+    """Make ``country`` the best-matching official name or Unknown, and add ``raw_country`` and ``match_score``.
+
+    With ``keep_unmatched``, a name without a match stays as it is, so that different places keep their own history.
+    """
     matches = checkpoint(_matches(df, register))
-    return name_unknown(lookup(df.withColumnRenamed("country", "raw_country"), matches, ["raw_country"]))
+    resolved = lookup(df.withColumnRenamed("country", "raw_country"), matches, ["raw_country"])
+    if keep_unmatched:
+        resolved = resolved.withColumn("country", F.coalesce("country", "raw_country"))
+    return name_unknown(resolved)
 
 
 def resolve_and_locate(df: DataFrame, register: DataFrame, continents: DataFrame) -> DataFrame:

@@ -61,18 +61,29 @@ def append_to_table(stream: DataFrame, folder: str, trigger: Trigger = Trigger()
 def keep_current(totals: DataFrame, key: str, folder: str, trigger: Trigger = Trigger()) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into ``<folder>/table``, and return that table."""
     table = ParquetTable(totals.sparkSession, f"{folder}/table", MergeRule(key))
-    for_each_batch(totals, lambda batch, _: table.upsert(batch), f"{folder}/progress", trigger, "update")
+    upsert_each_batch(totals, table.upsert, f"{folder}/progress", trigger, "update")
     return table.read()
 
 
+def upsert_each_batch(
+    stream: DataFrame, upsert: Callable[[DataFrame], None], progress: str, trigger: Trigger, mode: str = "append"
+) -> None:
+    """``for_each_batch`` for keyed tables. If nothing arrives, an empty batch creates those that are absent."""
+    if not for_each_batch(stream, lambda batch, _: upsert(batch), progress, trigger, mode):
+        upsert(stream.sparkSession.createDataFrame([], stream.schema))
+
+
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     progress: str,
     trigger: Trigger = Trigger(),
     mode: str = "append",
-) -> None:
-    """Hand each micro-batch and its number to a callback, which must tolerate seeing the last one again."""
+) -> int:
+    """Hand each micro-batch and its number to a callback, and return how many there were.
+
+    After a stop or a crash, the callback sees its last batch again.
+    """
     handled, is_done, running = 0, threading.Event(), []
 
     def handle_and_count(batch: DataFrame, number: int) -> None:
@@ -93,6 +104,7 @@ def for_each_batch(
             continue
         query.stop()
     query.awaitTermination()
+    return handled
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, progress: str, trigger: Trigger) -> StreamingQuery:

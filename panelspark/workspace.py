@@ -9,6 +9,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Sequence
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +23,8 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     with _SET_UP:
-        if context.getCheckpointDir() is None:
+        current = context.getCheckpointDir()
+        if current is None or (configured and urlparse(configured).path not in current):
             context.setCheckpointDir(configured or _single_machine_root(context.master))
     return configured or context.getCheckpointDir()
 

@@ -1,5 +1,7 @@
 import shutil
 
+import pytest
+
 from panelspark.cli import main
 from panelspark.ml.evaluation import regression_metrics
 from panelspark.plans.serving_sql import PUBLISH_SERVING_FEATURES
@@ -32,3 +34,10 @@ def test_from_csv_files_to_stored_predictions(spark, small_dir, tmp_path):
     # Serving's smaller epsilon makes a ratio with a zero denominator ten times what training ever saw.
     in_range = table.where("greatest(economy_health_ratio, family_generosity_ratio) < 1e4")
     assert regression_metrics(in_range).first().r2 > 0.5
+
+
+def test_a_missing_model_stops_scoring_with_a_message(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["score", "--model", f"{tmp_path}/absent", "--topic", str(tmp_path), "--output", f"{tmp_path}/out"])
+
+    assert "No model at" in capsys.readouterr().err

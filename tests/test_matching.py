@@ -10,6 +10,7 @@ import pytest
 
 from panelspark.operators import joins, matching
 from panelspark.operators.joins import small_table
+from panelspark.plans.countries import resolve_countries
 from tests.support import assert_rows, rows_of
 
 
@@ -127,6 +128,14 @@ def test_rules_at_the_edges(spark):
     assert_rows(result, expected)
 
 
+def test_unmatched_names_can_be_kept(spark):
+    rows = small_table(spark, [(" Aland",), ("Nowhere",), (None,)], "country string")
+
+    resolved = resolve_countries(rows, small_table(spark, [(1, "Aland")], "id int, name string"), keep_unmatched=True)
+
+    assert_rows(resolved, [(" Aland", "Aland", 100.0), ("Nowhere", "Nowhere", None), (None, "Unknown", None)])
+
+
 def test_long_texts_are_matched_whole(spark):
     essay = " ".join(f"word{number}" for number in range(400))
     spellings = {"remark " * 10_000 + "Aland": ("Aland", 90.0), essay[:-1] + "x": (essay, 100 - 100 / len(essay))}

@@ -97,6 +97,15 @@ def test_scoring_job_merges_into_the_stored_predictions(spark, feed):
     assert after.drop(before.index)["stored_at"].between(started, utc_now()).all()
 
 
+@pytest.mark.parametrize(
+    "job", [scoring.quarantine_bad_messages, scoring.decode_message_stream, monitoring.stream_hourly_message_counts]
+)
+def test_a_topic_without_messages_gives_an_empty_table(spark, feed, job):
+    Path(f"{feed.data}/feature_messages.parquet").mkdir()
+
+    assert job(spark, feed.data, feed.output).isEmpty()
+
+
 class FailsAfterStoring(ParquetTable):
     """Dies after its write, before the stream can save its progress."""
 
