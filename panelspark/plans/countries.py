@@ -48,9 +48,13 @@ def resolve_countries(df: DataFrame, register: DataFrame, keep_unmatched: bool =
     return name_unknown(resolved)
 
 
-def resolve_and_locate(df: DataFrame, register: DataFrame, continents: DataFrame) -> DataFrame:
-    """Resolve ``country`` and add its continent. Both are found per spelling, so the rows go through one join."""
-    places = checkpoint(_matches(df, register).drop("match_score").join(continents, "country", "left"))
+def locate_spellings(df: DataFrame, register: DataFrame, continents: DataFrame) -> DataFrame:
+    """The official ``country`` and the ``continent`` of each distinct ``raw_country``, computed once."""
+    return checkpoint(_matches(df, register).drop("match_score").join(continents, "country", "left"))
+
+
+def apply_places(df: DataFrame, places: DataFrame) -> DataFrame:
+    """Resolve ``country`` and add its continent in one join with the result of ``locate_spellings``."""
     located = lookup(df.withColumnRenamed("country", "raw_country"), places, ["raw_country"], for_reuse=True)
     return name_unknown(name_unknown(located.drop("raw_country")), "continent")
 

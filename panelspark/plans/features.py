@@ -11,9 +11,10 @@ from panelspark.operators.features import add_products, add_ratios, group_statis
 from panelspark.operators.history import CHANGE_SUFFIX, LAG_SUFFIX, Statistic, add_changes, add_history
 from panelspark.operators.joins import attach, lookup
 from panelspark.plans import recipes
-from panelspark.plans.countries import add_continent, read_continents, read_register, resolve_and_locate
+from panelspark.plans.countries import add_continent, apply_places, locate_spellings, read_continents, read_register
 from panelspark.plans.ingestion import load_report_panel
 from panelspark.schema import FEATURES, FIELDS, MEASURES, TARGET, YEAR
+from panelspark.session import concurrently
 from panelspark.sources.csv_files import read_feature_set, write_feature_sets
 from panelspark.sources.keyed_table import KeyedTable, MergeRule, ParquetTable
 from panelspark.sources.tables import name_unknown, read_feature_rows, read_panel
@@ -25,22 +26,27 @@ SKEW_TOLERANCE = 1e-9
 _TIMELINE = recipes.by_country("row_id")
 
 
-def read_located_panel(spark: SparkSession, data_dir: str, for_training: bool = True) -> DataFrame:
-    """The stored panel with the continent of each country as written."""
-    continents = read_continents(spark, data_dir, for_training)
+def read_located_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored panel with the continent, as training sees it, of each country as written."""
+    continents = read_continents(spark, data_dir, for_training=True)
     return name_unknown(add_continent(read_panel(spark, data_dir), continents, for_reuse=True))
 
 
-def load_located_reports(spark: SparkSession, data_dir: str, folder: str, for_training: bool) -> DataFrame:
-    """The yearly files as a panel of resolved countries with their continents."""
-    continents = read_continents(spark, data_dir, for_training)
-    return resolve_and_locate(load_report_panel(spark, data_dir, folder), read_register(spark, data_dir), continents)
+def load_clean_reports(spark: SparkSession, data_dir: str, folder: str, for_training: bool) -> DataFrame:
+    """The yearly files as a panel that is cleaned for training or serving, with official countries and continents."""
+    panel = load_report_panel(spark, data_dir, folder)
+    cleaned, places = concurrently(
+        spark,
+        lambda: recipes.clean_for_training(panel) if for_training else recipes.clean_for_serving(panel),
+        lambda: locate_spellings(panel, read_register(spark, data_dir), read_continents(spark, data_dir, for_training)),
+    )
+    return apply_places(cleaned, places)
 
 
 def build_training_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The preparation job: from the yearly files to the two CSV training sets, which a rerun replaces."""
     folder = output_dir or new_folder(spark)
-    panel = load_located_reports(spark, data_dir, folder, for_training=True)
+    panel = load_clean_reports(spark, data_dir, folder, for_training=True)
     features = checkpoint(recipes.training_features(panel, "line_id"))
     write_feature_sets(features, folder)
     return features
@@ -55,7 +61,9 @@ def export_feature_sets(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def panel_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving fields of every complete panel row after its country's first."""
-    return recipes.serving_features(read_located_panel(spark, data_dir, for_training=False), "row_id")
+    cleaned = recipes.clean_for_serving(read_panel(spark, data_dir))
+    located = add_continent(cleaned, read_continents(spark, data_dir), for_reuse=True)
+    return recipes.serving_features(name_unknown(located), "row_id")
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

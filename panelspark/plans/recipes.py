@@ -47,16 +47,25 @@ def by_country(key: str) -> Timeline:
     return Timeline("country", YEAR, key)
 
 
-def serving_features(panel: DataFrame, key: str) -> DataFrame:
-    """The fields of every complete row after its country's first. The panel must have its continents."""
-    filled = impute_median(panel, ["trust"])
-    derived = _add_country_history(filled, key, [""]).withColumns(_features("", SERVING_EPSILON))
+def clean_for_serving(panel: DataFrame, prefix: str = "") -> DataFrame:
+    """Fill missing trust with the median over all years."""
+    return impute_median(panel, [f"{prefix}trust"])
+
+
+def clean_for_training(panel: DataFrame) -> DataFrame:
+    """Per year, fill missing trust and then replace each measure's outliers with the median."""
+    return clean(panel, MEASURES, [YEAR], impute=["trust"])
+
+
+def serving_features(cleaned: DataFrame, key: str) -> DataFrame:
+    """The fields of every complete row after its country's first, from a cleaned panel with continents."""
+    derived = _add_country_history(cleaned, key, [""]).withColumns(_features("", SERVING_EPSILON))
     return drop_incomplete(derived, [*NUMERIC_COLUMNS, *FEATURES]).select(key, "country", YEAR, *FIELDS)
 
 
-def training_features(panel: DataFrame, key: str) -> DataFrame:
-    """The fields of every row of the cleaned panel, which must have its continents."""
-    history = _add_country_history(fill_constant(clean_for_training(panel), MEASURES), key, [""])
+def training_features(cleaned: DataFrame, key: str) -> DataFrame:
+    """The fields of every row, from a cleaned panel with continents."""
+    history = _add_country_history(fill_constant(cleaned, MEASURES), key, [""])
     return _zero_lags(history).withColumns(_features("", TRAINING_EPSILON)).select(key, *FIELDS)
 
 
@@ -64,18 +73,13 @@ def both_feature_versions(panel: DataFrame, key: str) -> DataFrame:
     """The rows that serving keeps, with the training features and ``served_<feature>``, from one shuffle."""
     served = "served_"
     copied = panel.withColumns({served + name: F.col(name) for name in NUMERIC_COLUMNS})
-    prepared = fill_constant(clean_for_training(impute_median(copied, [served + "trust"])), MEASURES)
+    prepared = fill_constant(clean_for_training(clean_for_serving(copied, served)), MEASURES)
     derived = _zero_lags(_add_country_history(prepared, key, ["", served])).withColumns(
         _features("", TRAINING_EPSILON) | _features(served, SERVING_EPSILON)
     )
     return drop_incomplete(derived, [served + name for name in (*NUMERIC_COLUMNS, *FEATURES)])
 
 
-def clean_for_training(panel: DataFrame) -> DataFrame:
-    """Per year, fill missing trust and then replace each measure's outliers with the median."""
-    return clean(panel, MEASURES, [YEAR], impute=["trust"])
-
-
 def _add_country_history(panel: DataFrame, key: str, prefixes: Sequence[str]) -> DataFrame:
     lags = [prefix + name for prefix in prefixes for name in LAGGED]
     means = {f"{prefix}country_economy_mean": Statistic(mean, f"{prefix}economy") for prefix in prefixes}

@@ -8,7 +8,7 @@ from functools import cache
 
 import pytest
 
-from panelspark.operators import joins, matching
+from panelspark.operators import edit_signatures, joins, matching
 from panelspark.operators.joins import small_table
 from panelspark.plans.countries import resolve_countries
 from tests.support import assert_rows, rows_of
@@ -70,6 +70,7 @@ def best_matches(spark, spellings, register, **options):
 def as_if_large(monkeypatch):
     monkeypatch.setattr(matching, "ONE_SEARCH_PAIRS", 0)
     monkeypatch.setattr(matching, "CROWDED_SIGNATURE", 1)
+    monkeypatch.setattr(edit_signatures, "FEW_PEERS", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
