@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from panelspark.ml.linear import Scatter
 from panelspark.workspace import checkpoint
 
-# Iterative learners start thousands of stages. Under the first size a task costs more to start than to
-# run, and the second is what a task can comfortably keep in memory.
-MIN_CELLS_PER_TASK = 10_000
+# Starting a task costs about as much as scanning the first number of cells. The second fits a task's memory.
+TASK_COST_IN_CELLS = 20_000
 MAX_CELLS_PER_TASK = 16_000_000
 
 
@@ -42,9 +41,12 @@ class TrainingSet:
         """``features`` and ``label``, checkpointed in a fixed order so that seeded draws survive a lost executor."""
         with self._lock:
             if self._vectors is None:
-                cells = self.scatter.n * len(self.predictors)
-                cores = self._rows.sparkSession.sparkContext.defaultParallelism
-                tasks = max(min(cores, math.ceil(cells / MIN_CELLS_PER_TASK)), math.ceil(cells / MAX_CELLS_PER_TASK))
-                ordered = self._rows.repartition(tasks).sortWithinPartitions("_key")
+                ordered = self._rows.repartition(self._tasks()).sortWithinPartitions("_key")
                 self._vectors = checkpoint(self.assembler.transform(ordered).select("features", "label"))
             return self._vectors
+
+    def _tasks(self) -> int:
+        """Iterative learners run thousands of stages, so balance the time to start tasks against the time in them."""
+        cells = self.scatter.n * len(self.predictors)
+        cores = self._rows.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(max(min(cores, math.sqrt(cells / TASK_COST_IN_CELLS)), cells / MAX_CELLS_PER_TASK))
