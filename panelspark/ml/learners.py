@@ -18,12 +18,16 @@ from panelspark.schema import PREDICTION
 
 
 class Learner(Protocol):
+    """A regressor with its settings."""
+
     def fit(self, training: TrainingSet) -> list[Transformer]:
         """The fitted stages."""
 
 
 @runtime_checkable
 class TreeLearner(Learner, Protocol):
+    """A learner whose models can say which predictors matter."""
+
     def importances(self, training: TrainingSet, trees: Transformer) -> dict[str, float]:
         """Each predictor's share of the training error that the last of the fitted stages removes."""
 

@@ -23,6 +23,8 @@ from panelspark.sources.files import SharedPath
 
 
 class Scorer(Protocol):
+    """Any model that the scoring jobs can serve."""
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add the prediction column to a table or a stream."""
 

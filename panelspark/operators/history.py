@@ -1,5 +1,6 @@
 """What a row's entity did before it and overall: lags, changes and whole-history statistics."""
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelspark.operators import joins
+from panelspark.workspace import checkpoint
 
 LAG_SUFFIX = "_t1"
 CHANGE_SUFFIX = "_diff"
@@ -49,13 +51,13 @@ def add_history(
     """
     entity, period, tiebreak = timeline
     statistics = statistics or {}
-    hot = joins.hot_keys(df, [entity], joins.HOT_KEY_ROWS)
+    hot = joins.hot_keys(df, [entity])
     if hot.is_empty():
         return df.withColumns(_within([entity], timeline, lags, statistics))
 
     sliced = _slice_hot_entities(df, timeline, hot)
     slice_key = [entity, "_slice_period", "_slice"]
-    is_hot = F.isnotnull("_pieces")
+    is_hot = F.isnotnull("_slice")
     opens_slice = F.row_number().over(Window.partitionBy(*slice_key).orderBy(period, tiebreak)) == 1
     added = _within(slice_key, timeline, lags, statistics)
     windowed = sliced.withColumns({**added, "_opens_slice": opens_slice})
@@ -102,17 +104,21 @@ def _within(
 
 
 def _slice_hot_entities(df: DataFrame, timeline: Timeline, hot: joins.Summary) -> DataFrame:
-    """Label the rows of hot entities with their period and a range of the tiebreak; other rows get nulls."""
+    """Label the rows of hot entities with their period and a ``_slice`` of the tiebreak; other rows get nulls.
+
+    A draw of the hot rows cuts the tiebreak into ranges of equal size. Each entity then takes as many
+    neighbouring ranges per slice as leave it with the number of pieces that it needs.
+    """
     entity, period, tiebreak = timeline
-    marked = hot.attach_to(df, [entity])
-    is_hot = F.col("_pieces").isNotNull()
-    pieces = min(hot.table.agg(F.sum("_pieces")).first()[0], joins.most_pieces(df.sparkSession))
-    cuts = marked.where(is_hot).approxQuantile(tiebreak, [i / pieces for i in range(1, pieces)], 0.25 / pieces)
-    ranges = Bucketizer(
-        splits=[float("-inf"), *sorted(set(cuts)), float("inf")], inputCol=tiebreak, outputCol="_range"
-    )
-    return ranges.transform(marked).withColumns(
-        {"_slice_period": F.when(is_hot, F.col(period)), "_slice": F.when(is_hot, F.col("_range").cast("int"))}
+    pieces, rows = hot.table.agg(F.sum("_pieces"), F.sum("_rows")).first()
+    draw = df.select(entity, tiebreak).sample(min(1.0, joins.DRAWS_PER_PIECE * pieces / rows), seed=0)
+    drawn = checkpoint(hot.attach_to(draw, [entity], "inner"))
+    cuts = drawn.approxQuantile(tiebreak, [i / pieces for i in range(1, pieces)], 0.25 / pieces)
+    ranges = Bucketizer(splits=[-math.inf, *sorted(set(cuts)), math.inf], inputCol=tiebreak, outputCol="_range")
+    width = F.expr("ceil((max(_range) - min(_range) + 1) / max(_pieces)) AS _width")
+    widths = joins.Summary(ranges.transform(drawn).groupBy(entity).agg(width), joins.most_pieces(df.sparkSession))
+    return ranges.transform(widths.attach_to(df, [entity])).withColumns(
+        {"_slice_period": F.when(F.isnotnull("_width"), F.col(period)), "_slice": F.expr("int(_range) DIV _width")}
     )
 
 

@@ -16,10 +16,10 @@ from panelspark.workspace import stage
 SUMMARY_ROWS = 20_000
 BROADCAST_BYTES = 64 << 20
 HOT_KEY_ROWS = 20_000
-DRAWS_PER_HOT_KEY = 100
+DRAWS_PER_PIECE = 100
 
 # Hot keys are cut finer than the shuffle, so that a few pieces landing together do no harm.
-PIECES_PER_PARTITION = 4
+PIECES_PER_PARTITION = 8
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
@@ -92,7 +92,7 @@ def lookup(
     """
     if (_size_in_bytes(dimension) if size_in_bytes is None else size_in_bytes) <= BROADCAST_BYTES:
         return _join(df, F.broadcast(dimension), on, how)
-    joined = salted_join(df, dimension, on, how, HOT_KEY_ROWS)
+    joined = salted_join(df, dimension, on, how)
     return stage(joined) if for_reuse else joined
 
 
@@ -101,31 +101,42 @@ def most_pieces(spark: SparkSession) -> int:
     return PIECES_PER_PARTITION * shuffle_partitions(spark)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int) -> Summary:
-    """The keys with roughly more than ``min_rows`` rows, and into how many ``_pieces`` each should be cut.
+def hot_keys(df: DataFrame, keys: Sequence[str], piece_rows: float | None = None) -> Summary:
+    """The keys that are too large for one task, with their estimated ``_rows`` and the ``_pieces`` to cut each into.
 
-    The list decides only where rows are processed, never a result. Sizes are therefore estimated from a
-    draw of the keys, as Spark does for range partitions. Only the largest few keys per shuffle partition
-    are listed, which bounds the list: any other key holds less than a partition's fair share of the rows.
+    By default a piece is a fraction of a partition's fair share of the table, and at least ``HOT_KEY_ROWS``.
+    The cluster's size bounds the list. It decides only where rows are processed, never a result, so sizes
+    are estimated from a draw of the keys, as Spark does for range partitions.
     """
-    most, share = most_pieces(df.sparkSession), min(1.0, DRAWS_PER_HOT_KEY / min_rows)
-    sizes = df.select(*keys).sample(share, seed=0).groupBy(*keys).agg(F.expr(f"count(*) / {share!r}D AS _rows"))
-    largest = sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows")).limit(most)
-    return Summary(largest.select(*keys, F.expr(f"int(least(ceil(_rows / {min_rows}), {most})) AS _pieces")), most)
-
-
-def salted_join(df: DataFrame, other: DataFrame, on: Sequence[str], how: str, min_rows: int) -> DataFrame:
+    most, min_rows = most_pieces(df.sparkSession), piece_rows or HOT_KEY_ROWS
+    share = min(1.0, DRAWS_PER_PIECE / min_rows)
+    per_key_and_total = df.select(*keys).sample(share, seed=0).groupingSets([keys, []], *keys)
+    sizes = per_key_and_total.agg((F.count("*") / share).alias("_rows"), (F.grouping_id() > 0).alias("_is_total"))
+    largest = Summary(sizes.where(f"_rows > {min_rows}").orderBy(F.desc("_rows")).limit(most + 1), most + 1)
+    candidates = largest.where("NOT _is_total")
+    if candidates.is_empty():
+        return candidates
+    piece_rows = piece_rows or max(min_rows, largest.where("_is_total").table.first()["_rows"] / most)
+    pieces = F.least(F.ceil(F.col("_rows") / piece_rows), F.lit(most)).cast("int")
+    return Summary(candidates.table.select(*keys, "_rows", pieces.alias("_pieces")).where("_pieces > 1"), most)
+
+
+def salted_join(
+    df: DataFrame, other: DataFrame, on: Sequence[str], how: str, piece_rows: int | None = None
+) -> DataFrame:
     """An inner or left shuffle join that deals the rows of each hot key of ``df`` out over many tasks.
 
-    The salt is a hash of the row, so a task that is run again sends every row to the same place.
+    Set ``piece_rows`` where each row has many partners, so that even a small key is much work. The salt is
+    a hash of the row, so a task that is run again sends every row to the same place.
     """
-    hot = hot_keys(df, on, min_rows)
+    hot = hot_keys(df, on, piece_rows)
     if hot.is_empty():
         return _join(df, other.hint("merge"), on, how)
     pieces = F.coalesce("_pieces", F.lit(1))
     dealt = hot.attach_to(df, on).withColumn("_salt", F.pmod(F.xxhash64(*df.columns), pieces))
     copies = hot.attach_to(other, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join(dealt.drop("_pieces"), copies.drop("_pieces").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    dealt, copies = (side.drop("_rows", "_pieces") for side in (dealt, copies))
+    return _join(dealt, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:

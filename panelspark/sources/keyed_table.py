@@ -49,6 +49,8 @@ class MergeRule:
 
 
 class KeyedTable(Protocol):
+    """A table with one row per key, wherever it is stored."""
+
     def upsert(self, changes: DataFrame) -> None:
         """Merge the rows in, all or nothing, creating the table if it is absent. Other columns stay as they are."""
 

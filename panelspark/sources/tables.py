@@ -14,6 +14,7 @@ PANEL_COLUMNS = ("row_id", "country", YEAR, *COMMON_COLUMNS[1:])
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies; it may be one file or a folder of files."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

@@ -55,6 +55,26 @@ def test_history_of_hot_entities_equals_plain_windows(skewed, as_if_large):
     assert largest_task_share(result) < 0.3
 
 
+def test_hot_keys_are_cut_by_fair_share_or_by_a_given_size(spark, as_if_large):
+    rows = spark.range(64_000).selectExpr("if(id < 20000, -1, id % 100) AS key")
+
+    by_share, by_size = joins.hot_keys(rows, ["key"]), joins.hot_keys(rows, ["key"], piece_rows=joins.DRAWS_PER_PIECE)
+
+    assert_rows(by_share.table, [(-1, 20_000.0, 20)])
+    assert_rows(by_size.table.drop("key"), [(20_000.0, 64)] + [(440.0, 5)] * 63)
+
+
+@pytest.mark.parametrize("entity", ["0", "id % 5", "id DIV 400"], ids=["single", "interleaved", "consecutive"])
+def test_history_when_every_entity_is_hot(spark, as_if_large, entity):
+    rows = spark.range(2000).selectExpr("id", f"{entity} AS entity", "nullif(id % 3, 0) AS year")
+
+    result = add_history(rows, Timeline("entity", "year", "id"), ["id"])
+
+    previous = F.lag("id").over(Window.partitionBy("entity").orderBy("year", "id"))
+    assert_rows(result, rows_of(rows.select("*", previous)))
+    assert largest_task_share(result) < 0.3
+
+
 def test_lookup_spreads_a_hot_key(spark, skewed, as_if_large):
     dimension = joins.small_table(spark, [("hot", 1), (None, 2), ("5", 3)], "entity string, label int")
 
