@@ -1,9 +1,10 @@
 """Session set-up and helpers for sharing one session between jobs."""
 
+import pickle
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
@@ -42,6 +43,18 @@ def spread(df: DataFrame, *order: str) -> DataFrame:
     return df.repartitionByRange(cores, *order) if order else df.repartition(cores)
 
 
+def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of this package."""
+    return spark.sparkContext.broadcast(_Pickled(cloudpickle.dumps(value)))
+
+
+class _Pickled(bytes):
+    """Unpickles to the object that it holds."""
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
