@@ -1,13 +1,19 @@
 """The corpus operators with their production settings, applied to the tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.llm.embedding_dedup import near_duplicate_vectors
 from panelspark.llm.jaccard_join import jaccard_join
+from panelspark.llm.language_model import score_documents, train_language_model
+from panelspark.llm.mixing import mix_sources
+from panelspark.llm.packing import packing_plan
 from panelspark.llm.quality import BASE_RULES, assess_quality
+from panelspark.llm.secret_scan import PATTERNS, scan_secrets
+from panelspark.llm.warc import normalise_archives, read_archives, write_archives
 from panelspark.session import spread
 from panelspark.sources.tables import read_table
+from panelspark.workspace import unused_folder
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,3 +32,66 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES])).alias("base_failed")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return report.select("doc_id", *measures, base_failed, "kept", "broken_rules")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has secrets, in a form that gives none of them away.
+
+    ``spans`` lists all findings as ``kind:start:end``. The counts per kind and ``base_sha256``, the digest of
+    such a list, cover those that stand in the text unencoded.
+    """
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.transform(findings, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda it: it["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("findings", lambda it: F.size(it["encodings"]) == 0)
+    digests = [F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("findings")).alias("spans")]
+    scanned = scan_secrets(spread(read_table(spark, data_dir, "documents")))
+    return scanned.select("doc_id", *(count(pattern.kind) for pattern in PATTERNS), *digests)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model of four fifths of them. A checksum of the id picks the ``held_out`` fifth."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.summary.n_tokens).cast("long").alias("train_tokens")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens."""
+    return packing_plan(read_table(spark, data_dir, "documents"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The copies of documents that make up a flatter mix of the sources, with as many words as the corpus."""
+    mix = mix_sources(read_table(spark, data_dir, "documents"))
+    return mix.select("document.doc_id", "document.source", "epoch", "block", "position", "weight", "exponent")
+
+
+def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive all pages in ``whole``, make the archives seekable in ``indexed``, and list the records read from there.
+
+    The size and digest of a response are those of the bytes read back. A revisit has them from its fields.
+    """
+    folder, pages = unused_folder(spark, output_dir), read_table(spark, data_dir, "pages")
+    write_archives(pages, f"{folder}/whole")
+    if damaged := normalise_archives(spark, f"{folder}/whole", f"{folder}/indexed").where("error IS NOT NULL").first():
+        raise OSError(f"{damaged.source} could not be read back: {damaged.error}")
+
+    fields, id_type = F.col("warc_fields"), pages.schema["page_id"].dataType
+    is_revisit = fields["warc-type"] == "revisit"
+    stated_size = F.col("http_fields")["content-length"].cast("long")
+    stated_digest = F.substring_index(fields["warc-payload-digest"], ":", -1)
+    return read_archives(spark, f"{folder}/indexed").select(
+        fields["warc-page-id"].cast(id_type).alias("page_id"),
+        F.when(is_revisit, stated_size).otherwise(F.octet_length("payload")).alias("payload_bytes"),
+        F.when(is_revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
+        fields["warc-type"].alias("record_type"),
+        fields["warc-refers-to-page-id"].cast(id_type).alias("refers_to"),
+    )
