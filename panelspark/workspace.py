@@ -13,6 +13,7 @@ from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelspark.functions.text import quoted
 from panelspark.sources.files import SharedPath
 
 _SET_UP = threading.Lock()
@@ -57,7 +58,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """``write_table``, returning the table as read back."""
     write_table(df, path, partition_by)
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*map(quoted, df.columns))
 
 
 def stage(df: DataFrame) -> DataFrame:
