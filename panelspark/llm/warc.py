@@ -95,7 +95,7 @@ def normalise_archives(spark: SparkSession, input_dir: str, output_dir: str) ->
     """
     folder = _new_folder(spark, output_dir)
     options = {"pathGlobFilter": "*.warc.gz", "recursiveFileLookup": True}
-    sources = spark.read.format("binaryFile").load(input_dir, **options).select("path")
+    sources = spark.read.format("binaryFile").load(input_dir, **options).selectExpr("_metadata.file_path AS path")
     schema = StructType.fromDDL("source string, archive string, n_records long, error string")
     layout = to_arrow_schema(schema)
 
