@@ -29,7 +29,7 @@ MASK = "[SECRET]"
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A kind of secret. A match counts, as a whole, if its last group or else itself is long enough."""
+    """A kind of secret. The secret is a match's last group, or all of it if it has none, and must be long enough."""
 
     kind: str
     regex: re.Pattern
@@ -60,8 +60,8 @@ def find_secrets(text: str, patterns: Sequence[SecretPattern], budget: int) -> l
     for layer in layers(text, budget + BUDGET_PER_CHARACTER * len(text)):
         spans = [(len(patterns), 0, 1)] if layer.is_too_large else []
         for rank, pattern in enumerate(patterns):
-            matches = pattern.regex.finditer(layer.text)
-            spans += [(rank, *it.span()) for it in matches if len(it[it.lastindex or 0]) >= pattern.min_length]
+            secrets = (match.span(match.lastindex or 0) for match in pattern.regex.finditer(layer.text))
+            spans += [(rank, start, end) for start, end in secrets if end - start >= pattern.min_length]
         for rank, *span in spans:
             start, end = layer.origin(*span)
             found.setdefault((start, rank, end), layer.encodings)

@@ -25,7 +25,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     good, distinct, masked, mixed = (rows_of(table.select("doc_id", "text", "source", "n_chars")) for table in tables)
     assert Counter(row[0] for row in good) == Counter([*texts, *copies, 3])
     assert Counter(row[0] for row in distinct) == Counter(list(texts))
-    redacted = f"{prose(200, 100)} [SECRET]"
+    redacted = f"{prose(200, 100)} token=[SECRET]"
     assert len(masked) == len(distinct) and set(masked) - set(distinct) == {(200, redacted, "big", len(redacted))}
     assert set(mixed) <= set(masked) and sum(len(words_of(row[1])) for row in mixed if row[2] == "small") > 2000
     assert Counter(rows_of(plan.where("piece = 0").select("doc_id"))) == Counter(row[:1] for row in mixed)

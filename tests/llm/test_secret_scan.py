@@ -26,13 +26,17 @@ def b64(data):
     return base64.b64encode(data.encode() if isinstance(data, str) else data).decode()
 
 
+def percent_encoded(text):
+    return "".join(f"%{byte:02X}" for byte in text.encode())
+
+
 def scan(text, budget=DECODING_BUDGET):
     return [tuple(finding) for finding in find_secrets(text, PATTERNS, budget)]
 
 
 def plain_spans(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(it.start(), 0, it.end()) for it in re.finditer(assignment, text, re.I | re.A) if len(it[2]) >= 6]
+    spans = [(it.start(2), 0, it.end()) for it in re.finditer(assignment, text, re.I | re.A) if len(it[2]) >= 6]
     spans += [(it.start(), 1, it.end()) for it in re.finditer("AKIA[A-Z0-9]+", text) if len(it[0]) >= 20]
     spans += [(it.start(), 2, it.end()) for it in re.finditer("[0-9a-f]+", text) if len(it[0]) >= 24]
     return [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(spans)]
@@ -41,24 +45,30 @@ def plain_spans(text):
 @pytest.mark.parametrize(
     ("hidden", "encodings"),
     [
-        (SECRET, ()),
-        (quote(SECRET, safe=""), ("url",)),
-        (quote_plus("token = madeup42"), ("url",)),
-        (quote(quote(SECRET)), ("url", "url")),
-        ("".join(f"\\u{ord(c):04x}" for c in SECRET), ("unicode",)),
-        ("".join(f"&#{ord(c)};" for c in SECRET), ("unicode",)),
-        ("".join(chr(ord(c) + 0xFEE0) for c in SECRET), ("unicode",)),
-        ("​".join(SECRET), ("unicode",)),
-        (b64(SECRET), ("base64",)),
-        (b64(b64(b64(SECRET))), ("base64",) * 3),
-        (b64(quote(SECRET)), ("base64", "url")),
-        *((b64(it.compress(SECRET.encode() * 3)), ("base64", "compressed")) for it in (gzip, zlib, bz2)),
-        (b64(gzip.compress(lzma.compress(SECRET.encode() * 9))), ("base64", "compressed", "compressed")),
+        (ACCESS_KEY, ()),
+        (percent_encoded(ACCESS_KEY), ("url",)),
+        (quote(percent_encoded(ACCESS_KEY)), ("url", "url")),
+        ("".join(f"\\u{ord(c):04x}" for c in ACCESS_KEY), ("unicode",)),
+        ("".join(f"&#{ord(c)};" for c in ACCESS_KEY), ("unicode",)),
+        ("".join(chr(ord(c) + 0xFEE0) for c in ACCESS_KEY), ("unicode",)),
+        ("\N{ZERO WIDTH SPACE}".join(ACCESS_KEY), ("unicode",)),
+        (b64(ACCESS_KEY), ("base64",)),
+        (b64(b64(b64(ACCESS_KEY))), ("base64",) * 3),
+        (b64(percent_encoded(ACCESS_KEY)), ("base64", "url")),
+        (percent_encoded(b64(ACCESS_KEY)), ("url", "base64")),
+        *((b64(it.compress(ACCESS_KEY.encode() * 3)), ("base64", "compressed")) for it in (gzip, zlib, bz2)),
+        (b64(gzip.compress(lzma.compress(ACCESS_KEY.encode() * 9))), ("base64", "compressed", "compressed")),
     ],
     ids=lambda value: "-".join(value) if isinstance(value, tuple) else "",
 )
 def test_a_hidden_secret_is_mapped_to_the_characters_that_encode_it(hidden, encodings):
-    assert scan(f"😀 é\n {hidden} end") == [("assign", 5, 5 + len(hidden), encodings)]
+    assert scan(f"😀 é\n {hidden} end") == [("access", 5, 5 + len(hidden), encodings)]
+
+
+def test_of_an_assignment_only_the_value_is_the_secret():
+    text = quote_plus('token = "Made/Up+42"')
+
+    assert [text[start:end] for _, start, end, _ in scan(text)] == [quote_plus("Made/Up+42")]
 
 
 def test_a_secret_inside_wrapped_base64_gets_a_tight_span():
@@ -75,7 +85,7 @@ def test_base64_is_found_after_a_prefix_and_at_every_place_that_repeats_it():
 
 
 def test_layers_are_unwrapped_to_any_depth():
-    assert scan("token%" + "25" * 200 + "3Dmadeup42")[0][3] == ("url",) * 201
+    assert scan("token%" + "25" * 200 + "3Dmadeup42")[-1][3] == ("url",) * 201
 
 
 def test_a_cycle_of_decodings_ends(monkeypatch):
@@ -97,7 +107,7 @@ def test_a_decompression_bomb_is_reported_and_hides_nothing_else():
 
 def test_the_digest_columns_equal_a_plain_search(spark, tmp_path):
     draw = random.Random(0)
-    pieces = ["token", "API_KEY", "toKen", "Passwd'", " ", "=", ': "', "ab", "AKIA", "Z" * 8, "0f" * 6, "😀", "\n"]
+    pieces = ["token", "API_KEY", "to\u212aen", "Passwd'", " ", "=", ': "', "ab", "AKIA", "Z" * 8, "0f" * 6, "😀", "\n"]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(300)] + [None, "", f"{prose(0, 200_000)} {SECRET}"]
     rows = [*enumerate(texts), (0, texts[0]), (None, b64(SECRET))]
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")
@@ -111,7 +121,7 @@ def test_the_digest_columns_equal_a_plain_search(spark, tmp_path):
     assert_rows(result.drop("spans"), [(id_, *digests(text)) for id_, text in rows])
     spans = dict(rows_of(result.select("doc_id", "spans")))
     assert all(set(plain_spans(text or "")) <= set(spans[id_].split(",")) for id_, text in rows)
-    assert spans[None] == f"assign:0:{len(b64(SECRET))}"
+    assert spans[None] == f"assign:{len(b64('password='))}:{len(b64(SECRET))}"
 
 
 def test_redaction_masks_findings_and_leaves_everything_else(spark):
@@ -123,7 +133,7 @@ def test_redaction_masks_findings_and_leaves_everything_else(spark):
 
     assert redacted.dtypes == docs.dtypes
     assert redacted.drop("text", "n_chars").collect() == docs.drop("text", "n_chars").collect()
-    masked = [(0, "a [SECRET] b [SECRET].", 22), (1, "[SECRET]", 8)]
+    masked = [(0, "a password=[SECRET] b [SECRET].", 31), (1, "token: [SECRET]", 15)]
     assert_rows(redacted.select("doc_id", "text", "n_chars"), masked + rows[2:])
     assert scan_secrets(redacted).where("size(findings) > 0").count() == 0
     assert redact_secrets(docs.limit(0)).collect() == scan_secrets(docs.limit(0)).collect() == []
