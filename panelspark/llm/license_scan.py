@@ -7,6 +7,7 @@ Terms are words and pairs of words. Their inverse frequencies are taken over the
 as it tells licences apart, and a file's verdict does not depend on which other files are scanned with it.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelspark.llm.columns import named, text_or_empty
 from panelspark.llm.license_templates import TEMPLATES
-from panelspark.operators.joins import lookup, small_table
+from panelspark.operators.joins import lookup
 from panelspark.workspace import stage
 
 MIN_SIMILARITY = 0.6
@@ -94,8 +95,9 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
     """Per ``term``, its ``idf`` and its ``postings``: its weight in each template's unit vector."""
-    listed = [(name, text) for name, texts in templates.items() for text in (*texts, f"SPDX-License-Identifier: {name}")]
-    table = small_table(spark, [(i, *it) for i, it in enumerate(listed)], "template int, license string, text string")
+    listed = [(name, it) for name, texts in templates.items() for it in (*texts, f"SPDX-License-Identifier: {name}")]
+    numbered = F.posexplode(F.from_json(F.lit(json.dumps(listed)), "array<array<string>>")).alias("template", "pair")
+    table = spark.range(1, numPartitions=1).select(numbered).selectExpr("*", "pair[0] AS license", "pair[1] AS text")
     terms = _term_frequencies(table, "template", "license")
     n_licenses = F.size(F.collect_set("license").over(Window.partitionBy("term")))
     terms = terms.withColumn("idf", _idf(len(templates), n_licenses)).withColumn("weight", F.col("tf") * F.col("idf"))
