@@ -44,7 +44,7 @@ def corpus():
     texts += [f"{passage} serial {number}" for number in range(30)] + [prose(4, 90)] * 20
     texts += [f"{prose(seed, seed % 40)} {passage}" for seed in range(100, 160)]
     texts += [" ".join(drifting[start : start + 100]) for start in range(0, 300, 10)]
-    texts += [None, "", " \n", None, "One two", "one\tTWO ", "one two three", "É", "é", "a b", "a b"]
+    texts += [None, "", " \n", None, "One two", "one\tTWO ", "one two three", "É", "é", "a\u00a0b", "a b"]
     texts += ["a b c d e f g", "a b c d e f g h", "a b c d e f g h i j", "x " * 50, "x " * 9]
     texts += [prose(5, 60_000), edited(prose(5, 60_000), 0, 1000), edited(prose(5, 60_000), 1, 4000)]
     rows = list(zip(random.Random(0).sample(range(-50, 5000), len(texts)), texts))
@@ -105,7 +105,7 @@ def test_the_trie_prunes_no_similar_set(sets, tenths):
     assert sorted(found) == similar
 
 
-@given(st.lists(st.text("aAbÉé\0  \t\n\r\x0b\x1f", max_size=40), min_size=1, max_size=6))
+@given(st.lists(st.text("aAbÉé\0\u00a0 \t\n\r\x0b\x1f", max_size=40), min_size=1, max_size=6))
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     hashes, bounds = hash_words(pa.array(["sliced off", *texts]).slice(1))
 

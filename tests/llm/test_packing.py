@@ -53,7 +53,7 @@ def both_tokenizers(request):
     return BlockTokenizer(path), Tokenizer.from_file(path)
 
 
-PARTS = [" ", " ", "\n", "\t", " ", "\u0085", "　", "the", "'s", "'", "é", "ж", "7", "!", "😀", "<|endoftext|>"]
+PARTS = [" ", " ", "\n", "\t", "\u00a0", "\u0085", "\u3000", "the", "'s", "'", "é", "ж", "7", "!", "😀", "<|endoftext|>"]
 
 
 @settings(deadline=None)

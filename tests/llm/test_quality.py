@@ -36,7 +36,7 @@ def base_measures(text):
 
 def test_measures_equal_a_plain_count(spark):
     draw = random.Random(0)
-    pieces = ["a", "A", "b", "😀", "#", "<", " ", "\x1f", " ", " ", " ", "\n", "\r", "\t", "\x0b"]
+    pieces = ["a", "A", "b", "😀", "#", "<", "\u00a0", "\x1f", " ", " ", " ", "\n", "\r", "\t", "\x0b"]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(80))) for _ in range(300)]
     texts += [None, "", "a a a", "a a a a", "x\n\n \nx\nx \n ", prose(3, 100_000), "again and " * 100_000]
     rows = [*enumerate(texts), (0, texts[0]), (None, CLEAN)]
