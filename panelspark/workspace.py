@@ -8,7 +8,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from panelspark.functions.text import quoted
 from panelspark.sources.files import SharedPath
 
 _SET_UP = threading.Lock()
+_STAGED: ContextVar[list[SharedPath]] = ContextVar("staged")
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -63,7 +66,24 @@ def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFra
 
 def stage(df: DataFrame) -> DataFrame:
     """Compute a table once, for work that scans it several times and needs few columns each time."""
-    return store(df, new_folder(df.sparkSession, "stage"))
+    folder = new_folder(df.sparkSession, "stage")
+    staged = store(df, folder)
+    if (in_scope := _STAGED.get(None)) is not None:
+        in_scope.append(SharedPath(df.sparkSession, folder))
+    return staged
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """On leaving, remove the tables that this thread has staged inside. Store whatever is needed beyond that."""
+    staged: list[SharedPath] = []
+    token = _STAGED.set(staged)
+    try:
+        yield
+    finally:
+        _STAGED.reset(token)
+        for folder in staged:
+            folder.remove()
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
