@@ -3,22 +3,22 @@
 import json
 import uuid
 from collections import deque
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import StructType
 
-from panelspark.operators.joins import most_pieces
-from panelspark.session import shuffle_partitions
+from panelspark.operators.columns import stack
+from panelspark.operators.joins import lookup, most_pieces
 from panelspark.sources.files import SharedPath
 
-# This many bits of an integer key stay together in one bucket, so a batch of recent keys rewrites few.
-KEY_RUN_BITS = 16
+# A layer is merged into the one being written unless it has more than this many times its rows.
+LAYER_RATIO = 2
 
-# Replaced buckets stay on storage for this many further commits, for queries that are still reading them.
+# Replaced layers stay on storage for this many further commits, for queries that are still reading them.
 GRACE_COMMITS = 3
 
 
@@ -58,29 +58,33 @@ class KeyedTable(Protocol):
         """The table's current rows."""
 
 
+class _Layer(NamedTuple):
+    folder: str
+    rows: int
+
+
 class _State(NamedTuple):
-    """What a commit file says: the layout, each bucket's current folder, and the highest serial in use."""
+    """What a commit file says: the layout, the layers from the oldest on, and the highest serial in use."""
 
     schema: str
-    buckets: int
-    folders: dict[str, str]
+    layers: list[_Layer]
     last_serial: int
 
 
 class ParquetTable:
     """A keyed table on plain Parquet, for one writer at a time.
 
-    Keys are spread over a number of buckets that is fixed when the table is created. An upsert writes the
-    buckets that it touches to a new folder, and then a small commit file that says where each bucket is.
-    A job that dies half-way leaves the table as it was.
+    An upsert writes the rows that it changes as a new *layer*, and then a small commit file that lists the
+    layers. A job that dies half-way leaves the table as it was. A key's row is the one in the newest layer
+    that has it. Layers of like size are merged as they are written, by as many tasks as their size needs,
+    so the number of layers and of rewrites per row both grow only with the logarithm of the table.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rule: MergeRule, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, rule: MergeRule):
         self.spark, self.rule = spark, rule
         self._root = SharedPath(spark, path)
         self._commits = self._root / "commits"
         self._number = max((int(name.removesuffix(".json")) for name in self._commits.names()), default=0)
-        self._buckets = buckets or shuffle_partitions(spark)
         self._own_folders: set[str] = set()
         self._replaced: deque[set[str]] = deque()
 
@@ -88,17 +92,22 @@ class ParquetTable:
         return self._state() is not None
 
     def read(self) -> DataFrame:
+        """The current rows. The oldest layer holds most of them, and is only filtered by the keys of the others."""
         state = self._state()
         if state is None:
             raise FileNotFoundError(f"No table at {self._root}")
-        return self._scan(self.spark, state, state.folders)
+        oldest, *later = self._scan(self.spark, state)
+        if not later:
+            return oldest.drop("_layer")
+        untouched = oldest.drop("_layer").join(stack(later).select(self.rule.key), self.rule.key, "left_anti")
+        return untouched.unionByName(self._newest(later)).select(*oldest.columns[:-1])
 
     def create(self, rows: DataFrame) -> None:
         """Start the table with rows that hold each key once."""
         if self.exists():
             raise FileExistsError(f"There already is a table at {self._root}")
         rows = self._draw_serials(rows, 0)
-        self._write(rows, _State(rows.schema.toNullable().json(), self._buckets, {}, 0))
+        self._add_layer(rows, _State(rows.schema.toNullable().json(), [], 0))
 
     def upsert(self, changes: DataFrame) -> None:
         changes, state = self.rule.newest(changes), self._state()
@@ -107,44 +116,70 @@ class ParquetTable:
             return
         changes = self._draw_serials(changes, state.last_serial).persist()
         try:
-            touched = {f"bucket={row[0]}" for row in changes.select(self._bucket(changes, state)).distinct().collect()}
-            if touched:
-                self._write(self._merge(self._scan(changes.sparkSession, state, touched), changes), state)
+            self._apply(changes, state)
         finally:
             changes.unpersist()
 
-    def _write(self, rows: DataFrame, state: _State) -> None:
-        """Store rows as the whole new content of their buckets, and commit."""
+    def expired_folders(self) -> list[str]:
+        """The folders that earlier runs left and no recent commit lists. With no writer running, they can be deleted.
+
+        A writer removes the layers that it wrote itself once they expire, but never another run's files.
+        """
+        self._state()
+        recent = range(max(1, self._number - GRACE_COMMITS), self._number + 1)
+        needed = {layer.folder for number in recent for layer in self._read_commit(number).layers}
+        stored = (f"data/{name}" for name in (self._root / "data").names())
+        return [f"{self._root}/{folder}" for folder in stored if folder not in needed]
+
+    def _apply(self, changes: DataFrame, state: _State) -> None:
+        """Look the batch's keys up in the stored rows, which are not shuffled unless the batch is large."""
+        key = F.col(self.rule.key)
+        key_bytes = F.sum(48 + F.coalesce(F.octet_length(key.cast("string")), F.lit(0)))
+        n_rows, size_in_bytes, low, high = changes.agg(F.count("*"), key_bytes, F.min(key), F.max(key)).first()
+        if not n_rows:
+            return
+        layers = self._scan(changes.sparkSession, state)
+        in_range = stack(layers).where(key.between(low, high)) if isinstance(low, int) else stack(layers)
+        stored = self._newest([lookup(in_range, changes.select(key), [self.rule.key], "inner", size_in_bytes)])
+        changed, kept = self._merge(stored.select(*layers[0].columns[:-1]), changes), list(state.layers)
+
+        while kept and kept[-1].rows <= LAYER_RATIO * n_rows:
+            n_rows += kept.pop().rows
+        if merged := layers[len(kept) :]:
+            changed = self._newest([*merged, changed.withColumn("_layer", F.lit(len(layers)))])
+        self._add_layer(changed, state._replace(layers=kept))
+
+    def _add_layer(self, rows: DataFrame, state: _State) -> None:
+        """Store rows on top of the state's layers, and commit."""
         folder = f"data/{uuid.uuid4().hex}"
-        bucketed = rows.withColumn("bucket", self._bucket(rows, state)).repartitionById(state.buckets, "bucket")
-        bucketed.write.partitionBy("bucket").parquet(f"{self._root}/{folder}")
-
-        written = {name: f"{folder}/{name}" for name in (self._root / folder).names()}
-        last_serial = state.last_serial
-        if self.rule.serial and written:
-            stored = self._scan(rows.sparkSession, state._replace(folders=written), written)
-            last_serial = max(last_serial, stored.agg(F.max(self.rule.serial)).first()[0])
-        committed = state._replace(folders=state.folders | written, last_serial=last_serial)
+        rows.write.parquet(f"{self._root}/{folder}")
+        self._own_folders.add(folder)
+
+        (written,) = self._scan(rows.sparkSession, state._replace(layers=[_Layer(folder, 0)]))
+        n_rows, highest = written.agg(F.count("*"), F.max(self.rule.serial or F.lit(0))).first()
+        committed = _State(state.schema, [*state.layers, _Layer(folder, n_rows)], max(state.last_serial, highest or 0))
         self._commit_file(self._number + 1).create_text(json.dumps(committed._asdict()))
-        self._own_folders.update(written.values())
-        self._retire(self._own_folders - set(committed.folders.values()))
+        self._retire(self._own_folders - {layer.folder for layer in committed.layers})
+
+    def _newest(self, layers: Sequence[DataFrame]) -> DataFrame:
+        return MergeRule(self.rule.key, version="_layer").newest(stack(layers)).drop("_layer")
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The whole new rows of the keys that the changes insert or update."""
         key, version = self.rule.key, self.rule.version
         if unknown := set(changes.columns) - set(stored.columns):
             raise ValueError(f"The table at {self._root} has no column {', '.join(sorted(unknown))}")
-        is_insert, is_update = f"old.{key} IS NULL", f"new.{key} IS NOT NULL"
-        if version in changes.columns:
-            is_update += f" AND (old.{version} IS NULL OR new.{version} > old.{version})"
         updatable = self.rule.updatable(changes)
 
         def merged(name: str) -> str:
             if name not in changes.columns:
                 return f"old.{name}"
-            return f"if({is_update if name in updatable else is_insert}, new.{name}, old.{name}) AS {name}"
+            return f"new.{name}" if name in updatable else f"if(old.{key} IS NULL, new.{name}, old.{name})"
 
-        pairs = stored.alias("old").join(changes.alias("new"), F.expr(f"old.{key} = new.{key}"), "full")
-        return pairs.selectExpr(*map(merged, stored.columns))
+        pairs = changes.alias("new").join(stored.alias("old"), F.expr(f"old.{key} = new.{key}"), "left")
+        if version in changes.columns:
+            pairs = pairs.where(f"old.{version} IS NULL OR new.{version} > old.{version}")
+        return pairs.select(*(F.expr(merged(it.name)).cast(it.dataType).alias(it.name) for it in stored.schema))
 
     def _draw_serials(self, changes: DataFrame, last: int) -> DataFrame:
         """Give each row a fresh number, in interleaved lanes. As in a database sequence, updates waste theirs."""
@@ -155,16 +190,11 @@ class ParquetTable:
         place = F.row_number().over(Window.partitionBy(lane).orderBy(self.rule.key)).cast("bigint") - 1
         return changes.withColumn(self.rule.serial, last + 1 + lane + lanes * place)
 
-    def _bucket(self, rows: DataFrame, state: _State) -> Column:
-        key = F.col(self.rule.key)
-        is_integer = isinstance(rows.schema[self.rule.key].dataType, IntegralType)
-        run = F.shiftright(key.cast("bigint"), KEY_RUN_BITS) if is_integer else key
-        return F.pmod(F.xxhash64(run), F.lit(state.buckets)).cast("int")
-
-    def _scan(self, spark: SparkSession, state: _State, buckets: Collection[str]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(state.schema))
-        paths = [f"{self._root}/{folder}" for bucket, folder in state.folders.items() if bucket in buckets]
-        return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+    def _scan(self, spark: SparkSession, state: _State) -> list[DataFrame]:
+        """The rows of each layer, with its number as a last column, ``_layer``."""
+        reader = spark.read.schema(StructType.fromJson(json.loads(state.schema)))
+        tables = (reader.parquet(f"{self._root}/{layer.folder}") for layer in state.layers)
+        return [table.withColumn("_layer", F.lit(number)) for number, table in enumerate(tables)]
 
     def _commit_file(self, number: int) -> SharedPath:
         return self._commits / f"{number:012d}.json"
@@ -172,10 +202,14 @@ class ParquetTable:
     def _state(self) -> _State | None:
         while self._commit_file(self._number + 1).exists():
             self._number += 1
-        return _State(**json.loads(self._commit_file(self._number).read_text())) if self._number else None
+        return self._read_commit(self._number) if self._number else None
+
+    def _read_commit(self, number: int) -> _State:
+        state = _State(**json.loads(self._commit_file(number).read_text()))
+        return state._replace(layers=[_Layer(*layer) for layer in state.layers])
 
     def _retire(self, folders: set[str]) -> None:
-        """Remove buckets that this writer both wrote and replaced, once their grace has run out."""
+        """Remove layers that this writer both wrote and replaced, once their grace has run out."""
         self._own_folders -= folders
         self._replaced.append(folders)
         while len(self._replaced) > GRACE_COMMITS:

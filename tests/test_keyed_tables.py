@@ -1,17 +1,18 @@
 import uuid
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from panelspark.operators.joins import small_table
 from panelspark.sources.jdbc_table import JdbcTable
-from panelspark.sources.keyed_table import GRACE_COMMITS, KEY_RUN_BITS, MergeRule, ParquetTable
+from panelspark.sources.keyed_table import GRACE_COMMITS, MergeRule, ParquetTable
 from tests.support import assert_rows, rows_of
 
 RULE = MergeRule("k", version="version", write_once=("since",), serial="id")
 MONDAY, TUESDAY = datetime(2024, 3, 4), datetime(2024, 3, 5)
-FAR = 1 << KEY_RUN_BITS
+FAR = 1 << 40
 
 
 def batch(spark, *rows):
@@ -59,22 +60,36 @@ def test_an_empty_batch_creates_an_empty_table(spark, table):
     assert table.read().isEmpty()
 
 
-def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), RULE)
-    table.upsert(batch(spark, (1, 1, 1.0, "a", MONDAY), (FAR, 1, 1.0, "b", MONDAY)))
-    before = set(table.read().inputFiles())
+def test_postgresql_gets_an_insert_on_conflict(spark):
+    table = JdbcTable(spark, "jdbc:postgresql://db.example.org/scores", "results", RULE)
+
+    assert table.upsert_sql(batch(spark).drop("label"), "staged") == (
+        'INSERT INTO results AS t ("k", "version", "x", "since") '
+        'SELECT s."k", s."version", s."x", s."since" FROM staged s '
+        'ON CONFLICT ("k") DO UPDATE SET "version" = EXCLUDED."version", "x" = EXCLUDED."x" '
+        'WHERE (t."version" IS NULL OR EXCLUDED."version" > t."version")'
+    )
 
-    table.upsert(batch(spark, (FAR + 1, 1, 1.0, "c", MONDAY)))
 
-    assert len(before) == 2 and len(before & set(table.read().inputFiles())) == 1
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.glob("data/*/*.parquet"))
 
 
-def test_keys_with_a_regular_stride_fill_all_buckets(spark, tmp_path):
-    table = ParquetTable(spark, str(tmp_path), MergeRule("id"), buckets=4)
+def test_ten_runs_with_small_scattered_batches_write_a_small_part_of_a_large_table(spark, tmp_path):
+    def table():
+        return ParquetTable(spark, str(tmp_path), MergeRule("id"))
 
-    table.create(spark.range(0, 100 << 20, 1 << 20))
+    table().create(spark.range(100_000, numPartitions=4).withColumn("run", F.lit(0)))
+    expected = dict.fromkeys(range(100_000), 0)
+    for run in range(1, 11):
+        table().upsert(spark.range(run % 4, 102_000, 1000).withColumn("run", F.lit(run)))
+        expected |= dict.fromkeys(range(run % 4, 102_000, 1000), run)
 
-    assert len(table.read().inputFiles()) == 4
+    assert sorted(rows_of(table().read())) == sorted(expected.items())
+    assert stored_rows(tmp_path) < 104_000
+    in_use = {path.split("/")[-2] for path in table().read().inputFiles()}
+    expired = {path.split("/")[-1] for path in table().expired_folders()}
+    assert len(in_use) <= 4 and len(expired) >= 4 and not in_use & expired
 
 
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
@@ -87,14 +102,14 @@ def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     assert_rows(ParquetTable(spark, str(tmp_path), MergeRule("id")).read(), [(0, 1), (1, 1), (2, 1)])
 
 
-def test_a_writer_removes_only_its_own_replaced_buckets(spark, tmp_path):
-    ParquetTable(spark, str(tmp_path), RULE, buckets=2).upsert(batch(spark, (1, 0, 0.0, "a", MONDAY)))
-    (inherited,) = tmp_path.glob("data/*/bucket=*")
-    table = ParquetTable(spark, str(tmp_path), RULE, buckets=5)
+def test_a_writer_removes_its_own_replaced_layers_and_reports_those_of_others(spark, tmp_path):
+    ParquetTable(spark, str(tmp_path), RULE).upsert(batch(spark, (1, 0, 0.0, "a", MONDAY)))
+    (inherited,) = tmp_path.glob("data/*")
+    table = ParquetTable(spark, str(tmp_path), RULE)
 
     for version in range(1, GRACE_COMMITS + 4):
         table.upsert(batch(spark, (1, version, 0.0, "a", MONDAY)))
 
-    assert inherited.exists()
-    assert len(list(tmp_path.glob("data/*/bucket=*"))) == GRACE_COMMITS + 2
+    assert inherited.exists() and table.expired_folders() == [str(inherited)]
+    assert len(list(tmp_path.glob("data/*"))) == GRACE_COMMITS + 2
     assert_rows(table.read().select("version"), [(GRACE_COMMITS + 3,)])
