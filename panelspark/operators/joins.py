@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from copy import copy
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField, StructType
 
 from panelspark.functions.text import quoted
-from panelspark.session import shuffle_partitions
+from panelspark.session import concurrently, shuffle_partitions
 from panelspark.workspace import stage
 
 SUMMARY_ROWS = 20_000
@@ -81,7 +82,7 @@ def lookup(
     dimension: DataFrame,
     on: Sequence[str],
     how: str = "left",
-    size_in_bytes: int | None = None,
+    known_bytes: int | None = None,
     for_reuse: bool = False,
 ) -> DataFrame:
     """Join a dimension of any size onto a table whose keys may be skewed.
@@ -90,7 +91,7 @@ def lookup(
     table or a simple view of one. A result ``for_reuse`` is staged if the join needs a shuffle, so that
     further passes over it do not repeat that shuffle.
     """
-    if (_size_in_bytes(dimension) if size_in_bytes is None else size_in_bytes) <= BROADCAST_BYTES:
+    if (size_in_bytes(dimension) if known_bytes is None else known_bytes) <= BROADCAST_BYTES:
         return _join(df, F.broadcast(dimension), on, how)
     joined = salted_join(df, dimension, on, how)
     return stage(joined) if for_reuse else joined
@@ -129,14 +130,30 @@ def salted_join(
     Set ``piece_rows`` where each row has many partners, so that even a small key is much work. The salt is
     a hash of the row, so a task that is run again sends every row to the same place.
     """
-    hot = hot_keys(df, on, piece_rows)
+    dealt, copies, salts = _salt(df, other, on, hot_keys(df, on, piece_rows), "_salt")
+    return _join(dealt, copies.hint("merge"), [*on, *salts], how).drop(*salts)
+
+
+def crowded_join(left: DataFrame, right: DataFrame, on: Sequence[str], piece_rows: int) -> DataFrame:
+    """An inner join whose keys may be hot on either side or on both. Each piece meets each of the other side's."""
+    searches = (partial(hot_keys, side, on, piece_rows) for side in (left, right))
+    hot_left, hot_right = concurrently(left.sparkSession, *searches)
+    left, right, left_salts = _salt(left, right, on, hot_left, "_salt")
+    right, left, right_salts = _salt(right, left, on, hot_right, "_other_salt")
+    return _join(left, right.hint("merge"), [*on, *left_salts, *right_salts], "inner").drop(*left_salts, *right_salts)
+
+
+def _salt(
+    df: DataFrame, other: DataFrame, on: Sequence[str], hot: Summary, name: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Give each row of a hot key one salt and its partners every salt. Also returns the added join columns."""
     if hot.is_empty():
-        return _join(df, other.hint("merge"), on, how)
+        return df, other, []
     pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = hot.attach_to(df, on).withColumn("_salt", F.pmod(F.xxhash64(*df.columns), pieces))
-    copies = hot.attach_to(other, on).withColumn("_salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    dealt, copies = (side.drop("_rows", "_pieces") for side in (dealt, copies))
-    return _join(dealt, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    hashable = [F.col(quoted(it)).cast("string") if "map<" in kind else F.col(quoted(it)) for it, kind in df.dtypes]
+    dealt = hot.attach_to(df, on).withColumn(name, F.pmod(F.xxhash64(*hashable), pieces))
+    copies = hot.attach_to(other, on).withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return dealt.drop("_rows", "_pieces"), copies.drop("_rows", "_pieces"), [name]
 
 
 def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -146,7 +163,7 @@ def _join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> Dat
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _size_in_bytes(df: DataFrame) -> int:
+def size_in_bytes(df: DataFrame) -> int:
     """What the rows would take in a hash table: a header, a word per column, and all variable-length data."""
     width: Column = F.lit(32 + 8 * len(df.columns))
     for field in df.schema:

@@ -2,15 +2,20 @@
 
 import math
 import random
+import string
 import unicodedata
+from collections import Counter
 from fractions import Fraction
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
-from panelspark.operators import edit_signatures, joins, matching
+from panelspark.operators import edit_signatures, joins, matching, signature_index
 from panelspark.operators.joins import small_table
-from panelspark.plans.countries import resolve_countries
+from panelspark.plans.countries import approx_match_country_names, resolve_countries
+from panelspark.sources.tables import read_panel
+from panelspark.workspace import checkpoint
 from tests.support import assert_rows, rows_of
 
 
@@ -68,14 +73,13 @@ def best_matches(spark, spellings, register, **options):
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    monkeypatch.setattr(matching, "ONE_SEARCH_PAIRS", 0)
-    monkeypatch.setattr(matching, "CROWDED_SIGNATURE", 1)
+    monkeypatch.setattr(signature_index, "CROWD", 1)
     monkeypatch.setattr(edit_signatures, "FEW_PEERS", 0)
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
 
 
 @pytest.mark.parametrize("threshold", [80, 60, 92])
-def test_one_search_finds_every_best_match(spark, threshold):
+def test_the_search_finds_every_best_match(spark, threshold):
     spellings, register = made_up_names()
 
     result = best_matches(spark, spellings, register, threshold=threshold)
@@ -83,7 +87,7 @@ def test_one_search_finds_every_best_match(spark, threshold):
     assert_rows(result, [brute_force(raw, register, threshold) for raw in spellings], tolerance=0)
 
 
-def test_staged_search_finds_every_best_match(spark, as_if_large):
+def test_the_search_among_crowded_signatures_finds_every_best_match(spark, as_if_large):
     spellings, register = made_up_names()
 
     result = best_matches(spark, spellings, register)
@@ -105,6 +109,48 @@ def test_approximate_search_keeps_its_guarantee(spark, as_if_large, share):
     assert len(missed) <= math.ceil(share * sum(value is not None and value < 100 for value in best.values()))
 
 
+def federations(count: int) -> tuple[list[str], list[tuple[int, str]]]:
+    """A made-up register in which a third of the names share a long ending, and a tenth of those with three typos."""
+    draw = random.Random(count)
+    stems = ["".join(draw.choices(string.ascii_lowercase, k=11)) for _ in range(count)]
+    names = [stem + ", Federation of" * (number % 3 == 0) for number, stem in enumerate(stems)]
+    typos = (dict.fromkeys(draw.sample(range(11), 3), "X") for _ in names)
+    spellings = ["".join(wrong.get(at, right) for at, right in enumerate(name)) for name, wrong in zip(names[::30], typos)]
+    return spellings, list(enumerate(names))
+
+
+def test_a_shared_ending_does_not_make_the_work_quadratic(spark, monkeypatch):
+    verify, n_pairs = matching._Search._verify, Counter()
+
+    def count_and_verify(search, pairs):
+        pairs = checkpoint(pairs)
+        n_pairs[size] += pairs.count()
+        return verify(search, pairs)
+
+    monkeypatch.setattr(matching._Search, "_verify", count_and_verify)
+    # Below the crowd limit a signature's pairs may still grow with both sides, so the limit is scaled with the data.
+    monkeypatch.setattr(signature_index, "CROWD", 10)
+    for size in (3000, 12_000):
+        spellings, register = federations(size)
+        found = best_matches(spark, spellings, register).drop("score")
+        assert_rows(found, [(raw, name) for raw, (_, name) in zip(spellings, register[::30])])
+
+    assert n_pairs[12_000] < 5 * n_pairs[3000] < 100 * 1000
+
+
+def test_the_approximate_job_skips_the_costliest_spelling_however_small_the_tables(spark, small_dir, tmp_path):
+    (costly, *_), register = federations(90)
+    easy = ["X" + name[1:] for _, name in register if "," not in name]
+    panel = read_panel(spark, small_dir).limit(1).withColumn("country", F.explode(F.lit([costly, *easy])))
+    panel.write.parquet(f"{tmp_path}/country_years.parquet")
+    small_table(spark, register, "country_id bigint, country_name string").write.parquet(f"{tmp_path}/countries.parquet")
+
+    result = approx_match_country_names(spark, str(tmp_path))
+
+    assert brute_force(costly, register)[1] == register[0][1]
+    assert_rows(result, [(costly, "Unknown", None), *(brute_force(raw, register) for raw in easy)])
+
+
 def test_all_unicode_white_space_is_stripped(spark):
     space = "".join(c for c in map(chr, range(0x10000)) if unicodedata.category(c).startswith("Z")) + "\t\n\v\f\r\x85"
     padded, joined = f"{space}Aland{space}", "Aland\N{ZERO WIDTH SPACE}"
