@@ -57,7 +57,7 @@ class Crf:
         return states
 
     def marginals(self, chains: Chains) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward, the probability of each state at each step, and the expected count of each transition."""
+        """By forward-backward, each state's probability at each step, and each transition's expected count."""
         scores = chains.emissions(self.weights)
         local, moves = np.exp(scores - scores.max(axis=1, keepdims=True)), np.exp(self.transitions)[chains.edges]
         forward, backward, pairs = _normalised(local), np.ones_like(local), np.zeros_like(moves)

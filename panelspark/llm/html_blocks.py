@@ -61,11 +61,12 @@ class _BlockParser(HTMLParser):
         self.blocks: list[Block] = []
         self._current, self._open_tags = Element("", {}, None, 0, 0), Counter()
         self._parts, self._link_length = [], 0
-        self._in_link, self._n_unread, self._shared_depth = False, 0, 0
+        self._link_parent, self._n_unread, self._shared_depth = None, 0, 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in INLINE:
-            self._in_link |= tag == "a" and any(name == "href" for name, _ in attrs)
+            if tag == "a" and "href" in dict(attrs):
+                self._link_parent = self._current
         elif tag == "br":
             self.handle_data(" ")
         elif tag == "hr":
@@ -81,7 +82,7 @@ class _BlockParser(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self._in_link = False
+            self._link_parent = None
         elif self._open_tags[tag]:
             while self._leave() != tag:
                 continue
@@ -89,7 +90,7 @@ class _BlockParser(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._n_unread:
             self._parts.append(data)
-            if self._in_link:
+            if self._link_parent:
                 self._link_length += len(" ".join(data.split()))
 
     def close(self) -> None:
@@ -103,6 +104,8 @@ class _BlockParser(HTMLParser):
         self._end_block()
         left, self._current = self._current, self._current.parent
         left.end_block = len(self.blocks)
+        if left is self._link_parent:
+            self._link_parent = None
         self._open_tags[left.tag] -= 1
         self._n_unread -= left.tag in NEVER_READ
         self._shared_depth = min(self._shared_depth, self._current.depth)

@@ -24,7 +24,10 @@ UNRECOGNISED = "NOASSERTION"
 RESERVATION = "LicenseRef-Proprietary"
 
 # Only a passage with one of these can be a licence notice.
-CUE = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|creative commons|\bcc(?:0|[ -]by)\b"
+CUE = (
+    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|creative commons"
+    r"|\bcc(?:0|[ -]by)\b"
+)
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*|\.lesser)?(?:\.(?:txt|md|rst))?$"
 
 _COMMENT = r"(?m)(?:^[ \t]*(?:#|//|--|;|%)[^\n]*\n?)++|/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)"

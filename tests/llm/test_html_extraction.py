@@ -53,6 +53,12 @@ def test_leaf_blocks(html, texts):
     assert [block.text for block in leaf_blocks(html)] == texts
 
 
+def test_a_link_that_is_left_open_ends_with_its_parent():
+    blocks = leaf_blocks("<ul><li><a href=/>Home</ul><p>Text</p><a href=/><h2>Teaser</h2></a>")
+
+    assert [block.link_share for block in blocks] == [1, 0, 1]
+
+
 def test_viterbi_and_forward_backward_equal_trying_every_path():
     draw = np.random.default_rng(0)
     field, lengths = Crf(draw.normal(size=(9, 3)), draw.normal(size=(2, 3, 3))), np.array([3, 0, 5, 1])

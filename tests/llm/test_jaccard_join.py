@@ -26,8 +26,8 @@ def shingles(text, n):
 
 def brute_force(rows, threshold=Fraction(3, 4), n=5):
     ids, sets = [row[0] for row in rows], [shingles(row[1], n) for row in rows]
-    pairs = combinations(enumerate(sets), 2)
-    links = [(i, j) for (i, a), (j, b) in pairs if (both := len(a & b)) and both >= threshold * (len(a) + len(b) - both)]
+    pairs = ((i, j, len(a & b), len(a) + len(b)) for (i, a), (j, b) in combinations(enumerate(sets), 2))
+    links = [(i, j) for i, j, both, total in pairs if both and both >= threshold * (total - both)]
     return [(id_, len(s), root, degree) for id_, s, (degree, root) in zip(ids, sets, clusters(ids, links))]
 
 

@@ -53,7 +53,7 @@ def both_tokenizers(request):
     return BlockTokenizer(path), Tokenizer.from_file(path)
 
 
-PARTS = [" ", " ", "\n", "\t", "\u00a0", "\u0085", "\u3000", "the", "'s", "'", "é", "ж", "7", "!", "😀", "<|endoftext|>"]
+PARTS = [*"  \n\t\xa0\x85\N{IDEOGRAPHIC SPACE}'éж7!😀", "the", "'s", "<|endoftext|>"]
 
 
 @settings(deadline=None)
@@ -92,7 +92,8 @@ def test_the_plan_of_the_stored_documents_is_best_fit_decreasing(spark, small_di
 
 def test_odd_documents_come_back_out_of_sequences_packed_in_several_shards(spark, monkeypatch):
     monkeypatch.setattr(packing, "SHARD_PIECES", 300)
-    texts = [None, "", *(" a" * n for n in (62, 63, 64, 127, 128)), prose(0, 10_000), *(prose(n, n % 30) for n in range(400))]
+    texts = [None, "", *(" a" * n for n in (62, 63, 64, 127, 128)), prose(0, 10_000)]
+    texts += [prose(seed, seed % 30) for seed in range(400)]
     rows = [*enumerate(texts), (None, "no id"), *[(2, texts[20])] * 50]
     expected = list(expected_pieces(rows, 64))
 
@@ -100,7 +101,8 @@ def test_odd_documents_come_back_out_of_sequences_packed_in_several_shards(spark
 
     sequences = assemble_sequences(packed).selectExpr("sequence_id", "ids AS sequence")
     cut_out = "substring(sequence, int(4 * offset + 1), int(4 * length))"
-    assert_rows(packed.join(sequences, "sequence_id").selectExpr("doc_id", "piece", "start", "length", cut_out), expected)
+    unpacked = packed.join(sequences, "sequence_id").selectExpr("doc_id", "piece", "start", "length", cut_out)
+    assert_rows(unpacked, expected)
     in_one_shard = plain_best_fit(sorted((it[3] for it in expected), reverse=True), 64)
     assert len(sequence_fills(packed, 64)) <= 1.01 * len(in_one_shard)
 

@@ -14,7 +14,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     junk = {300: None, 301: "", 302: "too short", 303: "spam and eggs " * 50}
     copies = {400: texts[1], 401: texts[2] + " one more"}
     sources = {201: "books", None: None} | dict.fromkeys(range(100, 120), "small")
-    rows = [(id_, text, None, sources.get(id_, "big"), len(text or "")) for id_, text in (texts | junk | copies).items()]
+    everything = texts | junk | copies
+    rows = [(id_, text, None, sources.get(id_, "big"), len(text or "")) for id_, text in everything.items()]
     docs = with_clashing_columns(documents(spark, [*rows, rows[3]], SCHEMA))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
 

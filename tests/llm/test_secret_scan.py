@@ -107,7 +107,7 @@ def test_a_decompression_bomb_is_reported_and_hides_nothing_else():
 
 def test_the_digest_columns_equal_a_plain_search(spark, tmp_path):
     draw = random.Random(0)
-    pieces = ["token", "API_KEY", "to\u212aen", "Passwd'", " ", "=", ': "', "ab", "AKIA", "Z" * 8, "0f" * 6, "😀", "\n"]
+    pieces = ["token", "API_KEY", "to\u212aen", "Passwd'", ': "', "ab", "AKIA", "Z" * 8, "0f" * 6, *" =😀\n"]
     texts = ["".join(draw.choices(pieces, k=40)) for _ in range(300)] + [None, "", f"{prose(0, 200_000)} {SECRET}"]
     rows = [*enumerate(texts), (0, texts[0]), (None, b64(SECRET))]
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{tmp_path}/documents.parquet")

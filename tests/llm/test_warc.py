@@ -55,7 +55,9 @@ def test_damage_is_reported_and_the_records_before_it_are_kept(spark, tmp_path):
     assert read_archives(spark, f"{tmp_path}-out").count() == cut.n_records
 
 
-@pytest.mark.parametrize("data", [b"junk", b"WARC/1.0\r\nA: b", b"WARC/1.0\r\n\r\n", b"WARC/1.0\nContent-Length: 5\n\nab"])
+@pytest.mark.parametrize(
+    "data", [b"junk", b"WARC/1.0\r\nA: b", b"WARC/1.0\r\n\r\n", b"WARC/1.0\nContent-Length: 5\n\nab"]
+)
 def test_broken_syntax_is_refused(data):
     with pytest.raises(DamagedArchive):
         [list(record.chunks) for record in read_records(io.BytesIO(data))]
