@@ -9,7 +9,10 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Each category becomes a column of the plan, and a row and a column of a linear model's matrix.
+from panelspark.operators.joins import lookup
+from panelspark.operators.ordering import distinct_values
+
+# In a model, each category is a column of the plan, and a row and a column of a matrix.
 MAX_CATEGORIES = 1000
 
 
@@ -23,6 +26,23 @@ def one_hot(df: DataFrame, column: str, categories: Mapping[str, str]) -> DataFr
     return df.withColumns({name: indicator(column, category) for name, category in categories.items()})
 
 
+def learn_categories(df: DataFrame, column: str) -> DataFrame:
+    """A column's distinct non-null values, numbered by ``category_no`` from 1 in code point order."""
+    return distinct_values(df.where(F.col(column).isNotNull()), column, "category_no")
+
+
+def list_indicators(df: DataFrame, column: str, categories: DataFrame) -> DataFrame:
+    """Each row once per learned category but the first, with an ``indicator_name`` and an ``indicator_value``.
+
+    This long form needs no column per category, so there may be any number of them.
+    """
+    numbers = F.sequence(F.lit(1), F.lit(max(1, categories.count())))
+    cells = df.withColumn("category_no", F.explode(numbers)).where("category_no > 1")
+    named = lookup(cells, categories.withColumnRenamed(column, "_category"), ["category_no"], "inner")
+    name, value = F.concat(F.lit(f"{column}_"), "_category"), F.col(column).eqNullSafe(F.col("_category"))
+    return named.select(*df.columns, name.alias("indicator_name"), value.cast("int").alias("indicator_value"))
+
+
 class CategoryEncoder(Transformer, HasInputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Adds one indicator per learned category. A null, unseen or dropped category gives only zeros."""
 

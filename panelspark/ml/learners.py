@@ -3,19 +3,26 @@
 A learner takes a ``TrainingSet`` and returns the fitted pipeline stages that turn predictors into the prediction.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol, runtime_checkable
 
 import numpy as np
 from pyspark.ml import Transformer
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from panelspark.ml.encoding import RangeScaler
-from panelspark.ml.linear import LinearModel
+from panelspark.ml.linear import LinearModel, Scatter, UnfinishedFitError
 from panelspark.ml.splitting import SEED
 from panelspark.ml.training_set import TrainingSet
 from panelspark.schema import PREDICTION
 
+# MLlib grows no tree deeper than this.
+GREATEST_DEPTH = 30
+LOGIT_GAP = 1e-6
+
 
 class Learner(Protocol):
     """A regressor with its settings."""
@@ -71,26 +78,45 @@ class Lasso:
 
 @dataclass(frozen=True)
 class FractionalLogit:
-    """A logit model of the min-max-scaled label, whose predictions stay inside the training range."""
+    """A logit model of the min-max-scaled label, whose predictions stay inside the training range.
+
+    A fit that ``steps`` Newton steps leave further than ``LOGIT_GAP`` from the best log-likelihood is refused.
+    """
+
+    steps: int = 50
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        if not training.label_varies:
+        if not training.extent.label_variance:
             return LeastSquares().fit(training)
-        rows = training.vectors()
-        scaler = RangeScaler.learn(rows, "label", "share")
+        scaler = RangeScaler.learn(training.vectors(), "label", "share")
         regression = GeneralizedLinearRegression(
-            family="binomial", link="logit", labelCol="share", predictionCol=PREDICTION, tol=1e-8, maxIter=50
+            family="binomial", link="logit", labelCol="share", predictionCol=PREDICTION, tol=1e-8, maxIter=self.steps
         )
-        return [training.assembler, regression.fit(scaler.transform(rows)), scaler.inverse(PREDICTION, PREDICTION)]
+        model = regression.fit(scaler.transform(training.vectors()))
+        fitted = model.transform(scaler.transform(training.assembler.transform(training.rows)))
+        if not (gap := _logit_gap(fitted, training.extent.varying)) <= LOGIT_GAP:
+            raise UnfinishedFitError(f"After {self.steps} steps, the logit fit could still gain about {gap:.3g}")
+        return [training.assembler, model, scaler.inverse(PREDICTION, PREDICTION)]
+
+
+def _logit_gap(fitted: DataFrame, predictors: Sequence[str]) -> float:
+    """The squared Newton decrement: near the optimum, a bound on the log-likelihood that is still to be gained."""
+    chance = F.col(PREDICTION)
+    root = F.sqrt(F.greatest(chance * (1 - chance), F.lit(1e-30)))
+    weighted = [root, *(root * F.col(name) for name in predictors), (F.col("share") - chance) / root]
+    names = [f"column_{number}" for number in range(len(weighted))]
+    (scatter,) = Scatter.per_group(fitted.select(F.lit(0), *weighted).toDF("_all", *names), names, "_all")
+    uncentred = scatter._replace(products=scatter.products + scatter.n * np.outer(scatter.means, scatter.means))
+    return float(uncentred.ridge_weights(0.0) @ uncentred.products[:-1, -1])
 
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of trees on bootstrap samples, with every predictor open at each split."""
+    """The mean of fully grown trees on bootstrap samples, with every predictor open at each split."""
 
     trees: int = 100
-    depth: int = 12
-    min_leaf_rows: int = 5
+    depth: int = GREATEST_DEPTH
+    min_leaf_rows: int = 1
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
@@ -99,6 +125,8 @@ class Forest:
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
+            # Rows remember their nodes, so that the growing trees need not be sent along with every task.
+            cacheNodeIds=True,
             seed=self.seed,
             predictionCol=PREDICTION,
         )
@@ -116,6 +144,7 @@ class BoostedTrees:
     rate: float
     depth: int = 6
     min_leaf_rows: int = 1
+    bins: int = 32
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
@@ -123,6 +152,7 @@ class BoostedTrees:
             maxIter=self.trees,
             # MLlib fits each later tree to twice the residual.
             stepSize=self.rate / 2,
+            maxBins=self.bins,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             seed=self.seed,
@@ -138,7 +168,7 @@ class BoostedTrees:
     def importances(self, training: TrainingSet, trees: Transformer) -> dict[str, float]:
         """MLlib adds up all gains as they are, but a later tree removes only a known part of its gain as error."""
         errors, realised = self.mean_squared_errors(training, trees), self.rate * (2 - self.rate) / 4
-        first_gain = training.scatter.products[-1, -1] / training.scatter.n - errors[0]
+        first_gain = training.extent.label_variance - errors[0]
         first = first_gain * trees.trees[0].featureImportances.toArray()
         total = (first_gain + (errors[0] - errors[-1]) / realised) * trees.featureImportances.toArray()
         return _shares(training, first + realised * np.maximum(total - first, 0.0))
@@ -154,6 +184,6 @@ LEARNERS: dict[str, Learner] = {
     "forest": Forest(trees=100),
     "boosted_fast": BoostedTrees(trees=100, rate=0.3),
     "boosted_served": BoostedTrees(trees=500, rate=0.05),
-    "boosted_min_leaf": BoostedTrees(trees=100, rate=0.05, min_leaf_rows=20),
-    "boosted_hist": BoostedTrees(trees=100, rate=0.05, min_leaf_rows=20),
+    "boosted_min_leaf": BoostedTrees(trees=100, rate=0.05, min_leaf_rows=20, bins=255),
+    "boosted_hist": BoostedTrees(trees=100, rate=0.05, min_leaf_rows=20, bins=255),
 }

@@ -4,7 +4,6 @@ Spark reduces any number of rows to these statistics in one pass. Least squares,
 their errors on other rows then all follow from a matrix with one row per predictor.
 """
 
-import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -20,10 +19,14 @@ from panelspark.functions.text import quoted
 from panelspark.operators.correlation import SINGULAR_EIGENVALUE
 from panelspark.operators.moments import pairwise_moments
 
-log = logging.getLogger(__name__)
-
 LASSO_TOLERANCE = 1e-13
 LASSO_SWEEPS = 100_000
+# At the optimum, each predictor's correlation with the residuals is what the penalty allows, to within this.
+LASSO_SLACK = 1e-9
+
+
+class UnfinishedFitError(ArithmeticError):
+    """An iterative fit ended before it had reached its optimum."""
 
 
 class Scatter(NamedTuple):
@@ -71,8 +74,10 @@ class Scatter(NamedTuple):
                 weights[j] = (pull - min(max(pull, -alpha * self.n), alpha * self.n)) / gram[j, j]
             if np.abs(weights - before) @ lengths[:-1] <= LASSO_TOLERANCE * lengths[-1]:
                 break
-        else:
-            log.warning("The lasso had not settled after %d sweeps; some predictors are nearly equal", LASSO_SWEEPS)
+        pulls, penalty = target - gram @ weights, alpha * self.n
+        excess = np.where(weights == 0, np.abs(pulls) - penalty, np.abs(pulls - penalty * np.sign(weights)))
+        if (excess > LASSO_SLACK * lengths[:-1] * lengths[-1]).any():
+            raise UnfinishedFitError(f"The lasso is not optimal after {LASSO_SWEEPS} sweeps")
         return weights
 
     def intercept(self, weights: np.ndarray) -> float:

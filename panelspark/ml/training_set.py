@@ -2,7 +2,8 @@
 
 import math
 import threading
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -12,12 +13,22 @@ from panelspark.ml.linear import Scatter
 from panelspark.workspace import checkpoint
 
 # Starting a task costs about as much as scanning the first number of cells. The second fits a task's memory.
-TASK_COST_IN_CELLS = 20_000
+TASK_COST_IN_CELLS = 40_000
 MAX_CELLS_PER_TASK = 16_000_000
 
+_NO_ROWS = "There are no complete rows to train on"
+
+
+class Extent(NamedTuple):
+    """The number of rows, the predictors that are not constant, and the label's variance, 0 if it is constant."""
+
+    n: int
+    varying: list[str]
+    label_variance: float
+
 
 class TrainingSet:
-    """Complete training rows, prepared once for all the models that are fitted on them.
+    """Complete training rows. Each form is prepared when a learner first asks for it, and then shared by all.
 
     Linear learners need only the ``scatter``. The others take ``vectors``, which leave out any predictor
     that is constant here: it cannot inform a model, and would make a GLM's equations singular.
@@ -25,28 +36,52 @@ class TrainingSet:
 
     def __init__(self, df: DataFrame, predictors: Sequence[str], label: str, key: str):
         self.predictors = list(predictors)
-        found = Scatter.per_group(df.withColumn("_all", F.lit(0)), [*predictors, label], "_all")
-        if not found:
-            raise ValueError("There are no complete rows to train on")
-        self.scatter = found[0]
-        *spreads, label_spread = self.scatter.products.diagonal()
-        self.label_varies = label_spread > 0
-        varying = [name for name, spread in zip(predictors, spreads) if spread > 0]
-        self.assembler = VectorAssembler(inputCols=varying or self.predictors, outputCol="features")
-        self._rows = df.withColumns({"_key": F.col(key), "label": F.col(label)})
-        self._lock = threading.Lock()
-        self._vectors: DataFrame | None = None
+        self.rows = df.select(*predictors, F.col(key).alias("_key"), F.col(label).alias("label"))
+        self._lock, self._forms = threading.RLock(), {}
+
+    @property
+    def scatter(self) -> Scatter:
+        return self._once(self._measure_scatter)
+
+    @property
+    def extent(self) -> Extent:
+        return self._once(self._measure_extent)
+
+    @property
+    def assembler(self) -> VectorAssembler:
+        return VectorAssembler(inputCols=self.extent.varying or self.predictors, outputCol="features")
 
     def vectors(self) -> DataFrame:
-        """``features`` and ``label``, checkpointed in a fixed order so that seeded draws survive a lost executor."""
+        """``features`` and ``label``, checkpointed in partitions and an order that depend on the rows alone.
+
+        MLlib seeds its draws per partition, so a seed then gives the same model on any cluster.
+        """
+        return self._once(self._checkpoint_vectors)
+
+    def _once(self, prepare: Callable):
         with self._lock:
-            if self._vectors is None:
-                ordered = self._rows.repartition(self._tasks()).sortWithinPartitions("_key")
-                self._vectors = checkpoint(self.assembler.transform(ordered).select("features", "label"))
-            return self._vectors
+            if prepare.__name__ not in self._forms:
+                self._forms[prepare.__name__] = prepare()
+            return self._forms[prepare.__name__]
+
+    def _measure_scatter(self) -> Scatter:
+        found = Scatter.per_group(self.rows.withColumn("_all", F.lit(0)), [*self.predictors, "label"], "_all")
+        if not found:
+            raise ValueError(_NO_ROWS)
+        return found[0]
+
+    def _measure_extent(self) -> Extent:
+        varies = [F.max(name) > F.min(name) for name in ("label", *self.predictors)]
+        n, variance, label_varies, *flags = self.rows.agg(F.count("*"), F.var_pop("label"), *varies).first()
+        if not n:
+            raise ValueError(_NO_ROWS)
+        return Extent(n, [name for name, flag in zip(self.predictors, flags) if flag], variance * label_varies)
+
+    def _checkpoint_vectors(self) -> DataFrame:
+        ordered = self.rows.repartition(self._tasks(), "_key").sortWithinPartitions("_key")
+        return checkpoint(self.assembler.transform(ordered).select("features", "label"))
 
     def _tasks(self) -> int:
         """Iterative learners run thousands of stages, so balance the time to start tasks against the time in them."""
-        cells = self.scatter.n * len(self.predictors)
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(max(min(cores, math.sqrt(cells / TASK_COST_IN_CELLS)), cells / MAX_CELLS_PER_TASK))
+        cells = self.extent.n * len(self.predictors)
+        return math.ceil(max(math.sqrt(cells / TASK_COST_IN_CELLS), cells / MAX_CELLS_PER_TASK))

@@ -7,12 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.ml import splitting
-from panelspark.ml.encoding import CategoryEncoder, RangeScaler, one_hot
+from panelspark.ml.encoding import CategoryEncoder, RangeScaler, learn_categories, list_indicators, one_hot
 from panelspark.ml.evaluation import add_residuals, regression_metrics, sorted_curve
 from panelspark.ml.learners import LEARNERS, Learner, TreeLearner
 from panelspark.ml.models import Experiment, FittedModel
 from panelspark.ml.tuning import cross_validate_ridge
-from panelspark.operators.columns import column_name, drop_incomplete, numbered_cells, stack
+from panelspark.operators.columns import drop_incomplete, stack
 from panelspark.operators.joins import small_table
 from panelspark.operators.ordering import ordered_head
 from panelspark.plans.features import build_training_feature_sets
@@ -24,13 +24,10 @@ from panelspark.workspace import store, unused_folder, write_table
 
 
 def one_hot_fitted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn and save the continent categories, and list every row's indicators for all but the first."""
-    rows = read_feature_rows(spark, data_dir)
-    encoder = CategoryEncoder.learn(rows, "continent")
-    encoder.save(f"{unused_folder(spark, output_dir)}/encoder")
-    cells = numbered_cells(encoder.transform(rows), list(encoder.labels()), keep=["row_id"])
-    listed = cells.select("row_id", column_name(list(encoder.labels().values())), F.col("value").cast("int"))
-    return listed.toDF("row_id", "indicator_name", "indicator_value")
+    """Learn the continents, save them as ``categories``, and list every row's indicators for all but the first."""
+    rows = read_feature_rows(spark, data_dir).select("row_id", "continent")
+    categories = store(learn_categories(rows, "continent"), f"{unused_folder(spark, output_dir)}/categories")
+    return list_indicators(rows, "continent", categories).drop("continent")
 
 
 def one_hot_fixed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +141,7 @@ def compare_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _errors(experiment: Experiment, metrics: DataFrame, *labels: Column | str) -> DataFrame:
-    n_train = F.lit(experiment.training.scatter.n).cast("bigint").alias("n_train")
+    n_train = F.lit(experiment.training.extent.n).cast("bigint").alias("n_train")
     return metrics.select(*labels, n_train, F.col("n_rows").alias("n_test"), "rmse", "r2")
 
 
@@ -201,6 +198,8 @@ def baseline_models_from_reports(spark: SparkSession, data_dir: str, output_dir:
     return compare_models_on_csv(spark, f"{folder}/alternative", f"{folder}/trained", linear)
 
 
-def train_and_compare_models(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def train_and_compare_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, learners: Mapping[str, Learner] = LEARNERS
+) -> DataFrame:
     """The training job: ``compare_models`` with all ten regressors on the stored feature set."""
-    return compare_models(read_raw_feature_rows(spark, data_dir), output_dir)
+    return compare_models(read_raw_feature_rows(spark, data_dir), output_dir, learners)

@@ -1,6 +1,7 @@
 """Linear models against numpy, and tree models by their held-out accuracy."""
 
 import hashlib
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
@@ -8,10 +9,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from panelspark.ml import linear
 from panelspark.ml.encoding import CategoryEncoder, RangeScaler
-from panelspark.ml.evaluation import metrics_with_total
-from panelspark.ml.learners import LEARNERS, BoostedTrees, Forest, LeastSquares
+from panelspark.ml.evaluation import metrics_with_total, regression_metrics
+from panelspark.ml.learners import LEARNERS, BoostedTrees, Forest, FractionalLogit, LeastSquares, TreeLearner
 from panelspark.ml.models import Experiment, load_model
+from panelspark.ml.selection import RANKERS
 from panelspark.ml.symmetric_trees import MissingModelError, SymmetricTrees
 from panelspark.ml.training_set import TrainingSet
 from panelspark.operators.columns import MissingFieldsError
@@ -159,6 +162,49 @@ def test_tree_models_are_accurate_on_held_out_rows(spark, medium_dir, design, tm
         assert np.isfinite(rows[PREDICTION]).all()
         assert rmse < 1.3 * design.errors(design.least_squares())[0], job.__name__
         assert stored(tmp_path / job.__name__, "test_metrics").loc[0, "rmse"] == pytest.approx(rmse)
+        if job is training.fit_random_forest:
+            assert rows[PREDICTION].between(design.y[design.train].min(), design.y[design.train].max()).all()
+
+
+def test_tree_models_beat_least_squares_from_ten_thousand_training_rows_on(spark, large_dir):
+    design, experiment = Design(large_dir), Experiment(read_feature_rows(spark, large_dir))
+    # A forest's error only falls as trees are added, so a part of it that passes is enough.
+    learners = {"forest": replace(LEARNERS["forest"], trees=16)}
+    learners |= {name: LEARNERS[name] for name in ("boosted_fast", "boosted_min_leaf")}
+
+    models = experiment.fit_all(learners)
+
+    assert design.train.sum() >= 10_000
+    assert min(tree.depth for tree in models["forest"].last_stage.trees) > 12
+    for name, model in models.items():
+        rmse = regression_metrics(model.score(experiment.test_rows)).first().rmse
+        assert rmse < design.errors(design.least_squares())[0], name
+
+
+def test_the_settings_of_the_tree_models():
+    min_leaf = BoostedTrees(trees=100, rate=0.05, depth=6, min_leaf_rows=20, bins=255, seed=42)
+
+    assert LEARNERS["forest"] == RANKERS["forest_importance"] == Forest(trees=100, depth=30, min_leaf_rows=1, seed=42)
+    assert LEARNERS["boosted_fast"] == RANKERS["boosted_importance"] == BoostedTrees(100, 0.3, depth=6, seed=42)
+    assert LEARNERS["boosted_served"] == BoostedTrees(trees=500, rate=0.05, depth=6, seed=42)
+    assert LEARNERS["boosted_min_leaf"] == LEARNERS["boosted_hist"] == min_leaf
+
+
+def test_a_seed_gives_one_forest_however_the_input_is_partitioned(spark, medium_dir):
+    def predictions(partitions):
+        experiment = Experiment(read_feature_rows(spark, medium_dir).repartition(partitions))
+        return experiment.fit(Forest(trees=2, depth=4)).score(experiment.test_rows).select("row_id", PREDICTION)
+
+    assert_rows(predictions(5), rows_of(predictions(2)))
+
+
+def test_an_unfinished_fit_is_refused(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(linear, "LASSO_SWEEPS", 1)
+    experiment = Experiment(read_feature_rows(spark, medium_dir))
+
+    for learner in (LEARNERS["lasso"], FractionalLogit(steps=1)):
+        with pytest.raises(linear.UnfinishedFitError):
+            experiment.fit(learner)
 
 
 def test_served_model_is_saved_with_its_learning_curve(spark, medium_dir, design, tmp_path):
@@ -182,13 +228,12 @@ def test_boosting_takes_steps_of_its_rate_and_credits_the_error_removed(spark):
 
 
 def test_compare_models_saves_and_analyses_the_best(spark, medium_dir, design, tmp_path):
-    learners = {name: LEARNERS[name] for name in ("least_squares", "gaussian_glm", "lasso", "fractional_logit")}
-    learners |= {"forest": Forest(trees=5, depth=4), "boosted": BoostedTrees(trees=3, rate=0.3)}
+    learners = {name: replace(it, trees=3) if isinstance(it, TreeLearner) else it for name, it in LEARNERS.items()}
     features = read_feature_rows(spark, medium_dir)
 
-    board = training.compare_models(features, str(tmp_path), learners).orderBy("place").collect()
+    board = training.train_and_compare_models(spark, medium_dir, str(tmp_path), learners).orderBy("place").collect()
 
-    assert [row.place for row in board] == [1, 2, 3, 4, 5, 6]
+    assert [row.place for row in board] == list(range(1, 11))
     assert board == sorted(board, key=lambda row: (row.rmse, row.model_name))
     assert {(row.n_train, row.n_test) for row in board} == {(design.train.sum(), design.test.sum())}
     best = stored(tmp_path, "test_predictions").query(f"model_name == '{board[0].model_name}'")
@@ -245,7 +290,18 @@ def test_training_lists_all_missing_fields(spark, small_dir):
 def test_learned_categories_are_saved(spark, awkward_dir, tmp_path):
     names = {row[1] for row in rows_of(training.one_hot_fitted(spark, awkward_dir, str(tmp_path)))}
 
-    assert set(CategoryEncoder.load(f"{tmp_path}/encoder").labels().values()) == names
+    saved = spark.read.parquet(f"{tmp_path}/categories")
+    assert set(CategoryEncoder.learn(saved, "continent").labels().values()) == names
+
+
+def test_indicators_are_listed_for_any_number_of_categories(spark, small_dir, tmp_path):
+    rows = read_feature_rows(spark, small_dir).limit(1).withColumn("row_id", F.expr("explode(sequence(0L, 1000L))"))
+    rows.withColumn("continent", F.expr("string(row_id)")).write.parquet(f"{tmp_path}/feature_rows.parquet")
+
+    listed = training.one_hot_fitted(spark, str(tmp_path))
+
+    assert listed.count() == 1001 * 1000
+    assert_rows(listed.where("indicator_value != 0"), [(key, f"continent_{key}", 1) for key in range(1, 1001)])
 
 
 def test_scaling_without_a_range(spark):
