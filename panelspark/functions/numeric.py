@@ -36,6 +36,11 @@ def mean(value: Column | str, window: WindowSpec | None = None) -> Column:
     return _over(F.avg(value), window)
 
 
+def greatest(value: Column | str, window: WindowSpec | None = None) -> Column:
+    """The maximum of a group or of a window."""
+    return _over(F.max(value), window)
+
+
 def sample_std(value: Column | str, window: WindowSpec | None = None) -> Column:
     """The sample deviation of a group or of a window: null under two values, exactly 0 for equal ones."""
     return _over(F.stddev_samp(value), window) * varies(value, window).cast("double")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelspark.functions.numeric import mean
+from panelspark.functions.numeric import greatest, mean
 from panelspark.operators.cleaning import fill_constant
 from panelspark.operators.columns import column_name, drop_containing, numbered_cells, per_column
 from panelspark.operators.correlation import correlated_pairs
@@ -24,6 +24,7 @@ from panelspark.workspace import checkpoint, new_folder, store, unused_folder
 SKEW_TOLERANCE = 1e-9
 
 _TIMELINE = recipes.by_country("row_id")
+_INCREMENTAL_INPUTS = ("row_id", "country", YEAR, "economy", "health")
 
 
 def read_located_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +34,13 @@ def read_located_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_clean_reports(spark: SparkSession, data_dir: str, folder: str, for_training: bool) -> DataFrame:
-    """The yearly files as a panel that is cleaned for training or serving, with official countries and continents."""
-    panel = load_report_panel(spark, data_dir, folder)
+    """Load the yearly files and apply ``clean_reports``."""
+    return clean_reports(load_report_panel(spark, data_dir, folder), data_dir, for_training)
+
+
+def clean_reports(panel: DataFrame, data_dir: str, for_training: bool) -> DataFrame:
+    """Clean loaded reports for training or serving, and give them official countries and continents."""
+    spark = panel.sparkSession
     cleaned, places = concurrently(
         spark,
         lambda: recipes.clean_for_training(panel) if for_training else recipes.clean_for_serving(panel),
@@ -148,27 +154,31 @@ def merge_panel_rows(table: KeyedTable, arrivals: DataFrame) -> None:
     """Upsert new or late panel rows into a feature table, recomputing only the countries that they belong to."""
     affected = lookup(table.read(), checkpoint(arrivals.select("country").distinct()), ["country"], "inner")
     others = affected.join(arrivals.select("row_id"), "row_id", "left_anti")
-    histories = checkpoint(_marked(others, "updated").unionByName(_marked(arrivals, "inserted")))
+    histories = checkpoint(others.select(*_INCREMENTAL_INPUTS).union(arrivals.select(*_INCREMENTAL_INPUTS)))
     table.upsert(_incremental_features(histories))
 
 
-def _marked(rows: DataFrame, action: str) -> DataFrame:
-    return rows.select("row_id", "country", YEAR, "economy", "health", F.lit(action).alias("merge_action"))
-
-
 def _incremental_features(rows: DataFrame) -> DataFrame:
-    history = add_history(rows, _TIMELINE, ["economy", "health"], {"country_economy_mean": Statistic(mean, "economy")})
+    statistics = {"country_economy_mean": Statistic(mean, "economy"), "country_last_year": Statistic(greatest, YEAR)}
+    history = add_history(rows.select(*_INCREMENTAL_INPUTS), _TIMELINE, ["economy", "health"], statistics)
     products = add_products(history, [("economy_t1", "health_t1"), ("health", "country_economy_mean")])
     return products.drop("economy_t1", "health_t1")
 
 
 def refresh_features_for_new_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the panel's latest year into the feature table of the earlier years, which is built if absent."""
+    """Merge the panel's latest year, and any others that it lacks, into the feature table of the earlier years.
+
+    That table is built if absent. ``merge_action`` tells what the latest year did to each row. It is derived
+    when the table is read, so it is right for the rows that a merge leaves alone.
+    """
     panel = name_unknown(read_panel(spark, data_dir))
-    latest = F.lit(panel.agg(F.max(YEAR)).first()[0])
+    latest, year = F.lit(panel.agg(F.max(YEAR)).first()[0]), F.col(YEAR)
     table = ParquetTable(spark, f"{output_dir or new_folder(spark)}/features", MergeRule("row_id"))
     if not table.exists():
-        table.create(_incremental_features(_marked(panel.where(F.col(YEAR) < latest), "kept")))
-    merge_panel_rows(table, panel.where(F.col(YEAR) == latest))
+        table.create(_incremental_features(panel.where(year < latest)))
+    is_missing = F.coalesce(year > F.lit(table.read().agg(F.max(YEAR)).first()[0]), F.lit(True))
+    merge_panel_rows(table, panel.where(is_missing | (year == latest)))
+
+    action = F.when(year == latest, "inserted").when(F.col("country_last_year") == latest, "updated").otherwise("kept")
     features = ("economy_t1_x_health_t1", "country_economy_mean", "health_x_country_economy_mean")
-    return table.read().select("row_id", "country", YEAR, *features, "merge_action")
+    return table.read().select("row_id", "country", YEAR, *features, action.alias("merge_action"))

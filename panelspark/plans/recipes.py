@@ -6,6 +6,7 @@ row, with zeros for what is missing. ``train_serve_skew`` measures how much that
 """
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from panelspark.functions.numeric import mean, product, ratio, sample_std
 from panelspark.operators.cleaning import clean, fill_constant, impute_median
 from panelspark.operators.columns import drop_incomplete
-from panelspark.operators.features import add_ratios, group_statistics
+from panelspark.operators.features import add_products, add_ratios, group_statistics, product_name
 from panelspark.operators.history import CHANGE_SUFFIX, LAG_SUFFIX, Statistic, Timeline, add_changes, add_history
 from panelspark.operators.joins import attach
 from panelspark.schema import FEATURES, FIELDS, MEASURES, NUMERIC_COLUMNS, TARGET, YEAR
@@ -57,10 +58,10 @@ def clean_for_training(panel: DataFrame) -> DataFrame:
     return clean(panel, MEASURES, [YEAR], impute=["trust"])
 
 
-def serving_features(cleaned: DataFrame, key: str) -> DataFrame:
+def serving_features(cleaned: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """The fields of every complete row after its country's first, from a cleaned panel with continents."""
     derived = _add_country_history(cleaned, key, [""]).withColumns(_features("", SERVING_EPSILON))
-    return drop_incomplete(derived, [*NUMERIC_COLUMNS, *FEATURES]).select(key, "country", YEAR, *FIELDS)
+    return drop_incomplete(derived, [*NUMERIC_COLUMNS, *FEATURES]).select(key, *keep, "country", YEAR, *FIELDS)
 
 
 def training_features(cleaned: DataFrame, key: str) -> DataFrame:
@@ -115,7 +116,7 @@ def continent_statistics(panel: DataFrame) -> DataFrame:
     return summary.select("continent", "n_rows", *CONTINENT_COLUMNS)
 
 
-def candidate_features(panel: DataFrame, key: str) -> DataFrame:
+def candidate_features(panel: DataFrame, key: str, keep: Sequence[str] = ()) -> DataFrame:
     """The 32 candidate columns of a panel with continents: measures, lags, changes, ratios and group statistics.
 
     Missing measures, lags and changes become 0 before the ratios and statistics are taken.
@@ -130,4 +131,11 @@ def candidate_features(panel: DataFrame, key: str) -> DataFrame:
         lambda: continent_statistics(fill_constant(panel, MEASURES)),
     )
     derived = add_ratios(fill_constant(add_changes(history, MEASURES), HISTORY_COLUMNS), RATIOS, TRAINING_EPSILON)
-    return attach(derived, per_continent, ["continent"]).select(key, "country", YEAR, "continent", *CANDIDATE_COLUMNS)
+    located = attach(derived, per_continent, ["continent"])
+    return located.select(key, *keep, "country", YEAR, "continent", *CANDIDATE_COLUMNS)
+
+
+def chosen_features(panel: DataFrame, key: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``candidate_features``, and those products of two candidates that are among the fields."""
+    pairs = [pair for pair in permutations(CANDIDATE_COLUMNS, 2) if product_name(*pair) in fields]
+    return add_products(candidate_features(panel, key, keep), pairs)

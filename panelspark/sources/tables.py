@@ -23,9 +23,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def has_report_table(spark: SparkSession, data_dir: str) -> bool:
+    """Whether the reports come as the table ``report_lines``, whose ids never change, rather than as CSV files."""
+    return SharedPath(spark, table_path(data_dir, "report_lines")).exists()
+
+
 def read_report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly reports line by line: the table ``report_lines``, or else the CSV files in ``reports/``."""
-    if SharedPath(spark, table_path(data_dir, "report_lines")).exists():
+    if has_report_table(spark, data_dir):
         return read_table(spark, data_dir, "report_lines")
     return read_report_folder(spark, f"{data_dir}/reports")
 

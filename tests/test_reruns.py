@@ -1,13 +1,18 @@
 """Running a job again with the same output folder."""
 
+import shutil
+from pathlib import Path
+
 import pytest
 
 from panelspark.plans import features, ingestion, predictions, profiling, serving
+from panelspark.plans.features_sql import REFRESH_FEATURES_FOR_NEW_YEAR
 from panelspark.plans.ingestion_sql import INGEST_YEARLY_FILES
 from panelspark.schema import FEATURE_SETS
 from panelspark.sources.csv_files import read_feature_set
 from panelspark.sources.reports import load_reports
-from panelspark.sources.tables import read_report_lines
+from panelspark.sources.tables import read_report_lines, read_table
+from panelspark.workspace import scratch_scope, stage, store
 from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
@@ -28,6 +33,55 @@ def test_a_second_run_gives_the_same_table(spark, small_dir, tmp_path, job):
     assert_rows(job(spark, small_dir, str(tmp_path)).drop("previous_prediction"), first)
 
 
+def deliver(data_dir, folder, scores: dict[str, list[float]]) -> str:
+    """A data folder with made-up reports in which every line is about one country and has a score of its own."""
+    header = "Overall rank,Country or region,Score,GDP per capita,Social support,Healthy life expectancy"
+    header += ",Freedom to make life choices,Generosity,Perceptions of corruption\n"
+    (folder / "reports").mkdir(parents=True)
+    for name, values in scores.items():
+        (folder / "reports" / name).write_text(header + "".join(f"1,Aland,{it},{it},1,1,1,1,1\n" for it in values))
+    for name in ("countries", "continents", "country_years", "served_trees"):
+        shutil.copyfile(f"{data_dir}/{name}.parquet", folder / f"{name}.parquet")
+    return str(folder)
+
+
+def test_csv_lines_are_stored_once_whatever_the_order_in_which_files_arrive(spark, small_dir, tmp_path):
+    first, earlier, second = {"2019.csv": [1.0, 2.0, 3.0]}, {"2018.csv": [4.0, 5.0, 6.0]}, {"2019-b.csv": [7.0, 8.0]}
+    stored = []
+
+    for number, files in enumerate([first, first | earlier, second]):
+        data_dir = deliver(small_dir, tmp_path / str(number), files)
+        table = ingestion.append_reports_to_panel(spark, data_dir, f"{tmp_path}/out").where("source_name = 'files'")
+        stored.append(rows_of(table.select("happiness_score", "source_id")))
+
+    assert set(stored[0]) < set(stored[1]) < set(stored[2])
+    assert [score for score, _ in sorted(stored[2])] == list(range(1, 9)) and len({key for _, key in stored[2]}) == 8
+
+
+def test_record_keys_keep_their_meaning_when_an_earlier_file_arrives(spark, small_dir, tmp_path):
+    first, earlier = {"2019-b.csv": [4.0, 5.0, 6.0]}, {"2019-a.csv": [1.0, 2.0, 3.0]}
+    stored = []
+
+    for number, files in enumerate([first, first | earlier]):
+        data_dir = deliver(small_dir, tmp_path / str(number), files)
+        table = serving.publish_and_score_reports(spark, data_dir, f"{tmp_path}/out")
+        stored.append(rows_of(table.select("happiness_score", "record_key")))
+
+    assert set(stored[0]) < set(stored[1])
+    assert [score for score, _ in sorted(stored[1])] == [2, 3, 4, 5, 6]
+
+
+def test_merging_years_in_turn_equals_a_fresh_run(spark, small_dir, tmp_path):
+    for year in (2011, 2013):
+        so_far = read_table(spark, small_dir, "country_years").where(f"report_year <= {year}")
+        so_far.write.parquet(f"{tmp_path}/{year}/country_years.parquet")
+        features.refresh_features_for_new_year(spark, f"{tmp_path}/{year}", f"{tmp_path}/out")
+
+    merged = features.refresh_features_for_new_year(spark, small_dir, f"{tmp_path}/out")
+
+    assert_matches_sql(merged, REFRESH_FEATURES_FOR_NEW_YEAR, small_dir)
+
+
 def test_preparing_again_replaces_both_sets(spark, small_dir, tmp_path):
     features.export_feature_sets(spark, small_dir, str(tmp_path))
 
@@ -45,6 +99,16 @@ def test_a_one_off_job_leaves_a_used_folder_alone(spark, small_dir, tmp_path):
     assert [path.read_text() for path in tmp_path.iterdir()] == ["notes"]
 
 
+def test_a_scope_removes_only_the_tables_that_were_staged_in_it(spark, tmp_path):
+    before = stage(spark.range(3))
+    with scratch_scope():
+        inside = stage(before)
+        files, result = inside.inputFiles(), store(inside, f"{tmp_path}/result")
+
+    assert before.count() == result.count() == 3
+    assert files and not any(Path(file.removeprefix("file://")).exists() for file in files)
+
+
 def test_an_interrupted_load_is_completed_without_repeats(spark, small_dir, tmp_path):
     lines = read_report_lines(spark, small_dir)
     load_reports(lines.where("line_no < 20"), str(tmp_path))
