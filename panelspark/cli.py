@@ -12,6 +12,7 @@ from panelspark.ml.learners import LEARNERS
 from panelspark.ml.models import load_model
 from panelspark.operators.columns import MissingFieldsError
 from panelspark.plans import features, ingestion, profiling, selection, serving, training
+from panelspark.schema import FIELDS
 from panelspark.session import build_session
 from panelspark.sources.jdbc_table import JdbcTable
 from panelspark.sources.keyed_table import KeyedTable, ParquetTable
@@ -48,8 +49,9 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Publish the serving features of the yearly reports as JSON messages."""
-    return serving.publish_reports(spark, args.data, args.output, _topic(spark, args)).read()
+    """Publish features of the yearly reports as JSON messages."""
+    fields = load_model(spark, args.for_model).fields if args.for_model else FIELDS
+    return serving.publish_reports(spark, args.data, args.output, _topic(spark, args), fields).read()
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -64,6 +66,12 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load_arriving_csvs(spark, args.landing, args.output, Trigger(args.interval)).panel
 
 
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that a keyed table no longer needs, one per line, for deletion while no job writes to it."""
+    for folder in ParquetTable(spark, args.table, PREDICTIONS).expired_folders():
+        print(folder)
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace) -> Topic:
     return KafkaTopic(spark, args.kafka, args.topic) if args.kafka else FolderTopic(spark, args.topic)
 
@@ -81,6 +89,8 @@ _OPTIONS = {
     "--features": {"required": True, "help": "a CSV training set, as 'prepare' and 'select' write them"},
     "--models": {"nargs": "+", "choices": list(LEARNERS), "default": list(LEARNERS), "help": "default: all ten"},
     "--model": {"required": True, "help": "a model saved by 'train', or a table of symmetric trees"},
+    "--for-model": {"metavar": "MODEL", "help": "publish the fields of this saved model; default: the standard 14"},
+    "--table": {"required": True, "help": "folder of a keyed table, such as the 'predictions' of 'score'"},
     "--topic": {"required": True, "help": "a folder, or with --kafka the name of a topic"},
     "--kafka": {"metavar": "SERVERS", "help": "Kafka bootstrap servers"},
     "--database": {"metavar": "FILE", "help": "JSON with a JDBC 'url', a 'table' and any connection properties"},
@@ -93,9 +103,10 @@ _COMMANDS = {
     "select": (_select, ["--data", "--output"]),
     "prepare": (_prepare, ["--data", "--output"]),
     "train": (_train, ["--features", "--output", "--models"]),
-    "publish": (_publish, ["--data", "--output", "--topic", "--kafka"]),
+    "publish": (_publish, ["--data", "--output", "--topic", "--kafka", "--for-model"]),
     "score": (_score, ["--model", "--output", "--topic", "--kafka", "--database", "--interval"]),
     "watch": (_watch, ["--landing", "--output", "--interval"]),
+    "expired": (_expired, ["--table"]),
 }
 
 
@@ -111,6 +122,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     try:
-        args.job(SparkSession.getActiveSession() or build_session(), args).show()
+        if (result := args.job(SparkSession.getActiveSession() or build_session(), args)) is not None:
+            result.show()
     except (FileExistsError, FileNotFoundError, MissingFieldsError) as error:
         parser.exit(1, f"panelspark: {error}\n")

@@ -6,7 +6,7 @@ from functools import partial
 from typing import Protocol
 
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import Imputer
+from pyspark.ml.feature import Imputer, ImputerModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +25,10 @@ from panelspark.sources.files import SharedPath
 class Scorer(Protocol):
     """Any model that the scoring jobs can serve."""
 
+    @property
+    def fields(self) -> Sequence[str]:
+        """The fields of the messages that it scores: its inputs and the actual score."""
+
     def score(self, df: DataFrame) -> DataFrame:
         """Add the prediction column to a table or a stream."""
 
@@ -40,6 +44,13 @@ class FittedModel:
         scored = self.pipeline.transform(df.withColumn("_given", F.struct(*df.columns)).drop(PREDICTION))
         return scored.select("_given.*", F.col(PREDICTION).alias(output))
 
+    @property
+    def fields(self) -> list[str]:
+        """A saved model knows its numeric inputs from the stage that fills them. Others take the standard fields."""
+        first = self.pipeline.stages[0]
+        needed = [*first.getInputCols(), "continent", TARGET] if isinstance(first, ImputerModel) else FIELDS
+        return [name for name in dict.fromkeys([*FIELDS, *needed]) if name in needed]
+
     @property
     def last_stage(self) -> Transformer:
         """The linear model or the trees."""

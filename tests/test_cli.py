@@ -4,27 +4,49 @@ import pytest
 
 from panelspark.cli import main
 from panelspark.ml.evaluation import regression_metrics
+from panelspark.ml.selection import RANKERS
 from panelspark.plans.serving_sql import PUBLISH_SERVING_FEATURES
 from panelspark.schema import FIELDS
+from panelspark.sources.csv_files import read_feature_set
 from panelspark.sources.keyed_table import ParquetTable
 from panelspark.streaming.scoring import PREDICTIONS
-from tests.support import assert_matches_sql, write_report_files
+from tests.support import assert_matches_sql, assert_rows, rows_of, write_report_files
+from tests.test_selection import FEW_TREES
 
 
-def test_from_csv_files_to_stored_predictions(spark, small_dir, tmp_path):
+@pytest.fixture
+def run(spark, small_dir, tmp_path):
+    """Runs commands in which ``@`` stands for a folder whose ``data`` has the reports as CSV files."""
     (tmp_path / "data/reports").mkdir(parents=True)
     write_report_files(small_dir, tmp_path / "data/reports")
     for name in ("countries", "continents"):
         shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"data/{name}.parquet")
+    return lambda command: main([word.replace("@", str(tmp_path)) for word in command.split()])
 
-    for command in (
-        "audit --data @/data",
-        "prepare --data @/data --output @/sets",
-        "train --features @/sets/alternative --output @/trained --models ridge lasso",
-        "publish --data @/data --output @/publisher --topic @/topic",
-        "score --model @/trained/model --topic @/topic --output @/scorer",
-    ):
-        main([word.replace("@", str(tmp_path)) for word in command.split()])
+
+def test_the_features_that_selection_chose_are_trained_on_published_and_scored(spark, run, tmp_path, monkeypatch):
+    for name, learner in FEW_TREES.items():
+        monkeypatch.setitem(RANKERS, name, learner)
+
+    run("select --data @/data --output @/sets")
+    run("train --features @/sets/alternative --output @/trained --models ridge")
+    run("publish --data @/data --output @/publisher --topic @/topic --for-model @/trained/model")
+    run("score --model @/trained/model --topic @/topic --output @/scorer")
+
+    chosen = read_feature_set(spark, f"{tmp_path}/sets/alternative")
+    table = ParquetTable(spark, f"{tmp_path}/scorer/predictions", PREDICTIONS).read()
+    assert set(chosen.columns) - set(FIELDS)
+    assert_rows(table.select(*chosen.columns), rows_of(chosen))
+    assert regression_metrics(table).first().r2 > 0.5
+
+
+def test_from_csv_files_to_stored_predictions(spark, run, small_dir, tmp_path):
+    run("audit --data @/data")
+    run("prepare --data @/data --output @/sets")
+    run("train --features @/sets/alternative --output @/trained --models ridge lasso")
+    run("publish --data @/data --output @/publisher --topic @/topic")
+    run("score --model @/trained/model --topic @/topic --output @/scorer")
+    run("expired --table @/scorer/predictions")
 
     header = next((tmp_path / "sets/primary").glob("*.csv")).read_text().splitlines()[0]
     assert header == ",".join(FIELDS[:8]).replace("_t1", "_t-1")

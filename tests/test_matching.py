@@ -115,7 +115,7 @@ def federations(count: int) -> tuple[list[str], list[tuple[int, str]]]:
     stems = ["".join(draw.choices(string.ascii_lowercase, k=11)) for _ in range(count)]
     names = [stem + ", Federation of" * (number % 3 == 0) for number, stem in enumerate(stems)]
     typos = (dict.fromkeys(draw.sample(range(11), 3), "X") for _ in names)
-    spellings = ["".join(wrong.get(at, right) for at, right in enumerate(name)) for name, wrong in zip(names[::30], typos)]
+    spellings = ["".join(map(wrong.get, range(len(name)), name)) for name, wrong in zip(names[::30], typos)]
     return spellings, list(enumerate(names))
 
 
@@ -143,7 +143,8 @@ def test_the_approximate_job_skips_the_costliest_spelling_however_small_the_tabl
     easy = ["X" + name[1:] for _, name in register if "," not in name]
     panel = read_panel(spark, small_dir).limit(1).withColumn("country", F.explode(F.lit([costly, *easy])))
     panel.write.parquet(f"{tmp_path}/country_years.parquet")
-    small_table(spark, register, "country_id bigint, country_name string").write.parquet(f"{tmp_path}/countries.parquet")
+    countries = small_table(spark, register, "country_id bigint, country_name string")
+    countries.write.parquet(f"{tmp_path}/countries.parquet")
 
     result = approx_match_country_names(spark, str(tmp_path))
 
