@@ -8,6 +8,7 @@ A text's tokens are its words, split at ASCII white space and with A to Z in low
 end mark also stands before the first word, as its context.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -24,13 +25,16 @@ from panelspark.llm.arrays import bounds_of, bundle, from_lists, ranges, run_bou
 from panelspark.llm.bloom import LogFrequencyFilter
 from panelspark.llm.columns import text_bytes, text_or_empty, texts_of, type_of
 from panelspark.llm.hashing import GOLDEN, extend, hash_words, scale
+from panelspark.llm.shared_bytes import SharedBytes
 from panelspark.session import spread
 from panelspark.workspace import stage
 
 SHARD_TEXT_BYTES = 8 << 20
 MIN_SHARDS = 16
 BROADCAST_BYTES = 256 << 20
+PARCEL_BYTES = 8 << 20
 
+SHARD_ARRAYS = ("bits", "tokens", "counts")
 END = GOLDEN
 
 
@@ -113,7 +117,7 @@ def train_language_model(
     shards = stage(partial.groupBy("shard").applyInArrow(build_shard, schema))
     totals = shards.agg(F.sum("n_bytes"), F.sum("n_tokens"), F.sum("n_distinct")).first()
     summary = ModelSummary(order, bloom, n_shards, *(total or 0 for total in totals))
-    return LanguageModel(summary, shards.select("shard", "bits", "tokens", "counts"))
+    return LanguageModel(summary, shards.select("shard", *SHARD_ARRAYS))
 
 
 def score_documents(
@@ -167,7 +171,7 @@ class _Scorer:
         estimates, exact, numbers = np.zeros(len(keys)), np.zeros(len(keys)), scale(keys, self.summary.n_shards)
         for start, end in pairwise(run_bounds(numbers)):
             if shard := shards.get(numbers[start]):
-                bits, tokens, counts = (np.frombuffer(shard[name], "<u8") for name in ("bits", "tokens", "counts"))
+                bits, tokens, counts = (np.frombuffer(shard[name], "<u8") for name in SHARD_ARRAYS)
                 estimates[start:end] = self.summary.filter.counts(bits, keys[start:end])
                 if len(tokens):
                     wanted = start + np.flatnonzero(keys[start:end] & 1)
@@ -198,15 +202,33 @@ class _Scorer:
 
 
 def _score_with_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer, schema: str) -> DataFrame:
-    everywhere = texts.sparkSession.sparkContext.broadcast({row.shard: row.asDict() for row in shards.toLocalIterator()})
+    parcels = list(_broadcast_parcels(shards))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at_hand = defaultdict(dict)
+        for parcel, contents in parcels:
+            data = parcel.view()
+            for shard, name, place in contents:
+                at_hand[shard][name] = data[place]
         for block in text_blocks(batches):
-            yield scorer.score(block, lambda keys: scorer.look_up(everywhere.value, keys))
+            yield scorer.score(block, lambda keys: scorer.look_up(at_hand, keys))
 
     return texts.mapInArrow(score, schema)
 
 
+def _broadcast_parcels(shards: DataFrame) -> Iterator[tuple[SharedBytes, list[tuple[int, str, slice]]]]:
+    """Broadcast a few shards at a time, so that the submitting process never holds more, and say what lies where."""
+    data, contents = bytearray(), []
+    for row in shards.toLocalIterator():
+        for name in SHARD_ARRAYS:
+            contents.append((row.shard, name, slice(len(data), len(data) + len(row[name]))))
+            data += row[name]
+        if len(data) >= PARCEL_BYTES:
+            yield SharedBytes(shards.sparkSession, data), contents
+            data, contents = bytearray(), []
+    yield SharedBytes(shards.sparkSession, data), contents
+
+
 def _score_with_shuffle(texts: DataFrame, shards: DataFrame, scorer: _Scorer, schema: str) -> DataFrame:
     """Each block asks for its distinct n-grams once, so even the commonest word is no hot key.
 
