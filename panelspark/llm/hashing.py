@@ -44,11 +44,11 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_break = before != after
     is_break[text_bounds] = True
     starts, ends = np.flatnonzero(is_break & after), np.flatnonzero(is_break & before)
-    return _hash_slices(data, starts, ends), np.searchsorted(starts, text_bounds)
+    return hash_slices(data, starts, ends), np.searchsorted(starts, text_bounds)
 
 
-def _hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Each slice is read eight bytes at a time; a chunk is hashed with its distance from the slice's end."""
+def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash non-empty slices of bytes. Each is read eight bytes at a time, along with the distance to its end."""
     n_chunks = (ends - starts + 7) >> 3
     places = ranges(starts, n_chunks, step=8)
     left = (np.repeat(ends, n_chunks) - places).view(np.uint64)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelspark.llm.arrays import bounds_of, owners, ranges, text_blocks
 from panelspark.llm.best_fit import BestFitPacker
 from panelspark.llm.columns import fingerprint, texts_of, type_of
-from panelspark.llm.tokenizing import TOKEN_ID, BlockTokenizer, default_tokenizer_path
+from panelspark.llm.tokenizing import BlockTokenizer, default_tokenizer_path, pack_ids
 from panelspark.session import broadcast_object, spread
 from panelspark.workspace import stage
 
@@ -60,8 +60,7 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int
     docs, numbers = owners(n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
     ends = (sizes - (n_pieces - 1) * capacity)[docs] + numbers * capacity
     lengths = np.minimum(ends, capacity)
-    buffers = [None, pa.py_buffer(bounds_of(lengths) * TOKEN_ID.itemsize), pa.py_buffer(ids)]
-    packed = pa.Array.from_buffers(pa.large_binary(), len(docs), buffers).cast(pa.binary())
+    packed = pack_ids(ids, bounds_of(lengths)).cast(pa.binary())
     columns = [doc_ids.take(docs), numbers.astype(np.int32), ends - lengths, lengths, packed]
     return pa.record_batch(columns, ["id", "piece", "start", "length", "ids"])
 

@@ -2,19 +2,21 @@
 
 import json
 import os
-from itertools import batched, pairwise
+from collections.abc import Callable
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from panelspark.llm.arrays import bounds_of, utf8_bytes
+from panelspark.llm.hashing import hash_slices
 
 TOKEN_ID = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
-CACHE_BYTES_PER_ENTRY = 128
 WORDS_PER_CALL = 512
 
 
@@ -36,7 +38,7 @@ class BlockTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._cache, self._cached_bytes = {}, 0
+        self._cache = _WordCache()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of each text's ids."""
@@ -57,18 +59,48 @@ class BlockTokenizer:
         return [np.array(encoding.ids, TOKEN_ID) for encoding in found]
 
     def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        """The packed ids of each word. New words are encoded together and told apart by their tokens' lengths."""
-        if self._cached_bytes > CACHE_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        words, cache = distinct.to_numpy(zero_copy_only=False).tolist(), self._cache
-        for new in batched([word for word in words if word not in cache], WORDS_PER_CALL):
-            (ids,) = self._ids([new], is_pretokenized=True)
-            word_bounds = bounds_of([len(word.encode()) for word in new])
-            cuts = np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds) * TOKEN_ID.itemsize
-            packed = ids.tobytes()
-            cache.update(zip(new, (packed[start:end] for start, end in pairwise(cuts.tolist()))))
-            self._cached_bytes += CACHE_BYTES_PER_ENTRY * len(new) + word_bounds[-1] + len(packed)
-        return pa.array([cache[word] for word in words], pa.large_binary())
+        """The packed ids of each word, from the cache where it has them."""
+        if self._cache.n_bytes() > CACHE_BYTES:
+            self._cache = _WordCache()
+        return self._cache.get(distinct, self._encode_new_words)
+
+    def _encode_new_words(self, words: pa.Array) -> pa.Array:
+        """Many words are encoded in one call, and told apart again by the lengths of their tokens."""
+        calls = batched(words.to_numpy(zero_copy_only=False).tolist(), WORDS_PER_CALL)
+        ids = np.concatenate([self._ids([call], is_pretokenized=True)[0] for call in calls])
+        return pack_ids(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), utf8_bytes(words)[1]))
+
+
+def pack_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Lists of ids as binary values, without copying them."""
+    buffers = [None, pa.py_buffer(bounds * TOKEN_ID.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+class _WordCache:
+    """Words and their packed ids in flat arrays, at a third of the memory of a dict. A sorted hash finds them."""
+
+    def __init__(self):
+        self._words, self._ids = pa.array([""], pa.large_string()), pa.array([b""], pa.large_binary())
+        self._hashes, self._slots = np.zeros(1, np.uint64), np.zeros(1, np.int32)
+
+    def n_bytes(self) -> int:
+        return sum(part.nbytes for part in (self._words, self._ids, self._hashes, self._slots))
+
+    def get(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        data, bounds = utf8_bytes(words)
+        hashes = hash_slices(data, bounds[:-1], bounds[1:])
+        order = np.argsort(hashes)
+        places, slots = np.searchsorted(self._hashes, hashes[order]), np.empty(len(words), np.int32)
+        slots[order] = self._slots.take(places, mode="clip")
+        is_new = pc.not_equal(self._words.take(slots), words).to_numpy(zero_copy_only=False)[order]
+        if len(new := order[is_new]):
+            slots[new] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, encode(words.take(new))])
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._hashes = np.insert(self._hashes, places[is_new], hashes[new])
+            self._slots = np.insert(self._slots, places[is_new], slots[new])
+        return self._ids.take(slots)
 
 
 def _word_cuts(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
