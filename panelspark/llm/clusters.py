@@ -56,6 +56,11 @@ def collapse_copies(members: DataFrame, *content: str) -> DataFrame:
     return nodes.withColumn("node", F.monotonically_increasing_id())
 
 
+def deal_tiles(tiles: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Bring each tile's rows together. The explicit count keeps partitions of few bytes but much work apart."""
+    return tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys).sortWithinPartitions(*keys, "node")
+
+
 def search_tiles(tiles: DataFrame, keys: Sequence[str], find_links: LinkFinder) -> DataFrame:
     """Search each tile, and stage per linked ``node`` its ``n_links`` there and a ``root`` that it is connected to.
 
@@ -75,9 +80,7 @@ def search_tiles(tiles: DataFrame, keys: Sequence[str], find_links: LinkFinder)
         for found in batched(map(summarise, sorted_groups(batches, keys)), TILES_PER_BATCH):
             yield pa.record_batch(list(np.hstack(found)), ["node", "root", "n_links"])
 
-    # An explicit count keeps Spark from merging partitions that are few bytes but much work.
-    dealt = tiles.repartition(shuffle_partitions(tiles.sparkSession), *keys).sortWithinPartitions(*keys, "node")
-    return stage(dealt.mapInArrow(search, "node long, root long, n_links long"))
+    return stage(deal_tiles(tiles, keys).mapInArrow(search, "node long, root long, n_links long"))
 
 
 def label_members(members: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:

@@ -2,7 +2,11 @@
 
 Between unit vectors, a cosine of ``c`` is a distance of ``sqrt(2 - 2c)``. Each table projects the normalised
 vectors onto a few Gaussian directions and cuts every direction into intervals; vectors that fall into the same
-intervals share a bucket. Buckets are then checked by exact cosine, in tiles of bounded size.
+intervals share a bucket, and its pairs are checked by exact cosine, in tiles of bounded size.
+
+There are many tables, and most vectors in a bucket are unrelated. So only a short sketch of each vector, the signs
+of further projections (Charikar, 2002), is sent to its buckets. The vector itself follows where the sketches show
+a possible partner.
 """
 
 import math
@@ -15,9 +19,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
-from panelspark.llm.arrays import from_lists, ranges, to_lists
-from panelspark.llm.clusters import Slicing, collapse_copies, every_slice, label_members, search_tiles
-from panelspark.llm.columns import named, type_of
+from panelspark.llm.arrays import from_lists, ranges, sorted_groups, to_lists
+from panelspark.llm.clusters import Slicing, collapse_copies, deal_tiles, every_slice, label_members, search_tiles
+from panelspark.llm.columns import named
+from panelspark.llm.components import smallest_reachable
 from panelspark.llm.hashing import extend, mix
 from panelspark.workspace import stage
 
@@ -28,6 +33,9 @@ SLICE_VECTORS = 1024
 # The width of an interval, in units of the greatest distance that still links. The paper recommends 4.
 WIDTH_PER_RADIUS = 4.0
 HASHED_AT_ONCE = 1024
+SKETCH_BITS = 256
+# The share of the allowed misses that is left to the sketches.
+SKETCH_MISSES = 0.01
 
 
 def collision_chance(distance: float, width: float) -> float:
@@ -38,11 +46,15 @@ def collision_chance(distance: float, width: float) -> float:
 
 @dataclass(frozen=True)
 class StableHash:
-    """``tables`` hash functions, each made of ``directions`` projections that are cut into intervals of ``width``."""
+    """``tables`` hash functions, each made of ``directions`` projections that are cut into intervals of ``width``.
+
+    Two vectors whose sketches differ in more than ``sketch_distance`` bits are taken to be unrelated.
+    """
 
     tables: int
     directions: int
     width: float
+    sketch_distance: int
     seed: int
     _drawn: dict = field(default_factory=dict, compare=False, repr=False)
 
@@ -53,25 +65,31 @@ class StableHash:
         width = WIDTH_PER_RADIUS * radius
         thinning = math.log(BUCKET_VECTORS / max(n_vectors, 1)) / math.log(collision_chance(math.sqrt(2), width))
         directions = max(2, math.ceil(thinning))
-        tables = math.ceil(math.log1p(-recall) / math.log1p(-collision_chance(radius, width) ** directions))
-        return cls(tables, directions, width, seed)
+        misses, meeting = 1 - recall, collision_chance(radius, width) ** directions
+        tables = math.ceil(math.log(misses * (1 - SKETCH_MISSES)) / math.log1p(-meeting))
+        flip, bits = math.acos(threshold) / math.pi, SKETCH_BITS
+        chances = [math.comb(bits, n) * flip**n * (1 - flip) ** (bits - n) for n in range(bits, -1, -1)]
+        distance = bits - int(np.searchsorted(np.cumsum(chances), misses * SKETCH_MISSES))
+        return cls(tables, directions, width, distance, seed)
 
-    def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of each unit vector in each table.
+    def buckets_and_sketches(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each unit vector, its bucket in each table, and its sketch as 64-bit words.
 
         Both factors are rounded to a binary grid on which their product is exact, so a vector gets the same
         buckets on every machine and in every batch.
         """
-        dimensions = units.shape[1]
+        dimensions, count = units.shape[1], self.directions * self.tables
         if dimensions not in self._drawn:
-            random, count = np.random.default_rng([self.seed, dimensions]), self.directions * self.tables
-            self._drawn[dimensions] = _on_grid(random.normal(size=(dimensions, count))), random.random(count)
+            random = np.random.default_rng([self.seed, dimensions])
+            axes = _on_grid(random.normal(size=(dimensions, count + SKETCH_BITS)))
+            self._drawn[dimensions] = axes, random.random(count)
         axes, shifts = self._drawn[dimensions]
-        intervals = np.floor(_on_grid(units) @ axes / self.width + shifts).astype(np.int64).view(np.uint64)
+        for_buckets, for_sketches = np.hsplit(_on_grid(units) @ axes, [count])
+        intervals = np.floor(for_buckets / self.width + shifts).astype(np.int64).view(np.uint64)
         buckets = np.full((len(units), self.tables), dimensions, np.uint64)
         for along_one_direction in np.hsplit(intervals, self.directions):
             buckets = extend(buckets, along_one_direction)
-        return mix(buckets).view(np.int64)
+        return mix(buckets).view(np.int64), np.packbits(for_sketches > 0, axis=1).view(np.int64)
 
 
 def near_duplicate_vectors(
@@ -94,8 +112,8 @@ def near_duplicate_vectors(
     like any other; a cluster without any id has a null ``component_id`` and is kept. Other columns are ignored,
     whatever their names, and an empty table gives an empty result.
 
-    Each distinct vector is shuffled once per table. Counting the links within a group of near copies takes time
-    that grows with its square, though it is spread evenly and no pair is ever stored.
+    Counting the links within a group of near copies takes time that grows with its square, though it is spread
+    evenly and no pair is ever stored.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
@@ -103,14 +121,8 @@ def near_duplicate_vectors(
     nodes = stage(collapse_copies(members, "vector"))
     hasher = StableHash.for_recall(nodes.count(), threshold, recall, seed)
 
-    entries = _entries(nodes.select("node", "copies", "vector"), hasher)
-    bucket = ["bucket", "table"]
-    entries = Slicing(entries, bucket, F.lit(1 / SLICE_VECTORS)).assign(entries, "slice")
-    tiles = entries.withColumn("other", every_slice())
-    tiles = tiles.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    findings = search_tiles(
-        tiles.drop("slices", "other"), [*bucket, "low", "high"], lambda tile: _links_in_tile(tile, hasher, threshold)
-    )
+    groups = _candidate_groups(_entries(nodes, hasher), hasher).join(nodes.select("node", "copies", "vector"), "node")
+    findings = search_tiles(groups, ["group"], lambda group: _links_in_group(group, hasher, threshold))
     labelled = label_members(members.drop("vector"), nodes, findings)
     return labelled.select(F.col("id").alias(id_column), "n_links", "component_id", F.col("is_first").alias("kept"))
 
@@ -125,36 +137,80 @@ def _members(vectors: DataFrame, id_column: str, vector_column: str) -> DataFram
 
 
 def _entries(nodes: DataFrame, hasher: StableHash) -> DataFrame:
-    """Each node once per ``table``, with its ``bucket`` there."""
-
-    def add_buckets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for batch in pa.table(whole).to_batches(HASHED_AT_ONCE):
-                values, bounds = from_lists(batch["vector"])
-                lengths, buckets = np.diff(bounds), np.empty((len(batch), hasher.tables), np.int64)
-                for length in np.unique(lengths):
-                    rows = np.flatnonzero(lengths == length)
-                    scaled, norms = _with_norms(values[ranges(bounds[rows], lengths[rows])].reshape(-1, length))
-                    buckets[rows] = hasher.buckets(scaled / norms[:, None])
-                lists = to_lists(buckets.ravel(), np.arange(len(batch) + 1) * hasher.tables)
-                yield batch.append_column("buckets", lists)
-
-    schema = f"node long, copies long, vector {type_of(nodes, 'vector')}, buckets array<long>"
-    hashed = stage(nodes.mapInArrow(add_buckets, schema))
-    return hashed.select("node", "copies", "vector", F.posexplode("buckets").alias("table", "bucket"))
-
-
-def _links_in_tile(tile: pa.Table, hasher: StableHash, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The similar pairs within a slice or between two slices, less those that an earlier table has found."""
-    scaled, norms = _with_norms(from_lists(tile["vector"])[0].reshape(len(tile), -1))
+    """Each ``node`` with its ``sketch``, once per ``table`` with its ``bucket`` there."""
+
+    def hash_vectors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (part for whole in batches for part in pa.table(whole).to_batches(HASHED_AT_ONCE)):
+            values, bounds = from_lists(batch["vector"])
+            lengths = np.diff(bounds)
+            for length in np.unique(lengths):
+                rows = np.flatnonzero(lengths == length)
+                scaled, norms = _with_norms(values[ranges(bounds[rows], lengths[rows])].reshape(-1, length))
+                hashes = hasher.buckets_and_sketches(scaled / norms[:, None])
+                lists = [to_lists(it.ravel(), np.arange(len(rows) + 1) * it.shape[1]) for it in hashes]
+                yield pa.record_batch([batch["node"].take(rows), *lists], ["node", "buckets", "sketch"])
+
+    schema = "node long, buckets array<long>, sketch array<long>"
+    hashed = stage(nodes.select("node", "vector").mapInArrow(hash_vectors, schema))
+    return hashed.select("node", "sketch", F.posexplode("buckets").alias("table", "bucket"))
+
+
+def _candidate_groups(entries: DataFrame, hasher: StableHash) -> DataFrame:
+    """The nodes that have a like sketch in some tile, by the ``group`` that such pairs connect there.
+
+    A group that turns up in several tables is kept for the first of them only.
+    """
+
+    def find_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile in sorted_groups(batches, keys):
+            yield from _groups_in_tile(tile, hasher.sketch_distance)
+
+    bucket, keys = ["bucket", "table"], ["bucket", "table", "low", "high"]
+    tiles = Slicing(entries, bucket, F.lit(1 / SLICE_VECTORS)).assign(entries, "slice")
+    tiles = tiles.withColumn("other", every_slice())
+    tiles = tiles.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    # Which pairs a tile of a sliced bucket covers depends on that tile, so its groups are never merged with others.
+    tiles = tiles.withColumn("mark", F.when(F.col("slices") > 1, F.xxhash64(*keys)).otherwise(0))
+    schema = "group long, node long, table int, low long, high long, slice long"
+    found = deal_tiles(tiles.drop("slices", "other"), keys).mapInArrow(find_groups, schema)
+    return found.groupBy("group", "node", "low", "high", "slice").agg(F.min("table").alias("table"))
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of a tile's two slices, which may be the same one."""
     slices = tile["slice"].to_numpy()
-    table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    rows, columns = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    left, right = np.nonzero(scaled[rows] @ scaled[columns].T / np.outer(norms[rows], norms[columns]) >= threshold)
-    is_pair = (left < right) | (low != high)
-    left, right = rows[left[is_pair]], columns[right[is_pair]]
+    return np.flatnonzero(slices == tile["low"][0].as_py()), np.flatnonzero(slices == tile["high"][0].as_py())
+
+
+def _pairs(is_close: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows at both ends of each marked pair, counted once."""
+    left, right = np.nonzero(is_close)
+    is_pair = (left < right) | (rows[0] != columns[0]) if len(left) else []
+    return rows[left[is_pair]], columns[right[is_pair]]
+
+
+def _groups_in_tile(tile: pa.Table, sketch_distance: int) -> list[pa.RecordBatch]:
+    rows, columns = _sides(tile)
+    distances = np.zeros((len(rows), len(columns)), np.uint16)
+    for words in from_lists(tile["sketch"])[0].view(np.uint64).reshape(len(tile), -1).T:
+        distances += np.bitwise_count(words[rows, None] ^ words[columns])
+    left, right = _pairs(distances <= sketch_distance, rows, columns)
+    if not len(left):
+        return []
+    roots, groups = smallest_reachable(len(tile), left, right), tile["mark"].to_numpy().copy()
+    np.add.at(groups, roots, mix(tile["node"].to_numpy()).view(np.int64))
+    grouped = tile.select(["node", "table", "low", "high", "slice"]).add_column(0, "group", pa.array(groups[roots]))
+    return grouped.filter(np.bincount(roots)[roots] > 1).to_batches()
+
+
+def _links_in_group(group: pa.Table, hasher: StableHash, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs with a high enough cosine, less those that an earlier table has found."""
+    scaled, norms = _with_norms(from_lists(group["vector"])[0].reshape(len(group), -1))
+    rows, columns = _sides(group)
+    cosines = scaled[rows] @ scaled[columns].T / np.outer(norms[rows], norms[columns])
+    left, right = _pairs(cosines >= threshold, rows, columns)
     if len(left):
-        for buckets in hasher.buckets(scaled / norms[:, None]).T[:table]:
+        for buckets in hasher.buckets_and_sketches(scaled / norms[:, None])[0].T[: group["table"][0].as_py()]:
             is_new = buckets[left] != buckets[right]
             left, right = left[is_new], right[is_new]
     return left, right

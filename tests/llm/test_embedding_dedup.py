@@ -68,9 +68,10 @@ def test_the_recall_is_the_same_at_every_size(n_vectors):
     random, hasher = np.random.default_rng(3), StableHash.for_recall(n_vectors, 0.9, 0.95, seed=0)
     vectors = units(random, 1000, 64)
 
-    meet = (hasher.buckets(vectors) == hasher.buckets(at_cosine(random, vectors, 0.9))).any(axis=1)
+    buckets, sketches = zip(*map(hasher.buckets_and_sketches, (vectors, at_cosine(random, vectors, 0.9))))
 
-    assert meet.mean() > 0.92
+    distances = np.bitwise_count(np.bitwise_xor(*sketches).view(np.uint64)).sum(axis=1)
+    assert (np.equal(*buckets).any(axis=1) & (distances <= hasher.sketch_distance)).mean() > 0.92
 
 
 def test_the_stored_embeddings(spark, small_dir):
