@@ -128,8 +128,6 @@ def test_a_shared_ending_does_not_make_the_work_quadratic(spark, monkeypatch):
         return verify(search, pairs)
 
     monkeypatch.setattr(matching._Search, "_verify", count_and_verify)
-    # Below the crowd limit a signature's pairs may still grow with both sides, so the limit is scaled with the data.
-    monkeypatch.setattr(signature_index, "CROWD", 10)
     for size in (3000, 12_000):
         spellings, register = federations(size)
         found = best_matches(spark, spellings, register).drop("score")
