@@ -202,6 +202,7 @@ class _Scorer:
 
 
 def _score_with_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer, schema: str) -> DataFrame:
+    """The scores are staged at once, so that the model need not stay in memory until they are used."""
     parcels = list(_broadcast_parcels(shards))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,7 +214,11 @@ def _score_with_broadcast(texts: DataFrame, shards: DataFrame, scorer: _Scorer,
         for block in text_blocks(batches):
             yield scorer.score(block, lambda keys: scorer.look_up(at_hand, keys))
 
-    return texts.mapInArrow(score, schema)
+    try:
+        return stage(texts.mapInArrow(score, schema))
+    finally:
+        for parcel, _ in parcels:
+            parcel.destroy()
 
 
 def _broadcast_parcels(shards: DataFrame) -> Iterator[tuple[SharedBytes, list[tuple[int, str, slice]]]]:

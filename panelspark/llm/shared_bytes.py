@@ -4,7 +4,8 @@ import mmap
 
 from pyspark.sql import SparkSession
 
-_MARK = b"<shared bytes>"
+# With the seven bytes that pickle puts before it, the data begins at a multiple of eight, which numpy reads faster.
+_MARK = b"<broadcast bytes>"
 
 
 class SharedBytes:
@@ -24,3 +25,6 @@ class SharedBytes:
         else:
             marked = self._broadcast.value
         return memoryview(marked)[marked.find(_MARK) + len(_MARK) :][: self._size]
+
+    def destroy(self) -> None:
+        self._broadcast.destroy()
