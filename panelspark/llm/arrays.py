@@ -4,11 +4,13 @@ A list of lists is held as its ``values`` and its ``bounds``: list ``i`` is ``va
 """
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 4 << 20
 
@@ -61,6 +63,19 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES) ->
         starts = bounds_of(pc.binary_length(batch["text"]).to_numpy())[:-1]
         for start, end in pairwise(run_bounds(starts // limit)):
             yield batch.slice(start, end - start)
+            pa.default_memory_pool().release_unused()
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Jobs inside send Python about two blocks at a time. A batch is held several times over on its way there."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, 2 * BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
 
 
 def bundle(name: str, key: np.ndarray, columns: Mapping[str, np.ndarray]) -> pa.Table:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.arrays import from_lists
+from panelspark.llm.arrays import from_lists, small_batches
 from panelspark.llm.clusters import Slicing, collapse_copies, every_slice, label_members, search_tiles
 from panelspark.llm.columns import fingerprint, named, text_or_empty
 from panelspark.llm.prefix_tree import OrderedSets, PrefixTree
@@ -76,7 +76,8 @@ def _cluster(docs: DataFrame, similarity: float, n: int, id_column: str, text_co
         raise ValueError("The threshold must be above 0 and at most 1, and n must be at least 1.")
     threshold = Fraction(similarity).limit_denominator(1_000_000)
     texts = docs.select(named(id_column), fingerprint(docs), text_or_empty(text_column)).toDF("id", "tiebreak", "text")
-    members = stage(ordered_sets(texts, n, threshold).withColumn("digest", _digest(threshold)))
+    with small_batches(docs.sparkSession):
+        members = stage(ordered_sets(texts, n, threshold).withColumn("digest", _digest(threshold)))
     nodes = stage(collapse_copies(members, "size", "atoms", "remaining").withColumn("family", _family(threshold)))
 
     sets = nodes.select("node", "copies", "family", "size", "atoms", "remaining", F.lit(False).alias("is_settled"))

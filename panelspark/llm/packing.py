@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.llm.arrays import bounds_of, owners, ranges, text_blocks
+from panelspark.llm.arrays import bounds_of, owners, ranges, small_batches, text_blocks
 from panelspark.llm.best_fit import BestFitPacker
 from panelspark.llm.columns import fingerprint, texts_of, type_of
 from panelspark.llm.tokenizing import BlockTokenizer, default_tokenizer_path, pack_ids
@@ -20,6 +20,7 @@ from panelspark.session import broadcast_object, spread
 from panelspark.workspace import stage
 
 SEQUENCE_TOKENS = 2048
+TOKENISED_AT_ONCE = 2 << 20
 # One task packs about so many pieces. Beyond that, seeing more pieces saves next to no padding.
 SHARD_PIECES = 100_000
 
@@ -47,7 +48,7 @@ def cut_pieces(
     tokenizer = broadcast_object(docs.sparkSession, BlockTokenizer(tokenizer_path or default_tokenizer_path()))
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, TOKENISED_AT_ONCE):
             ids, bounds = tokenizer.value.encode(block["text"])
             yield _pieces(block["id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
 
@@ -75,7 +76,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     or outside 1 to ``capacity`` is refused. Other columns are carried along; any that have the names of the two
     new ones are replaced. An empty table gives an empty result.
     """
-    pieces = stage(pieces.drop("sequence_id", "offset"))
+    with small_batches(pieces.sparkSession):
+        pieces = stage(pieces.drop("sequence_id", "offset"))
     shards = max(1, ceil(pieces.count() / SHARD_PIECES))
 
     @F.arrow_udf("bin long, offset long")

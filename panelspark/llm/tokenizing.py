@@ -16,7 +16,7 @@ from panelspark.llm.arrays import bounds_of, utf8_bytes
 from panelspark.llm.hashing import hash_slices
 
 TOKEN_ID = np.dtype("<u4")
-CACHE_BYTES = 96 << 20
+CACHE_BYTES = 48 << 20
 WORDS_PER_CALL = 512
 
 
