@@ -76,6 +76,11 @@ named AS (SELECT * REPLACE (coalesce(country, 'Unknown') AS country) FROM panel)
 
 FEATURE_ROWS = f"features AS (SELECT * REPLACE ({finite([*FEATURES, 'happiness_score'])}) FROM feature_rows)"
 
+LATEST_STORED = f"""
+held AS (
+    SELECT * REPLACE ({finite([*FEATURES, "happiness_score", "predicted_happiness_score"])}) FROM predicted_data
+    QUALIFY prediction_id = max(prediction_id) OVER (PARTITION BY record_key))"""
+
 _CELL = '("(?:[^"]|"")*"|[^",]*)'
 _SPELLINGS = ", ".join(f"('{header}', '{name}')" for name, headers in HEADER_SPELLINGS.items() for header in headers)
 _NUMBER = r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*"
