@@ -39,15 +39,20 @@ class Scatter(NamedTuple):
     @classmethod
     def per_group(cls, df: DataFrame, columns: list[str], group: str) -> list["Scatter"]:
         """One for each value of a column that has only a few, such as a fold number."""
+        return list(cls.by_group(df, columns, group).values())
+
+    @classmethod
+    def by_group(cls, df: DataFrame, columns: list[str], group: str) -> dict[object, "Scatter"]:
+        """``per_group`` under the groups' values, in rising order."""
         cells = pairwise_moments(df, columns, [group]).toArrow().to_pandas()
-        return [
-            cls(
+        return {
+            value: cls(
                 int(part["n_pairs"].iloc[0]),
                 part.groupby("column_a")["mean_a"].first()[columns].to_numpy(),
                 part.pivot(index="column_a", columns="column_b", values="products").loc[columns, columns].to_numpy(),
             )
-            for _, part in cells.groupby(group)
-        ]
+            for value, part in cells.groupby(group)
+        }
 
     @classmethod
     def pooled(cls, parts: Sequence["Scatter"]) -> "Scatter":
@@ -55,6 +60,11 @@ class Scatter(NamedTuple):
         means = sum(part.n * part.means for part in parts) / n
         return cls(n, means, sum(p.products + p.n * np.outer(p.means - means, p.means - means) for p in parts))
 
+    def of_predictors(self, places: Sequence[int]) -> "Scatter":
+        """The same rows with only some of the predictors, and the label."""
+        kept = [*places, -1]
+        return Scatter(self.n, self.means[kept], self.products[np.ix_(kept, kept)])
+
     def ridge_weights(self, alpha: float) -> np.ndarray:
         """Minimise ``SSE + alpha * sum(w ** 2)``. Of several minimisers, this is the shortest in standard units."""
         gram = self.products[:-1, :-1] + alpha * np.eye(len(self.means) - 1)

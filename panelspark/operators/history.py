@@ -40,35 +40,42 @@ def add_history(
     timeline: Timeline,
     lags: Sequence[str] = (),
     statistics: Mapping[str, Statistic] | None = None,
+    means_so_far: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add ``<column>_t1`` for each lagged column, and statistics over all rows of the row's entity.
 
     A lag is the value in the entity's previous row, even across a gap or within one period. The
-    statistics include the row itself and later periods. Both share one shuffle of the table.
+    statistics include the row itself and later periods. ``means_so_far`` names means of columns that end with
+    the row's whole period instead. All share one shuffle of the table.
 
     An entity too large for one task is cut into consecutive slices. Its statistics, and the last row of
     each slice, are aggregated beforehand and handed to the rows that need them.
     """
     entity, period, tiebreak = timeline
-    statistics = statistics or {}
+    statistics, means_so_far = statistics or {}, means_so_far or {}
     hot = joins.hot_keys(df, [entity])
     if hot.is_empty():
-        return df.withColumns(_within([entity], timeline, lags, statistics))
+        return df.withColumns(_within([entity], timeline, lags, statistics, means_so_far))
 
     sliced = _slice_hot_entities(df, timeline, hot)
     slice_key = [entity, "_slice_period", "_slice"]
     is_hot = F.isnotnull("_slice")
     opens_slice = F.row_number().over(Window.partitionBy(*slice_key).orderBy(period, tiebreak)) == 1
-    added = _within(slice_key, timeline, lags, statistics)
+    added = _within(slice_key, timeline, lags, statistics, means_so_far)
     windowed = sliced.withColumns({**added, "_opens_slice": opens_slice})
-    handed = joins.attach(windowed, _across_slices(sliced.where(is_hot), timeline, lags, statistics), slice_key)
+    across = _across_slices(sliced.where(is_hot), timeline, lags, statistics, means_so_far)
+    handed = joins.attach(windowed, across, slice_key)
     mended = {c + LAG_SUFFIX: _either(F.col("_opens_slice"), f"_carried_{c}", c + LAG_SUFFIX) for c in lags}
-    mended |= {name: _either(is_hot, f"_overall_{name}", name) for name in statistics}
+    mended |= {name: _either(is_hot, f"_overall_{name}", name) for name in (*statistics, *means_so_far)}
     return handed.withColumns(mended).select(*df.columns, *added)
 
 
 def _across_slices(
-    hot_rows: DataFrame, timeline: Timeline, lags: Sequence[str], statistics: Mapping[str, Statistic]
+    hot_rows: DataFrame,
+    timeline: Timeline,
+    lags: Sequence[str],
+    statistics: Mapping[str, Statistic],
+    means_so_far: Mapping[str, str],
 ) -> DataFrame:
     """Per slice and from one pass: the values ``_carried`` over from the slice before, and ``_overall`` statistics."""
     slice_key = [timeline.entity, "_slice_period", "_slice"]
@@ -77,14 +84,19 @@ def _across_slices(
         F.count("*"),
         *(F.max_by(column, timeline.tiebreak).alias(f"_last_{column}") for column in lags),
         *aggregates(statistics),
+        *(F.sum(column).alias(f"_sum_{name}") for name, column in means_so_far.items()),
+        *(F.count(column).alias(f"_count_{name}") for name, column in means_so_far.items()),
     )
     # The entity's own row has no slice and sorts last.
     slices = Window.partitionBy(timeline.entity).orderBy(F.isnull("_slice"), "_slice_period", "_slice")
     whole = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy(timeline.entity).orderBy(F.isnull("_slice"), "_slice_period")
+    totals = {name: [F.sum(f"_{part}_{name}").over(so_far) for part in ("sum", "count")] for name in means_so_far}
     return summed.select(
         *slice_key,
         *(F.lag(f"_last_{column}").over(slices).alias(f"_carried_{column}") for column in lags),
         *(F.last(name).over(whole).alias(f"_overall_{name}") for name in statistics),
+        *(F.try_divide(*totals[name]).alias(f"_overall_{name}") for name in means_so_far),
     ).where("_slice IS NOT NULL")
 
 
@@ -93,13 +105,19 @@ def _either(condition: Column, if_true: str, otherwise: str) -> Column:
 
 
 def _within(
-    keys: Sequence[str], timeline: Timeline, lags: Sequence[str], statistics: Mapping[str, Statistic]
+    keys: Sequence[str],
+    timeline: Timeline,
+    lags: Sequence[str],
+    statistics: Mapping[str, Statistic],
+    means_so_far: Mapping[str, str],
 ) -> dict[str, Column]:
     ordered = Window.partitionBy(*keys).orderBy(timeline.period, timeline.tiebreak)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    so_far = Window.partitionBy(*keys).orderBy(timeline.period)
     return {
         **{column + LAG_SUFFIX: F.lag(column).over(ordered) for column in lags},
         **{name: function(value, whole) for name, (function, value) in statistics.items()},
+        **{name: F.avg(column).over(so_far) for name, column in means_so_far.items()},
     }
 
 

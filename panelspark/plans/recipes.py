@@ -70,6 +70,16 @@ def training_features(cleaned: DataFrame, key: str) -> DataFrame:
     return _zero_lags(history).withColumns(_features("", TRAINING_EPSILON)).select(key, *FIELDS)
 
 
+def point_in_time_features(panel: DataFrame, key: str) -> DataFrame:
+    """The fields of every complete row of a panel with continents, as they were known at the end of its year.
+
+    Nothing is cleaned, so that the scores stay the real ones, and a country's mean leaves out later years.
+    """
+    history = add_history(panel, by_country(key), LAGGED, means_so_far={"country_economy_mean": "economy"})
+    derived = _zero_lags(history).withColumns(_features("", TRAINING_EPSILON))
+    return drop_incomplete(derived, [TARGET, *FEATURES]).select(key, "country", YEAR, *FIELDS)
+
+
 def both_feature_versions(panel: DataFrame, key: str) -> DataFrame:
     """The rows that serving keeps, with the training features and ``served_<feature>``, from one shuffle."""
     served = "served_"

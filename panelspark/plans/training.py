@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.ml import splitting
+from panelspark.ml.backtesting import walk_forward_ridge
 from panelspark.ml.encoding import CategoryEncoder, RangeScaler, learn_categories, list_indicators, one_hot
 from panelspark.ml.evaluation import add_residuals, regression_metrics, sorted_curve
 from panelspark.ml.learners import LEARNERS, Learner, TreeLearner
@@ -15,12 +16,13 @@ from panelspark.ml.tuning import cross_validate_ridge
 from panelspark.operators.columns import drop_incomplete, stack
 from panelspark.operators.joins import small_table
 from panelspark.operators.ordering import ordered_head
-from panelspark.plans.features import build_training_feature_sets
-from panelspark.schema import FEATURE_SETS, FEATURES, PREDICTION, SERVED_CONTINENTS, TARGET
+from panelspark.plans.features import build_training_feature_sets, read_located_panel
+from panelspark.plans.recipes import point_in_time_features
+from panelspark.schema import FEATURE_SETS, FEATURES, PREDICTION, SERVED_CONTINENTS, TARGET, YEAR
 from panelspark.session import concurrently
 from panelspark.sources.csv_files import read_feature_set
 from panelspark.sources.tables import read_feature_rows, read_predictions, read_raw_feature_rows
-from panelspark.workspace import store, unused_folder, write_table
+from panelspark.workspace import scratch_scope, stage, store, unused_folder, write_table
 
 
 def one_hot_fitted(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -153,6 +155,22 @@ def tune_ridge_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return errors.withColumn("alpha", F.col("alpha").cast("int"))
 
 
+def backtest_by_year(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The error of ridge regression in each year of the panel but the first, when it knows only earlier years.
+
+    A random split flatters a model, whose features and training rows then know the future. Each tested row is
+    written to ``predictions`` with its country, year and residual.
+    """
+    folder = unused_folder(spark, output_dir)
+    with scratch_scope():
+        rows = stage(point_in_time_features(read_located_panel(spark, data_dir), "row_id"))
+        tested = add_residuals(walk_forward_ridge(rows, FEATURES, "continent", TARGET, YEAR))
+        columns = ("row_id", "country", YEAR, "n_train", TARGET, PREDICTION, "residual")
+        stored = store(tested.select(*columns), f"{folder}/predictions")
+    metrics = regression_metrics(stored, [YEAR, "n_train"])
+    return metrics.select(YEAR, "n_train", F.col("n_rows").alias("n_test"), "rmse", "r2")
+
+
 def compare_models(
     features: DataFrame, output_dir: str | None = None, learners: Mapping[str, Learner] = LEARNERS
 ) -> DataFrame:

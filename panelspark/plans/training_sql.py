@@ -1,7 +1,7 @@
 """What the encoding and splitting jobs return, in DuckDB's SQL."""
 
-from panelspark.plans.shared_sql import FEATURE_ROWS, IS_TEST
-from panelspark.schema import SERVED_CONTINENTS
+from panelspark.plans.shared_sql import FEATURE_ROWS, FIELD_LIST, IS_TEST, PANEL, PREVIOUS, RATIOS, each, with_continent
+from panelspark.schema import FIELDS, SERVED_CONTINENTS
 
 ONE_HOT_FITTED = """
 SELECT row_id, 'continent_' || category AS indicator_name,
@@ -27,3 +27,14 @@ bounds AS (
     FROM sides WHERE NOT is_test)
 SELECT row_id, is_test, (y - lo) / span AS scaled_score, (y - lo) / span * span + lo AS restored_score
 FROM sides, bounds"""
+
+POINT_IN_TIME_FEATURES = f"""
+WITH {PANEL},
+derived AS (
+    SELECT *, {RATIOS}, health * economy AS health_x_economy,
+        {each(f"coalesce({PREVIOUS}, 0)", ["economy", "health"], " * ")} AS economy_t1_x_health_t1,
+        {each(f"coalesce({PREVIOUS}, 0)", ["family", "freedom"], " * ")} AS family_t1_x_freedom_t1,
+        avg(economy) OVER (PARTITION BY country ORDER BY report_year) AS country_economy_mean,
+        health * country_economy_mean AS health_x_country_economy_mean
+    FROM {with_continent("named")})
+SELECT row_id, country, report_year, {FIELD_LIST} FROM derived WHERE {each("# IS NOT NULL", FIELDS, " AND ")}"""
