@@ -63,12 +63,21 @@ def test_an_empty_batch_creates_an_empty_table(spark, table):
 def test_postgresql_gets_an_insert_on_conflict(spark):
     table = JdbcTable(spark, "jdbc:postgresql://db.example.org/scores", "results", RULE)
 
-    assert table.upsert_sql(batch(spark).drop("label"), "staged") == (
+    assert table.upsert_sql(batch(spark).drop("label"), "staged") == [
         'INSERT INTO results AS t ("k", "version", "x", "since") '
-        'SELECT s."k", s."version", s."x", s."since" FROM staged s '
+        'SELECT DISTINCT s."k", s."version", s."x", CAST(s."since" AS TIMESTAMP) FROM staged s '
         'ON CONFLICT ("k") DO UPDATE SET "version" = EXCLUDED."version", "x" = EXCLUDED."x" '
         'WHERE (t."version" IS NULL OR EXCLUDED."version" > t."version")'
-    )
+    ]
+
+
+def test_other_databases_get_a_merge(spark):
+    table = JdbcTable(spark, "jdbc:db2://db.example.org/scores", "results", RULE)
+
+    assert table.upsert_sql(batch(spark).drop("label", "version"), "staged") == [
+        'MERGE INTO results t USING staged s ON t."k" = s."k" WHEN MATCHED THEN UPDATE SET "x" = s."x" '
+        'WHEN NOT MATCHED THEN INSERT ("k", "x", "since") VALUES (s."k", s."x", CAST(s."since" AS TIMESTAMP))'
+    ]
 
 
 def stored_rows(folder) -> int:
