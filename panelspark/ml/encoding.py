@@ -1,14 +1,15 @@
 """Pipeline stages that are learned once and saved with the model, so that serving encodes as training did."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.param import Param, Params, TypeConverters
-from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelspark.operators.cleaning import fill_constant
 from panelspark.operators.joins import lookup
 from panelspark.operators.ordering import distinct_values
 
@@ -69,6 +70,30 @@ class CategoryEncoder(Transformer, HasInputCol, DefaultParamsReadable, DefaultPa
         return one_hot(dataset, self.getInputCol(), self.columns())
 
 
+class ZeroFiller(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Puts 0 in place of nulls, for a model that was trained that way."""
+
+    @classmethod
+    def of(cls, columns: Sequence[str]) -> "ZeroFiller":
+        return cls()._set(inputCols=list(columns))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return fill_constant(dataset, self.getInputCols())
+
+
+class Formula(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds the value of a SQL expression."""
+
+    expression = Param(Params._dummy(), "expression", "the expression", TypeConverters.toString)
+
+    @classmethod
+    def of(cls, expression: str, output: str) -> "Formula":
+        return cls()._set(expression=expression, outputCol=output)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return dataset.withColumn(self.getOutputCol(), F.expr(self.getOrDefault(self.expression)))
+
+
 class RangeScaler(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Maps a learned range onto 0 to 1 without clipping. Unlike MLlib's scaler, it has an inverse."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelspark.ml import splitting
-from panelspark.ml.encoding import CategoryEncoder
+from panelspark.ml.encoding import CategoryEncoder, ZeroFiller
 from panelspark.ml.learners import BoostedTrees, Learner, TreeLearner
 from panelspark.ml.symmetric_trees import MissingModelError, SymmetricTrees
 from panelspark.ml.training_set import TrainingSet
@@ -48,7 +48,8 @@ class FittedModel:
     def fields(self) -> list[str]:
         """A saved model knows its numeric inputs from the stage that fills them. Others take the standard fields."""
         first = self.pipeline.stages[0]
-        needed = [*first.getInputCols(), "continent", TARGET] if isinstance(first, ImputerModel) else FIELDS
+        is_filler = isinstance(first, (ImputerModel, ZeroFiller))
+        needed = [*first.getInputCols(), "continent", TARGET] if is_filler else FIELDS
         return [name for name in dict.fromkeys([*FIELDS, *needed]) if name in needed]
 
     @property
@@ -97,10 +98,10 @@ class Experiment:
         models = dict(zip(distinct, concurrently(self.spark, *(partial(self.fit, learner) for learner in distinct))))
         return {name: models[learner] for name, learner in learners.items()}
 
-    def save(self, model: FittedModel, path: str) -> FittedModel:
-        """Save a model for serving and return it as reloaded. It fills null features with training medians."""
-        imputer = Imputer(strategy="median", inputCols=self.numeric, outputCols=self.numeric).fit(self.train_rows)
-        PipelineModel([imputer, *model.pipeline.stages]).save(path)
+    def save(self, model: FittedModel, path: str, filler: ZeroFiller | None = None) -> FittedModel:
+        """Save a model for serving and return it as reloaded. By default, null features become training medians."""
+        imputer = Imputer(strategy="median", inputCols=self.numeric, outputCols=self.numeric)
+        PipelineModel([filler or imputer.fit(self.train_rows), *model.pipeline.stages]).save(path)
         return FittedModel(PipelineModel.load(path))
 
     def coefficients(self, model: FittedModel) -> DataFrame:
