@@ -5,22 +5,25 @@ A learner takes a ``TrainingSet`` and returns the fitted pipeline stages that tu
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol, runtime_checkable
 
 import numpy as np
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.regression import GBTRegressor, GeneralizedLinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelspark.ml.encoding import RangeScaler
+from panelspark.ml.encoding import Formula, RangeScaler
 from panelspark.ml.linear import LinearModel, Scatter, UnfinishedFitError
 from panelspark.ml.splitting import SEED
 from panelspark.ml.training_set import TrainingSet
 from panelspark.schema import PREDICTION
+from panelspark.session import concurrently
 
 # MLlib grows no tree deeper than this.
 GREATEST_DEPTH = 30
+GROVE_HISTOGRAM_MB = 64
 LOGIT_GAP = 1e-6
 
 
@@ -112,28 +115,46 @@ def _logit_gap(fitted: DataFrame, predictors: Sequence[str]) -> float:
 
 @dataclass(frozen=True)
 class Forest:
-    """The mean of fully grown trees on bootstrap samples, with every predictor open at each split."""
+    """The mean of fully grown trees on bootstrap samples, with every predictor open at each split.
+
+    In MLlib, every partition of the rows fills and shuffles a histogram for every node. Full trees have about as
+    many nodes as rows, so further partitions repeat the work rather than share it. The rows are therefore packed
+    tightly, and the trees are dealt into ``groves`` that grow side by side, each on all rows.
+    """
 
     trees: int = 100
     depth: int = GREATEST_DEPTH
     min_leaf_rows: int = 1
     seed: int = SEED
+    groves: int = 8
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
-        forest = RandomForestRegressor(
-            numTrees=self.trees,
+        """The last stage is a pipeline of the groves and their mean."""
+        vectors, sizes = training.packed_vectors(), np.bincount(np.arange(self.trees) % self.groves)
+        # MLlib adds the partition's number to a seed, so neighbouring seeds would share their draws.
+        seeds = np.random.SeedSequence(self.seed).generate_state(len(sizes)).tolist()
+        outputs = [f"_grove_{number}" for number in range(len(sizes))]
+        fits = (partial(self._grove(*settings).fit, vectors) for settings in zip(sizes.tolist(), seeds, outputs))
+        # Averaging the differences from one grove keeps a value on which all agree free of rounding.
+        gaps = " + ".join(f"{size} * ({output} - {outputs[0]})" for size, output in zip(sizes, outputs))
+        mean = Formula.of(f"{outputs[0]} + ({gaps}) / {self.trees}", PREDICTION)
+        return [training.assembler, PipelineModel([*concurrently(vectors.sparkSession, *fits), mean])]
+
+    def importances(self, training: TrainingSet, trees: Transformer) -> dict[str, float]:
+        return _shares(training, sum(it.getNumTrees * it.featureImportances.toArray() for it in trees.stages[:-1]))
+
+    def _grove(self, trees: int, seed: int, output: str) -> RandomForestRegressor:
+        return RandomForestRegressor(
+            numTrees=trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.min_leaf_rows,
             featureSubsetStrategy="all",
             # Rows remember their nodes, so that the growing trees need not be sent along with every task.
             cacheNodeIds=True,
-            seed=self.seed,
-            predictionCol=PREDICTION,
+            maxMemoryInMB=GROVE_HISTOGRAM_MB,
+            seed=seed,
+            predictionCol=output,
         )
-        return [training.assembler, forest.fit(training.vectors())]
-
-    def importances(self, training: TrainingSet, trees: Transformer) -> dict[str, float]:
-        return _shares(training, trees.featureImportances.toArray())
 
 
 @dataclass(frozen=True)

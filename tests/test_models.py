@@ -141,7 +141,7 @@ def test_dependent_and_constant_predictors_do_not_change_a_fit(spark, name):
     assert_rows(predictions("a", "b", "sum", "flat"), rows_of(predictions("a", "b")), 1e-7)
 
 
-@pytest.mark.parametrize("name", ["least_squares", "ridge", "lasso", "fractional_logit"])
+@pytest.mark.parametrize("name", ["least_squares", "ridge", "lasso", "fractional_logit", "forest"])
 def test_a_constant_label_is_predicted_exactly(spark, small_dir, name):
     experiment = Experiment(read_feature_rows(spark, small_dir).withColumn(TARGET, F.lit(5.1)))
 
@@ -175,7 +175,8 @@ def test_tree_models_beat_least_squares_from_ten_thousand_training_rows_on(spark
     models = experiment.fit_all(learners)
 
     assert design.train.sum() >= 10_000
-    assert min(tree.depth for tree in models["forest"].last_stage.trees) > 12
+    depths = [tree.depth for grove in models["forest"].last_stage.stages[:-1] for tree in grove.trees]
+    assert len(depths) == 16 and min(depths) > 12
     for name, model in models.items():
         rmse = regression_metrics(model.score(experiment.test_rows)).first().rmse
         assert rmse < design.errors(design.least_squares())[0], name
@@ -190,6 +191,17 @@ def test_the_settings_of_the_tree_models():
     assert LEARNERS["boosted_min_leaf"] == LEARNERS["boosted_hist"] == min_leaf
 
 
+def test_a_saved_forest_is_the_plain_mean_of_different_trees(spark, small_dir, tmp_path):
+    experiment = Experiment(read_feature_rows(spark, small_dir))
+    model = experiment.save(experiment.fit(Forest(trees=3, groves=2)), f"{tmp_path}/model")
+
+    trees = [tree for grove in model.last_stage.stages[:-1] for tree in grove.trees]
+    rows = model.pipeline.transform(experiment.test_rows).collect()
+    votes = np.array([[tree.predict(row.features) for row in rows] for tree in trees])
+    assert len(np.unique(votes, axis=0)) == 3
+    assert [row[PREDICTION] for row in rows] == pytest.approx(votes.mean(axis=0))
+
+
 def test_a_seed_gives_one_forest_however_the_input_is_partitioned(spark, medium_dir):
     def predictions(partitions):
         experiment = Experiment(read_feature_rows(spark, medium_dir).repartition(partitions))
