@@ -1,6 +1,6 @@
 """Finds the licence of every file in a tree, with built-in DataFrame functions only.
 
-Passages that speak of licensing are compared with templates by the cosine of their sparse TF-IDF vectors. A file
+The passages of a file are compared with templates by the cosine of their sparse TF-IDF vectors. A file
 that declares no licence of its own inherits that of the nearest folder above it that has a licence file.
 
 Terms are words and pairs of words. Their inverse frequencies are taken over the licences, so a term weighs as much
@@ -8,6 +8,7 @@ as it tells licences apart, and a file's verdict does not depend on which other
 """
 
 import json
+from collections import Counter
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,13 +24,14 @@ UNRECOGNISED = "NOASSERTION"
 # Open licences, too, begin by reserving all rights, so this verdict yields to any other.
 RESERVATION = "LicenseRef-Proprietary"
 
-# Only a passage with one of these can be a licence notice.
-CUE = (
-    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|creative commons"
-    r"|\bcc(?:0|[ -]by)\b"
-)
 LICENSE_FILE = r"(?i)(?:^|/)(?:(?:un)?licen[cs]e|copying)(?:[-_][\w-]+(?:\.\d+)*|\.lesser)?(?:\.(?:txt|md|rst))?$"
 
+# In lower case, the German word "mit" would be the name MIT. It is that name only next to a word such as "license".
+_GERMAN_MIT = (
+    r"[Mm]it(?!\p{L}|[ \t_-]+(?i:licen))(?<!\p{L}...)"
+    r"""(?<!(?i:licen[cs]e|identifier|under|under the)[ \t:="'(_-]{1,20}...)"""
+)
+_DIGITS = 6
 _COMMENT = r"(?m)(?:^[ \t]*(?:#|//|--|;|%)[^\n]*\n?)++|/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)"
 _BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?]) +")
 
@@ -54,13 +56,16 @@ def scan_licenses(
     inherits nothing. Repeated rows and rows with a null or repeated id or path are files like any other. Other
     columns are ignored, whatever their names, and an empty table gives an empty result.
     """
+    index = _template_index(files.sparkSession, templates)
+    has_cue = _has_any_term(_cues(index, min_similarity))
     rows = files.select(named(id_column), named(path_column).cast("string"), text_or_empty(text_column))
     rows = rows.toDF("id", "path", "text").withColumn("is_license_file", F.col("path").rlike(LICENSE_FILE))
-    rows = stage(rows.withColumns({"file": F.monotonically_increasing_id(), "passages": _passages()}).drop("text"))
+    rows = stage(rows.withColumns({"file": F.monotonically_increasing_id(), "text": F.when(has_cue, F.col("text"))}))
 
-    matches = _best_matches(rows, templates, min_similarity)
+    passages = _passages(rows.where("text IS NOT NULL"))
+    matches = _best_matches(passages.where(has_cue), index, len(templates), min_similarity)
     unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
-    declared = rows.drop("passages").join(matches, "file", "left")
+    declared = rows.drop("text").join(matches, "file", "left")
     declared = stage(declared.withColumns({"license": F.coalesce("license", unrecognised), "folder": _folder()}))
 
     origin = F.when(F.col("is_license_file"), "license_file").otherwise("header")
@@ -69,21 +74,51 @@ def scan_licenses(
     return judged.select(F.col("id").alias(id_column), "path", "verdict.*")
 
 
-def _passages() -> Column:
-    """The comments, paragraphs, lines and sentences that have a cue, and the whole text of a licence file."""
+def _cues(index: DataFrame, min_similarity: float) -> set[str]:
+    """Terms of which a passage must have one to reach ``min_similarity`` with any template.
+
+    A cosine is at most the length of the part of the template's unit vector that the passage shares. So terms are
+    left out while they stay too short together in every template. Any order is exact; short words are tried first,
+    as they are common in other texts.
+    """
+    cues, left_out, bound = set(), Counter(), max(min_similarity - 10**-_DIGITS, 0) ** 2
+    for row in sorted(index.collect(), key=lambda it: (len(it.term) + max(map(len, it.term.split())), it.term)):
+        squares = {posting.template: posting.weight**2 for posting in row.postings}
+        if all(left_out[template] + square < bound for template, square in squares.items()):
+            left_out.update(squares)
+        else:
+            cues.add(row.term)
+    return cues
+
+
+def _has_any_term(terms: set[str]) -> Column:
+    wanted = F.split(F.lit("\n".join(sorted(terms))), "\n")
+    return F.exists(F.array(_words()), lambda words: F.arrays_overlap(_terms(words), wanted))
+
+
+def _passages(rows: DataFrame) -> DataFrame:
+    """The comments, paragraphs, lines and sentences of each ``file``, and the whole text of a licence file."""
     whole = F.array(F.when(F.col("is_license_file"), F.col("text")))
     parts = F.concat(whole, F.regexp_extract_all("text", F.lit(_COMMENT), 0), *(F.split("text", it) for it in _BREAKS))
-    return F.when(F.col("text").rlike(CUE), F.array_distinct(F.filter(parts, lambda part: part.rlike(CUE))))
+    return rows.select("file", F.posexplode(F.array_distinct(F.array_compact(parts))).alias("passage", "text"))
+
+
+def _words() -> Column:
+    told_apart = F.regexp_replace("text", _GERMAN_MIT, "$0$0")
+    spelled_alike = F.replace(F.lower(told_apart), F.lit("licenc"), F.lit("licens"))
+    return F.regexp_extract_all(spelled_alike, F.lit(r"\p{L}+|\p{N}+(?:\.\p{N}+)?"), 0)
+
+
+def _terms(words: Column) -> Column:
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.concat(a, F.lit(" "), b))
+    return F.concat(words, F.array_compact(pairs))
 
 
 def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     """Each text's distinct terms with their damped frequency ``tf``. They are counted by sorting, within the row."""
-    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+|\p{N}+(?:\.\p{N}+)?"), 0)
-    spelled_alike = F.transform(words, lambda word: F.replace(word, F.lit("licenc"), F.lit("licens")))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
     steps = {
-        "words": spelled_alike,
-        "terms": F.sort_array(F.concat("words", F.array_compact(pairs))),
+        "words": _words(),
+        "terms": F.sort_array(_terms(F.col("words"))),
         "ends": F.array_compact(F.transform("terms", lambda it, i: F.when(~it.eqNullSafe(F.get("terms", i + 1)), i))),
     }
     for name, value in steps.items():
@@ -113,16 +148,16 @@ def _idf(n_licenses: int, n_with_term: Column) -> Column:
     return F.log((n_licenses + 1) / n_with_term)
 
 
-def _best_matches(rows: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
+def _best_matches(passages: DataFrame, index: DataFrame, n_licenses: int, min_similarity: float) -> DataFrame:
     """The ``license`` and ``similarity`` of each ``file`` with a passage that is close enough to a template.
 
     A term that no template has weighs as much as one that half of the licences have. It lengthens the passage's
     vector, but a few names and years do not drown a notice.
     """
-    passages = rows.select("file", F.posexplode("passages").alias("passage", "text"))
-    terms = _term_frequencies(passages, "file", "passage")
-    terms = lookup(terms, _template_index(rows.sparkSession, templates), ["term"])
-    weight = F.col("tf") * F.coalesce("idf", _idf(len(templates), F.lit(len(templates) / 2)))
+    # A passage is smaller than its products with the templates, so it is shuffled in their place.
+    passages = passages.repartition("file", "passage")
+    terms = lookup(_term_frequencies(passages, "file", "passage"), index, ["term"])
+    weight = F.col("tf") * F.coalesce("idf", _idf(n_licenses, F.lit(n_licenses / 2)))
 
     # A posting without a template multiplies each weight by itself, so one aggregation also yields the norm.
     itself = F.struct(F.lit(-1).alias("template"), F.lit("").alias("license"), weight.alias("weight"))
@@ -134,7 +169,7 @@ def _best_matches(rows: DataFrame, templates: Mapping[str, Sequence[str]], min_s
     nearest = F.min(F.when(is_template, F.struct(F.round(-F.col("product"), 9).alias("loss"), "license")))
     norm = F.sqrt(F.max(F.when(~is_template, F.col("product"))))
     scored = sums.groupBy("file", "passage").agg(nearest.alias("nearest"), norm.alias("norm"))
-    similarity = F.round(-F.col("nearest.loss") / F.col("norm"), 6).alias("similarity")
+    similarity = F.round(-F.col("nearest.loss") / F.col("norm"), _DIGITS).alias("similarity")
     close = scored.select("file", "nearest.license", similarity).where(F.col("similarity") >= min_similarity)
     order = F.struct(F.col("license") == RESERVATION, -F.col("similarity"), "license")
     best = close.groupBy("file").agg(F.min_by(F.struct("license", "similarity"), order).alias("best"))
