@@ -33,7 +33,8 @@ _GERMAN_MIT = (
 )
 _DIGITS = 6
 _COMMENT = r"(?m)(?:^[ \t]*(?:#|//|--|;|%)[^\n]*\n?)++|/\*(?s:.*?)(?:\*/|\z)|<!--(?s:.*?)(?:-->|\z)"
-_BREAKS = (r"\n[^\p{L}\p{N}\n]*\n", r"\n", r"\n|(?<=[.!?]) +")
+_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+_BREAKS = (_PARAGRAPH_BREAK, r"\n", r"\n|(?<=[.!?]) +")
 
 
 def scan_licenses(
@@ -56,13 +57,15 @@ def scan_licenses(
     inherits nothing. Repeated rows and rows with a null or repeated id or path are files like any other. Other
     columns are ignored, whatever their names, and an empty table gives an empty result.
     """
-    index = _template_index(files.sparkSession, templates)
+    known = _template_table(files.sparkSession, templates)
+    index, (longest,) = _template_index(known, len(templates)), known.agg(F.max(F.size(_words()))).first()
     has_cue = _has_any_term(_cues(index, min_similarity))
     rows = files.select(named(id_column), named(path_column).cast("string"), text_or_empty(text_column))
     rows = rows.toDF("id", "path", "text").withColumn("is_license_file", F.col("path").rlike(LICENSE_FILE))
     rows = stage(rows.withColumns({"file": F.monotonically_increasing_id(), "text": F.when(has_cue, F.col("text"))}))
 
-    passages = _passages(rows.where("text IS NOT NULL"))
+    texts = rows.where("text IS NOT NULL")
+    passages = _passages(texts).unionByName(_paragraph_runs(texts, longest or 1))
     matches = _best_matches(passages.where(has_cue), index, len(templates), min_similarity)
     unrecognised = F.when(F.col("is_license_file"), UNRECOGNISED)
     declared = rows.drop("text").join(matches, "file", "left")
@@ -103,6 +106,25 @@ def _passages(rows: DataFrame) -> DataFrame:
     return rows.select("file", F.posexplode(F.array_distinct(F.array_compact(parts))).alias("passage", "text"))
 
 
+def _paragraph_runs(rows: DataFrame, n_words: int) -> DataFrame:
+    """Every run of two or more paragraphs over which a text of ``n_words`` can stretch, numbered below zero.
+
+    The text may begin and end inside a paragraph, so only the words between the first and the last one count.
+    """
+    split = F.posexplode(F.split("text", _PARAGRAPH_BREAK)).alias("number", "text")
+    paragraphs = rows.where(F.col("text").rlike(_PARAGRAPH_BREAK)).select("file", split)
+    paragraphs = paragraphs.withColumn("size", F.size(_words())).where("size > 0")
+    in_file = Window.partitionBy("file")
+    paragraphs = paragraphs.withColumn("start", F.sum("size").over(in_file.orderBy("number")) - F.col("size"))
+
+    first = F.lag("text").over(in_file.orderBy("start"))
+    rest = F.collect_list("text").over(in_file.orderBy("start").rangeBetween(0, n_words - 1))
+    runs = paragraphs.select("file", "start", first.alias("first"), rest.alias("rest")).where("start > 0")
+    runs = runs.withColumn("length", F.explode(F.sequence(F.lit(1), F.size("rest"))))
+    text = F.concat_ws("\n", "first", F.slice("rest", 1, F.col("length")))
+    return runs.select("file", (-F.col("start") * n_words - F.col("length")).alias("passage"), text.alias("text"))
+
+
 def _words() -> Column:
     told_apart = F.regexp_replace("text", _GERMAN_MIT, "$0$0")
     spelled_alike = F.replace(F.lower(told_apart), F.lit("licenc"), F.lit("licens"))
@@ -131,14 +153,18 @@ def _term_frequencies(texts: DataFrame, *keys: str) -> DataFrame:
     return texts.select(*keys, F.inline(F.transform("ends", counted)))
 
 
-def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per ``term``, its ``idf`` and its ``postings``: its weight in each template's unit vector."""
+def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The ``license`` and ``text`` of each numbered ``template``, with every licence's SPDX tag among them."""
     listed = [(name, it) for name, texts in templates.items() for it in (*texts, f"SPDX-License-Identifier: {name}")]
     numbered = F.posexplode(F.from_json(F.lit(json.dumps(listed)), "array<array<string>>")).alias("template", "pair")
-    table = spark.range(1, numPartitions=1).select(numbered).selectExpr("*", "pair[0] AS license", "pair[1] AS text")
+    return spark.range(1, numPartitions=1).select(numbered).selectExpr("*", "pair[0] AS license", "pair[1] AS text")
+
+
+def _template_index(table: DataFrame, n_licenses: int) -> DataFrame:
+    """Per ``term``, its ``idf`` and its ``postings``: its weight in each template's unit vector."""
     terms = _term_frequencies(table, "template", "license")
-    n_licenses = F.size(F.collect_set("license").over(Window.partitionBy("term")))
-    terms = terms.withColumn("idf", _idf(len(templates), n_licenses)).withColumn("weight", F.col("tf") * F.col("idf"))
+    n_with_term = F.size(F.collect_set("license").over(Window.partitionBy("term")))
+    terms = terms.withColumn("idf", _idf(n_licenses, n_with_term)).withColumn("weight", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("template")))
     postings = F.collect_list(F.struct("template", "license", "weight")).alias("postings")
     return stage(terms.withColumn("weight", F.col("weight") / norm).groupBy("term", "idf").agg(postings))
