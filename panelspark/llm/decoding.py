@@ -16,7 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 
 # Twelve bytes, the length of the shortest secret with its key, take sixteen characters.
-_BASE64_RUN = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
+_MIN_DIGITS = 16
+# Lines of any width and indentation that may be one value, and the pieces of them that may be values of their own.
+_BASE64_RUN = re.compile(
+    r"(?<![\w+/-])[\w+/-]++(?:(?:[ \t]*+\r?\n[ \t]*+[\w+/-]++)++|(?<=[\w+/-]{16}))={0,2}", re.ASCII
+)
+_BASE64_PIECE = re.compile(r"[\w+/-]{16,}+(?:(?<=[\w+/-]{60})\r?\n[\w+/-]++)*+={0,2}", re.ASCII)
 _ORDINARY_WORD = re.compile(r".[a-z_-]*")
 _PERCENT_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}")
 _FORM_ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\+")
@@ -123,19 +128,29 @@ def _unicode_character(match: re.Match) -> str:
 
 
 def _base64_runs(text: str) -> Iterator[Decoded]:
-    """Runs in either alphabet, even across wrapped lines. All four alignments are tried, as a run may have a prefix."""
+    """Runs in either alphabet. Adjacent lines may be one wrapped value or several values, and are read both ways."""
     for run in _BASE64_RUN.finditer(text):
-        if _ORDINARY_WORD.fullmatch(run[0]):
-            continue
-        characters = np.frombuffer(run[0].rstrip("=").encode(), np.uint8)
-        places = np.flatnonzero(characters > 0x20)
-        digits, places = characters[places].tobytes(), places + run.start()
-        for skip in range(4):
-            size = (len(digits) - skip) * 3 // 4
-            decoded = base64.urlsafe_b64decode(digits[skip : skip + (4 * size + 2) // 3] + b"==")
-            first_digits = skip + np.arange(size) * 4 // 3
-            lasts = np.append(places[first_digits[:-1] + 1], run.end() - 1)
-            yield decoded.decode("latin-1"), places[first_digits], lasts
+        yield from _base64_alignments(run, run.end())
+        for piece in _BASE64_PIECE.finditer(text, *run.span()):
+            if piece.span() != run.span():
+                yield from _base64_alignments(piece, run.end())
+
+
+def _base64_alignments(piece: re.Match, run_end: int) -> Iterator[Decoded]:
+    """All four alignments are tried, as a run may have a prefix. A run's last byte also stands for its padding."""
+    joined = "".join(piece[0].split())
+    digits = joined.rstrip("=").encode()
+    if len(digits) < _MIN_DIGITS or _ORDINARY_WORD.fullmatch(joined):
+        return
+    places = np.flatnonzero(np.frombuffer(piece[0].encode(), np.uint8) > 0x20) + piece.start()
+    for skip in range(4):
+        size = (len(digits) - skip) * 3 // 4
+        decoded = base64.urlsafe_b64decode(digits[skip : skip + (4 * size + 2) // 3] + b"==")
+        first_digits = skip + np.arange(size) * 4 // 3
+        lasts = places[first_digits + 1]
+        if piece.end() == run_end:
+            lasts[-1] = run_end - 1
+        yield decoded.decode("latin-1"), places[first_digits], lasts
 
 
 def _compressed_streams(text: str, room: Callable[[], int]) -> Iterator[Decoded]:

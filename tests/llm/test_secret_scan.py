@@ -80,6 +80,26 @@ def test_a_secret_inside_wrapped_base64_gets_a_tight_span():
     assert end - start < 60 and [found[0] for found in scan(text[start:end].replace("\n", ""))] == ["access"]
 
 
+@pytest.mark.parametrize("width", [4, 15, 30, 40, 64, 76])
+@pytest.mark.parametrize("line_break", ["\n", "\n    ", " \r\n\t"])
+def test_base64_is_joined_at_any_width_and_indentation(width, line_break):
+    for offset in range(228):
+        digits = b64(f"{'.' * offset}{ACCESS_KEY}{'.' * 60}")
+        text = "data: |" + "".join(line_break + digits[at : at + width] for at in range(0, len(digits), width))
+
+        ((kind, start, end, _),) = scan(text)
+
+        assert kind == "access"
+        assert "".join(text[start:end].split()) == digits[offset * 4 // 3 : (offset + 19) * 4 // 3 + 2]
+
+
+def test_base64_values_on_adjacent_lines_keep_their_own_spans():
+    value = b64(ACCESS_KEY + "X")
+    text = f"  {value}\n  {value}"
+
+    assert [text[start:end] for _, start, end, _ in scan(text)].count(value) == 2
+
+
 def test_base64_is_found_after_a_prefix_and_at_every_place_that_repeats_it():
     assert [found[0] for found in scan(f"https://example.org/ab/{b64(SECRET)} and {b64(SECRET)}")] == ["assign"] * 2
 
