@@ -6,12 +6,14 @@ patterns and decoders apply to.
 
 import base64
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
@@ -42,60 +44,151 @@ _INFLATERS = {
     "bzip2": bz2.BZ2Decompressor,
     "xz": lzma.LZMADecompressor,
 }
+_BLOCK_BYTES = 1 << 10
+_PIECE_BYTES = 1 << 20
+_MIN_WINDOW = 1 << 16
+# Base64 nested to any depth, in all its alignments and readings, decodes to less than this many times its length.
+_ROOM_PER_INFLATED_BYTE = 64
+
+# No gzip or zlib stream inflates further than this. What does, and is large as well, is a decompression bomb.
+MAX_EXPANSION = 1032
 
 # What a decoder finds: a text, and for each of its characters the first and last one of the input that it stands for.
 Decoded = tuple[str, np.ndarray, np.ndarray]
 
 
+class _Stream(NamedTuple):
+    """Compressed ``data`` that begins at ``start`` of a layer and inflates to ``size`` bytes, or more if a bomb."""
+
+    kind: str
+    data: memoryview
+    start: int
+    size: int
+    is_complete: bool
+    is_bomb: bool
+
+
 @dataclass(frozen=True)
 class Layer:
-    """A text that ``encodings``, outermost first, were hiding. One that ``is_too_large`` was left unread."""
+    """A text that ``encodings``, outermost first, were hiding. One that ``is_too_large`` was not read to its end.
+
+    ``starts`` and ``ends`` are places in the original text, or in the window of inflated text that the layer comes
+    from. All of such a layer stands for the span of the outermost ``stream``, which has grown by ``expansion``.
+    """
 
     text: str
     starts: np.ndarray
     ends: np.ndarray
     encodings: tuple[str, ...] = ()
     is_too_large: bool = False
+    stream: tuple[int, int] | None = None
+    expansion: float = 1.0
 
     def origin(self, start: int, end: int) -> tuple[int, int]:
         """The span of the original text from which a span of this layer was decoded."""
-        return int(self.starts[start]), int(self.ends[end - 1])
+        return self.stream or (int(self.starts[start]), int(self.ends[end - 1]))
 
 
 def layers(text: str, budget: int) -> Iterator[Layer]:
-    """The text itself, then all that can be decoded from it, shallow layers first, until nothing new appears.
+    """The text itself, then all that can be decoded from it, until nothing new appears.
 
     A layer with the content and origin of an earlier one is skipped. That ends cycles, such as an archive that
-    contains itself, and merges paths, such as two kinds of escapes undone in either order. ``budget`` bounds
-    the decoded characters, so that a decompression bomb cannot exhaust the task.
+    contains itself, and merges paths, such as two kinds of escapes undone in either order.
+
+    A stream that inflates to more than ``budget`` characters comes in windows of that size, which overlap by half.
+    Bombs are left unread: what expands more than ``MAX_EXPANSION`` times shares one ``budget`` per text.
     """
+    searches = [_Search(text, budget).unwrap(_top_layer(text))]
+    while searches:
+        found = next(searches[-1], None)
+        if found is None:
+            searches.pop()
+        elif isinstance(found, Layer):
+            yield found
+        else:
+            searches.append(found)
+
+
+class _Search:
+    """What has been seen in one text, and how much it may still decode to.
+
+    Its methods yield layers, and further searches that must be finished first. So a stream holds only one window
+    in memory, and the depth of nested streams is not bound by that of the call stack.
+    """
+
+    def __init__(self, text: str, budget: int):
+        self._window = max(budget, _MIN_WINDOW)
+        self._room_for_bombs = budget
+        self._room = budget + MAX_EXPANSION * len(text)
+        self._seen: set[tuple[bytes, tuple[int, int]]] = set()
+        self._is_new(text, (0, len(text)))
+
+    def unwrap(self, top: Layer, repeated_from: int = 0) -> Iterator[Layer | Iterator]:
+        """Shallow layers first. If another window follows, it begins at ``repeated_from`` of this one."""
+        worklist = deque([top])
+        while worklist:
+            layer = worklist.popleft()
+            yield layer
+            for name, found in _decodings(layer, lambda: self._room_for_bombs):
+                encodings = (*layer.encodings, name)
+                if isinstance(found, _Stream):
+                    yield self._unwrap_stream(layer, found, encodings, repeated_from)
+                    continue
+                decoded, firsts, lasts = found
+                origin = layer.origin(firsts[0], lasts[-1] + 1) if decoded else None
+                if origin is None or not self._is_new(decoded, origin):
+                    continue
+                if len(decoded) > self._room:
+                    yield _unread_layer(origin, encodings)
+                else:
+                    self._room -= len(decoded)
+                    starts, ends = layer.starts[firsts], layer.ends[lasts]
+                    worklist.append(replace(layer, text=decoded, starts=starts, ends=ends, encodings=encodings))
+
+    def _unwrap_stream(
+        self, layer: Layer, stream: _Stream, encodings: tuple[str, ...], repeated_from: int
+    ) -> Iterator[Layer | Iterator]:
+        stop = stream.start + len(stream.data)
+        origin, expansion = layer.origin(stream.start, stop), layer.expansion * stream.size / len(stream.data)
+        # A stream that breaks off may hide more if it is large, or if no window of the stream around it holds it whole.
+        is_cut = layer.starts[stream.start] < repeated_from and layer.ends[stop - 1] > 1.5 * repeated_from
+        if stream.is_bomb or (not stream.is_complete and (is_cut or stream.size > self._window)):
+            yield _unread_layer(origin, encodings)
+        if stream.is_bomb:
+            self._room_for_bombs //= 2
+            return
+        if expansion > MAX_EXPANSION:
+            self._room_for_bombs -= stream.size
+        self._room += _ROOM_PER_INFLATED_BYTE * stream.size
+        for text, next_start in _windows(stream, self._window):
+            if self._is_new(text, origin):
+                top = replace(_top_layer(text), encodings=encodings, stream=origin, expansion=expansion)
+                yield self.unwrap(top, next_start)
+
+    def _is_new(self, text: str, origin: tuple[int, int]) -> bool:
+        key = hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest(), origin
+        is_new = key not in self._seen
+        self._seen.add(key)
+        return is_new
+
+
+def _top_layer(text: str) -> Layer:
     places = np.arange(len(text) + 1, dtype=np.int32)
-    worklist, seen = deque([Layer(text, places[:-1], places[1:])]), {(text, (0, len(text)))}
-    while worklist:
-        layer = worklist.popleft()
-        yield layer
-        for name, (decoded, firsts, lasts) in _decodings(layer, lambda: budget):
-            origin = layer.origin(firsts[0], lasts[-1] + 1) if decoded else None
-            if origin is None or (decoded, origin) in seen:
-                continue
-            encodings = (*layer.encodings, name)
-            if len(decoded) > budget:
-                yield Layer("\ufffd", np.array(origin[:1]), np.array(origin[1:]), encodings, is_too_large=True)
-                budget //= 2
-            else:
-                budget -= len(decoded)
-                seen.add((decoded, origin))
-                worklist.append(Layer(decoded, layer.starts[firsts], layer.ends[lasts], encodings))
-
-
-def _decodings(layer: Layer, room: Callable[[], int]) -> Iterator[tuple[str, Decoded]]:
+    return Layer(text, places[:-1], places[1:])
+
+
+def _unread_layer(origin: tuple[int, int], encodings: tuple[str, ...]) -> Layer:
+    return Layer("\ufffd", np.array(origin[:1]), np.array(origin[1:]), encodings, is_too_large=True)
+
+
+def _decodings(layer: Layer, room: Callable[[], int]) -> Iterator[tuple[str, Decoded | _Stream]]:
     text = layer.text
     yield from (("url", it) for it in _unescape(text, _PERCENT_ESCAPE, _PERCENT_ESCAPE, _url_character))
     yield from (("url", it) for it in _unescape(text, _PERCENT_ESCAPE, _FORM_ESCAPE, _url_character))
     yield from (("unicode", it) for it in _unescape(text, _UNICODE_LEAD, _UNICODE_ESCAPE, _unicode_character))
     yield from (("base64", it) for it in _base64_runs(text))
     if layer.encodings:
-        yield from (("compressed", it) for it in _compressed_streams(text, room))
+        yield from (("compressed", it) for it in _compressed_streams(text, MAX_EXPANSION / layer.expansion, room))
 
 
 def _unescape(text: str, lead: re.Pattern, escape: re.Pattern, convert: Callable[[re.Match], str]) -> Iterator[Decoded]:
@@ -153,15 +246,47 @@ def _base64_alignments(piece: re.Match, run_end: int) -> Iterator[Decoded]:
         yield decoded.decode("latin-1"), places[first_digits], lasts
 
 
-def _compressed_streams(text: str, room: Callable[[], int]) -> Iterator[Decoded]:
-    """Every character of an inflated stream stands for the whole stream. At most one more than fits is inflated."""
+def _compressed_streams(text: str, max_ratio: float, room: Callable[[], int]) -> Iterator[_Stream]:
+    """Streams are measured without keeping their content. One beyond both ``max_ratio`` and ``room`` is a bomb."""
     data, end = memoryview(text.encode("latin-1", "replace")), 0
+    # A stream may begin far denser than it goes on. Each bomb halves the patience with that, so many cost little.
+    patience = max_ratio * len(data)
     while found := _COMPRESSED.search(text, end):
-        inflater, end = _INFLATERS[found.lastgroup](), found.end()
+        start, size, length, is_complete = found.start(), 0, 0, False
+        for piece, length, is_complete in _inflate(found.lastgroup, data[start:]):
+            size += len(piece)
+            if size > max(room(), patience, max_ratio * length):
+                break
+        stop = start + length if is_complete else len(data)
+        end = stop if is_complete else found.end()
+        if is_bomb := size > max(room(), max_ratio * length):
+            patience /= 2
+        if size:
+            yield _Stream(found.lastgroup, data[start:stop], start, size, is_complete, is_bomb)
+
+
+def _inflate(kind: str, data: memoryview) -> Iterator[tuple[bytes, int, bool]]:
+    """Bounded pieces up to the stream's end or first error, with the bytes read so far and whether it has ended."""
+    inflater, length, piece = _INFLATERS[kind](), 0, b""
+    while not inflater.eof and (piece or length < len(data)):
+        if piece:
+            block = getattr(inflater, "unconsumed_tail", b"")
+        else:
+            block = data[length : length + _BLOCK_BYTES]
+            length += len(block)
         try:
-            inflated = inflater.decompress(data[found.start() :], room() + 1)
+            piece = inflater.decompress(block, _PIECE_BYTES)
         except (zlib.error, lzma.LZMAError, OSError):
-            continue
-        stop = len(data) - len(inflater.unused_data)
-        end = stop if inflater.eof else end
-        yield inflated.decode("latin-1"), *(np.broadcast_to(at, len(inflated)) for at in (found.start(), stop - 1))
+            return
+        yield piece, length - len(inflater.unused_data), inflater.eof
+
+
+def _windows(stream: _Stream, size: int) -> Iterator[tuple[str, int]]:
+    """The inflated text in windows that overlap by half, each with the place in it where the next begins, or 0."""
+    held = bytearray()
+    for piece, _, _ in _inflate(stream.kind, stream.data):
+        held += piece
+        while len(held) > size:
+            yield held[:size].decode("latin-1"), size // 2
+            del held[: size // 2]
+    yield held.decode("latin-1"), 0

@@ -18,11 +18,11 @@ from pyspark.sql.types import DataType
 from panelspark.llm.columns import named, text_or_empty
 from panelspark.llm.decoding import layers
 
-# A document may decode to this many characters, plus a multiple of its own length.
+# Inflated text is scanned in windows of this many characters, plus a multiple of the document's own length.
 DECODING_BUDGET = 16 << 20
 BUDGET_PER_CHARACTER = 8
 
-# The kind of finding for a span that is too large to decode. It may hide anything, so it counts as a secret.
+# The kind of finding for a span that cannot be read to its end. It may hide anything, so it counts as a secret.
 OPAQUE = "opaque"
 MASK = "[SECRET]"
 
@@ -64,7 +64,7 @@ def find_secrets(text: str, patterns: Sequence[SecretPattern], budget: int) -> l
             spans += [(rank, start, end) for start, end in secrets if end - start >= pattern.min_length]
         for rank, *span in spans:
             start, end = layer.origin(*span)
-            found.setdefault((start, rank, end), layer.encodings)
+            found[start, rank, end] = min(found.get((start, rank, end), layer.encodings), layer.encodings, key=len)
     return [Finding(kinds[rank], start, end, encodings) for (start, rank, end), encodings in sorted(found.items())]
 
 
@@ -80,8 +80,9 @@ def scan_secrets(
     A finding has a ``kind``, a ``start`` and an exclusive ``end`` in code points of the document, and the
     ``encodings`` that hid it, outermost first. Within a layer, the matches of a kind are leftmost and do not overlap.
 
-    Texts are scanned whole and layers to any depth. Only what would decode to more than ``budget`` characters
-    beyond eight times the text is not read; its span is reported with the kind ``opaque``. A null or empty text
+    Texts are scanned whole and layers to any depth. A stream that inflates to more than ``budget`` characters
+    beyond eight times the text is scanned in overlapping windows. Only the span of a decompression bomb, or of a
+    large stream that cannot be inflated to its end, is reported with the kind ``opaque``. A null or empty text
     has no findings. Rows are scanned on their own, so null and repeated ids and repeated rows make no
     difference. Other columns are ignored, whatever their names, and an empty table gives an empty result.
     """

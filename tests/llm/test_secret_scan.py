@@ -125,6 +125,49 @@ def test_a_decompression_bomb_is_reported_and_hides_nothing_else():
     assert [it[0] for it in found] == ["opaque", "assign"] and found[0][1:3] == (0, len(bomb))
 
 
+@pytest.mark.parametrize("codec", [gzip, bz2, lzma])
+def test_a_payload_beyond_the_budget_is_read_to_its_end(codec):
+    filler = "".join(f"line {number // 50} of a long log\n" for number in range(40_000))
+    nested = b64(gzip.compress(SECRET.encode()))
+    payload = b64(codec.compress(f"{filler}{ACCESS_KEY}\n{nested}".encode()))
+
+    assert scan(payload, budget=100_000) == [
+        ("assign", 0, len(payload), ("base64", "compressed") * 2),
+        ("access", 0, len(payload), ("base64", "compressed")),
+    ]
+
+
+def test_a_nested_stream_is_found_across_the_edges_of_windows():
+    inner = b64(gzip.compress(f"{prose(0, 2000)} {ACCESS_KEY}".encode()))
+
+    for offset in range(20_000, 140_000, len(inner) // 2):
+        text = b64(gzip.compress(f"{' ' * offset}{inner}{' ' * 100_000}".encode()))
+        found = list(decoding.layers(text, 70_000))
+
+        assert any(ACCESS_KEY in layer.text for layer in found)
+        assert all(len(layer.text) <= 70_000 and not layer.is_too_large for layer in found)
+
+
+def test_a_nested_stream_that_no_window_holds_is_not_passed_as_clean():
+    stored = gzip.compress(b" " * 300_000, compresslevel=0)
+
+    assert [found[0] for found in scan(b64(gzip.compress(stored)), budget=100_000)] == ["opaque"]
+
+
+def test_the_alignments_of_nested_base64_do_not_use_up_the_budget():
+    text = f"{prose(0, 5000)} {ACCESS_KEY}"
+    for _ in range(6):
+        text = b64(text)
+
+    assert [(found[0], found[3]) for found in scan(text, budget=1000)] == [("access", ("base64",) * 6)]
+
+
+def test_nested_streams_that_expand_too_far_together_are_a_bomb():
+    bomb = b64(gzip.compress(gzip.compress(b" " * 20_000_000)))
+
+    assert [found[:3] for found in scan(bomb, budget=100_000)] == [("opaque", 0, len(bomb))]
+
+
 def test_the_digest_columns_equal_a_plain_search(spark, tmp_path):
     draw = random.Random(0)
     pieces = ["token", "API_KEY", "to\u212aen", "Passwd'", ': "', "ab", "AKIA", "Z" * 8, "0f" * 6, *" =😀\n"]
