@@ -117,9 +117,7 @@ def _logit_gap(fitted: DataFrame, predictors: Sequence[str]) -> float:
 class Forest:
     """The mean of fully grown trees on bootstrap samples, with every predictor open at each split.
 
-    In MLlib, every partition of the rows fills and shuffles a histogram for every node. Full trees have about as
-    many nodes as rows, so further partitions repeat the work rather than share it. The rows are therefore packed
-    tightly, and the trees are dealt into ``groves`` that grow side by side, each on all rows.
+    The trees are dealt into ``groves`` that grow side by side, each on all rows, which are spread over the executors.
     """
 
     trees: int = 100
@@ -130,7 +128,7 @@ class Forest:
 
     def fit(self, training: TrainingSet) -> list[Transformer]:
         """The last stage is a pipeline of the groves and their mean."""
-        vectors, sizes = training.packed_vectors(), np.bincount(np.arange(self.trees) % self.groves)
+        vectors, sizes = training.vectors(), np.bincount(np.arange(self.trees) % self.groves)
         # MLlib adds the partition's number to a seed, so neighbouring seeds would share their draws.
         seeds = np.random.SeedSequence(self.seed).generate_state(len(sizes)).tolist()
         outputs = [f"_grove_{number}" for number in range(len(sizes))]

@@ -58,10 +58,6 @@ class TrainingSet:
         """
         return self._once(self._checkpoint_vectors)
 
-    def packed_vectors(self) -> DataFrame:
-        """``vectors`` in as few partitions as fit in memory, for learners whose work grows with their number."""
-        return self._once(self._checkpoint_packed_vectors)
-
     def _once(self, prepare: Callable):
         with self._lock:
             if prepare.__name__ not in self._forms:
@@ -84,11 +80,6 @@ class TrainingSet:
     def _checkpoint_vectors(self) -> DataFrame:
         """Iterative learners run thousands of stages, so balance the time to start tasks against the time in them."""
         cells = self.extent.n * len(self.predictors)
-        return self._checkpoint_in(max(math.sqrt(cells / TASK_COST_IN_CELLS), cells / MAX_CELLS_PER_TASK))
-
-    def _checkpoint_packed_vectors(self) -> DataFrame:
-        return self._checkpoint_in(self.extent.n * len(self.predictors) / MAX_CELLS_PER_TASK)
-
-    def _checkpoint_in(self, tasks: float) -> DataFrame:
+        tasks = max(math.sqrt(cells / TASK_COST_IN_CELLS), cells / MAX_CELLS_PER_TASK)
         ordered = self.rows.repartition(math.ceil(tasks), "_key").sortWithinPartitions("_key")
         return checkpoint(self.assembler.transform(ordered).select("features", "label"))

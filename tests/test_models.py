@@ -7,6 +7,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from panelspark.ml import linear
@@ -202,6 +203,21 @@ def test_a_saved_forest_is_the_plain_mean_of_different_trees(spark, small_dir, t
     assert [row[PREDICTION] for row in rows] == pytest.approx(votes.mean(axis=0))
 
 
+def test_every_grove_spreads_its_rows_over_several_tasks(spark, monkeypatch):
+    partitions, fit = [], RandomForestRegressor.fit
+
+    def recording_fit(grove, vectors):
+        partitions.append(vectors.rdd.getNumPartitions())
+        return fit(grove, vectors)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", recording_fit)
+    rows = spark.range(30_000).selectExpr("id", "id % 7 AS a", "id % 11 AS b", "double(id % 7) AS y")
+
+    Forest(trees=2, depth=2).fit(TrainingSet(rows, ["a", "b"], "y", "id"))
+
+    assert len(partitions) == 2 and min(partitions) > 1
+
+
 def test_a_seed_gives_one_forest_however_the_input_is_partitioned(spark, medium_dir):
     def predictions(partitions):
         experiment = Experiment(read_feature_rows(spark, medium_dir).repartition(partitions))
