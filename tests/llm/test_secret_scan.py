@@ -36,7 +36,7 @@ def scan(text, budget=DECODING_BUDGET):
 
 def plain_spans(text):
     assignment = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [(it.start(2), 0, it.end()) for it in re.finditer(assignment, text, re.I | re.A) if len(it[2]) >= 6]
+    spans = [(it.start(), 0, it.end()) for it in re.finditer(assignment, text, re.I | re.A) if len(it[2]) >= 6]
     spans += [(it.start(), 1, it.end()) for it in re.finditer("AKIA[A-Z0-9]+", text) if len(it[0]) >= 20]
     spans += [(it.start(), 2, it.end()) for it in re.finditer("[0-9a-f]+", text) if len(it[0]) >= 24]
     return [f"{('assign', 'access', 'hex')[kind]}:{start}:{end}" for start, kind, end in sorted(spans)]
@@ -184,7 +184,17 @@ def test_the_digest_columns_equal_a_plain_search(spark, tmp_path):
     assert_rows(result.drop("spans"), [(id_, *digests(text)) for id_, text in rows])
     spans = dict(rows_of(result.select("doc_id", "spans")))
     assert all(set(plain_spans(text or "")) <= set(spans[id_].split(",")) for id_, text in rows)
-    assert spans[None] == f"assign:{len(b64('password='))}:{len(b64(SECRET))}"
+    assert spans[None] == f"assign:0:{len(b64(SECRET))}"
+
+
+def test_a_listed_assignment_begins_at_its_key(spark, tmp_path):
+    texts = [f'😀 Token = "{"0f" * 12}"', "password=short", f"api_key:{ACCESS_KEY}"]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+
+    result = document_secrets(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256")
+
+    listed = ["assign:2:35,hex:11:35", "", "assign:0:28,access:8:28"]
+    assert_rows(result, [(id_, spans, hashlib.sha256(spans.encode()).hexdigest()) for id_, spans in enumerate(listed)])
 
 
 def test_redaction_masks_findings_and_leaves_everything_else(spark):
