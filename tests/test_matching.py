@@ -197,3 +197,17 @@ def test_degenerate_registers(spark, register):
     spellings = ["Aland", " "]
 
     assert_rows(best_matches(spark, spellings, register), [brute_force(raw, register) for raw in spellings])
+
+
+def test_the_index_stores_names_rather_than_their_signatures(spark, monkeypatch):
+    stored = []
+
+    def record_and_checkpoint(df):
+        stored.extend(df.columns)
+        return checkpoint(df)
+
+    monkeypatch.setattr(signature_index, "checkpoint", record_and_checkpoint)
+    spellings, register = federations(90)
+
+    assert_rows(best_matches(spark, spellings, register), [brute_force(raw, register) for raw in spellings])
+    assert "name_id" in stored and "signature" not in stored
