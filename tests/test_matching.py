@@ -211,3 +211,11 @@ def test_the_index_stores_names_rather_than_their_signatures(spark, monkeypatch)
 
     assert_rows(best_matches(spark, spellings, register), [brute_force(raw, register) for raw in spellings])
     assert "name_id" in stored and "signature" not in stored
+
+
+def test_substrings_without_a_partner_are_dropped_before_the_shuffle(spark):
+    substrings, names = (spark.range(0, 50_000, step).selectExpr("string(id) AS text") for step in (1, 50))
+
+    kept = rows_of(joins.likely_partners(substrings, names, "text"))
+
+    assert set(rows_of(names)) <= set(kept) and len(kept) < 1010
