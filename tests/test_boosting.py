@@ -36,3 +36,17 @@ def test_boosted_trees_are_the_same_for_any_number_of_tasks(spark, monkeypatch):
     many = learner.fit(training)[-1]
 
     assert few.getOrDefault(few.trees) == many.getOrDefault(many.trees)
+
+
+def test_every_round_reads_cached_rows_without_deserializing_them(spark, monkeypatch):
+    grow, levels = boosting._grow, []
+
+    def record_and_grow(rows, *settings):
+        levels.append(rows.getStorageLevel())
+        return grow(rows, *settings)
+
+    monkeypatch.setattr(boosting, "_grow", record_and_grow)
+
+    BoostedTrees(trees=2, rate=0.3, depth=1).fit(waves(spark, 50))
+
+    assert [(level.useMemory, level.useDisk, level.deserialized) for level in levels] == [(True, True, True)] * 2
