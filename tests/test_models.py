@@ -23,6 +23,7 @@ from panelspark.operators.joins import small_table
 from panelspark.plans import serving, training
 from panelspark.schema import FEATURE_SETS, FEATURES, PREDICTION, TARGET
 from panelspark.session import concurrently
+from panelspark.sources.csv_files import write_feature_sets
 from panelspark.sources.tables import read_feature_rows
 from panelspark.streaming.scoring_sql import LATEST_PREDICTIONS
 from tests.support import assert_matches_sql, assert_rows, rows_of
@@ -281,6 +282,22 @@ def test_baseline_models_learn_from_the_reports(spark, small_dir):
     assert board["ridge"].r2 > 0.5
 
 
+def test_a_csv_training_set_is_parsed_once_for_all_models(spark, tmp_path, monkeypatch):
+    rows = [(0.1, "Asia", 5.5), (0.1, "Asia", 5.5), (None, None, 4.0)]
+    table = small_table(spark, rows, f"economy double, continent string, {TARGET} double")
+    write_feature_sets(table, str(tmp_path), {"set": table.columns})
+
+    def scanned_files(features, folder, learners):
+        assert_rows(features.drop("row_id"), rows)
+        return features.inputFiles()
+
+    monkeypatch.setattr(training, "compare_models", scanned_files)
+
+    files = training.compare_models_on_csv(spark, f"{tmp_path}/set", f"{tmp_path}/trained")
+
+    assert files and all(name.endswith(".parquet") for name in files)
+
+
 def test_train_then_serve_scores_nulls_and_unseen_continents(spark, medium_dir, tmp_path):
     result = serving.train_then_serve(spark, medium_dir, str(tmp_path), BoostedTrees(trees=8, rate=0.3))
 
