@@ -7,6 +7,7 @@ import unicodedata
 from collections import Counter
 from fractions import Fraction
 from functools import cache
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -219,3 +220,19 @@ def test_substrings_without_a_partner_are_dropped_before_the_shuffle(spark):
     kept = rows_of(joins.likely_partners(substrings, names, "text"))
 
     assert set(rows_of(names)) <= set(kept) and len(kept) < 1010
+
+
+def test_a_search_among_crowds_shuffles_its_probes_once(spark, as_if_large, monkeypatch):
+    # The names are made up for the test.
+    forms = "true AS is_plain", "true AS is_sorted", "2 AS edits", "12 AS size", "100 AS peers"
+    register = [(1, "Aland Island"), (2, "Bland Island"), (3, "Zyxwvutsrqpo")]
+    names = small_table(spark, register, "name_id int, text string")
+    spellings = small_table(spark, [(7, "Aland Islanx"), (8, "Zyxwvutsrqpp")], "spelling_id int, text string")
+    index = signature_index.SignatureIndex(names.selectExpr("*", *forms))
+    monkeypatch.setattr(joins, "salted_join", shuffles := Mock(wraps=joins.salted_join))
+
+    pairs = index.candidates(spellings.selectExpr("*", *forms))
+
+    near = pairs.where("levenshtein(text, name_text) <= edits")
+    assert set(rows_of(near.select("spelling_id", "name_id"))) == {(7, 1), (7, 2), (8, 3)}
+    assert index.has_crowds and shuffles.call_count == 1
