@@ -1,5 +1,7 @@
 """Deep forests against trees that try every split in plain Python."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
@@ -61,3 +63,23 @@ def test_a_forest_grown_in_bounded_branches_equals_whole_trees(spark, monkeypatc
     assert predicted[draws > 0] == pytest.approx(greedy_fit(codes, labels, draws, 9, 2)[draws > 0])
     assert model.stages[-1].stages[0].branches.selectExpr("max(length(cuts))").first()[0] < 60
     assert model.transform(training.rows.limit(0)).collect() == []
+
+
+def test_a_wide_branch_regroups_its_rows_by_keys_that_sort_in_linear_time(monkeypatch):
+    labels = np.random.default_rng(0).permutation(1024).astype(float)
+    codes = np.uint8(np.divmod(labels, 32))
+    monkeypatch.setattr(np, "argsort", sorts := Mock(wraps=np.argsort))
+
+    tree, _ = grow_branch(codes, labels, np.ones(1024), 32, 30, 1)
+
+    assert tree.depth == 10 and np.array_equal(tree.predict(codes), labels)
+    assert {call.args[0].itemsize for call in sorts.call_args_list} == {1, 2}
+
+
+@pytest.mark.parametrize("n_rows", [3, 50])
+def test_rows_that_no_predictor_tells_apart_stay_in_one_leaf(n_rows):
+    labels = np.random.default_rng(0).normal(size=n_rows)
+
+    tree, gains = grow_branch(np.full((4, n_rows), 7, np.uint8), labels, np.ones(n_rows), 32, 30, 1)
+
+    assert tree.values == pytest.approx([labels.mean()]) and not gains.any()
