@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 
 from panelspark.ml import boosting
@@ -50,3 +51,30 @@ def test_every_round_reads_cached_rows_without_deserializing_them(spark, monkeyp
     BoostedTrees(trees=2, rate=0.3, depth=1).fit(waves(spark, 50))
 
     assert [(level.useMemory, level.useDisk, level.deserialized) for level in levels] == [(True, True, True)] * 2
+
+
+def test_a_guessed_first_split_saves_a_pass_and_no_guess_changes_a_tree(spark, monkeypatch):
+    training, scan, scans = waves(spark, 400), RDD.mapPartitions, []
+    monkeypatch.setattr(RDD, "mapPartitions", lambda *given: scans.append(given) or scan(*given))
+
+    def fit() -> tuple[list, int]:
+        scans.clear()
+        model = BoostedTrees(trees=5, rate=0.05, depth=3).fit(training)[-1]
+        return model.getOrDefault(model.trees), len(scans)
+
+    guessed, fewer = fit()
+    monkeypatch.setattr(boosting, "leading_splits", lambda *_: [(0, 31), (2, 5)])
+    misguessed, more = fit()
+
+    assert guessed == misguessed and fewer <= more - 3
+
+
+@pytest.mark.parametrize(("n_nodes", "is_padded"), [(4, False), (8, True), (16, False)])
+def test_only_results_of_a_slow_size_are_padded_and_their_sums_stay(n_nodes, is_padded):
+    totals = np.ones((2, n_nodes, 18, 32))
+
+    part = boosting._padded(totals, 0.5)
+
+    assert bool(part[2]) == is_padded and totals.nbytes + len(part[2]) not in boosting.SLOW_RESULT_BYTES
+    summed, error = boosting._add(boosting._add(part, part), part)
+    assert np.array_equal(summed, 3 * totals) and error == 1.5
