@@ -2,7 +2,7 @@
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 from pyspark.ml import PipelineModel
 
 from panelspark.ml import boosting
@@ -78,3 +78,12 @@ def test_only_results_of_a_slow_size_are_padded_and_their_sums_stay(n_nodes, is_
     assert bool(part[2]) == is_padded and totals.nbytes + len(part[2]) not in boosting.SLOW_RESULT_BYTES
     summed, error = boosting._add(boosting._add(part, part), part)
     assert np.array_equal(summed, 3 * totals) and error == 1.5
+
+
+def test_the_counting_code_is_serialized_once_for_all_passes(spark, monkeypatch):
+    reduce, seen = cloudpickle.Pickler.reducer_override, []
+    monkeypatch.setattr(cloudpickle.Pickler, "reducer_override", lambda self, it: seen.append(it) or reduce(self, it))
+
+    BoostedTrees(trees=2, rate=0.3, depth=3).fit(waves(spark, 50))
+
+    assert sum(it is boosting.histograms for it in seen) == 1

@@ -3,6 +3,7 @@
 import hashlib
 from dataclasses import replace
 from functools import partial
+from unittest.mock import Mock
 
 import numpy as np
 import pandas as pd
@@ -377,3 +378,16 @@ def test_a_missing_or_empty_model_stops_the_job(spark, tmp_path):
         load_model(spark, f"{tmp_path}/absent")
     with pytest.raises(MissingModelError):
         SymmetricTrees(small_table(spark, [], TREE_SCHEMA))
+
+
+def test_equal_learners_are_scored_once_and_ranked_by_name(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(training, "_test_predictions", scorings := Mock(wraps=training._test_predictions))
+    learners = {name: LEARNERS[name] for name in ("least_squares", "gaussian_glm")}
+
+    board = training.train_and_compare_models(spark, small_dir, str(tmp_path), learners)
+
+    first, second = board.orderBy("place").collect()
+    assert scorings.call_count == 1
+    assert (first.model_name, second.model_name, first.rmse) == ("gaussian_glm", "least_squares", second.rmse)
+    written = spark.read.parquet(f"{tmp_path}/test_predictions").groupBy("model_name").count()
+    assert_rows(written, [(name, first.n_test) for name in learners])
