@@ -236,3 +236,21 @@ def test_a_search_among_crowds_shuffles_its_probes_once(spark, as_if_large, monk
     near = pairs.where("levenshtein(text, name_text) <= edits")
     assert set(rows_of(near.select("spelling_id", "name_id"))) == {(7, 1), (7, 2), (8, 3)}
     assert index.has_crowds and shuffles.call_count == 1
+
+
+def test_names_too_large_to_broadcast_are_not_signed_to_be_measured(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "size_in_bytes", measured := Mock(wraps=joins.size_in_bytes))
+    forms = "true AS is_plain", "true AS is_sorted", "2 AS edits", "12 AS size", "100 AS peers"
+
+    signature_index.SignatureIndex(spark.range(3).selectExpr("id AS name_id", "repeat(string(id), 12) AS text", *forms))
+
+    assert measured.called and all("signature" not in call.args[0].columns for call in measured.call_args_list)
+
+
+def test_hot_keys_are_found_from_expanding_a_draw_of_the_rows(spark):
+    expand = Mock(wraps=lambda rows: rows.selectExpr("explode(array(id, -1)) AS key"))
+
+    (hot,) = joins.hot_keys(spark.range(20_000), ["key"], 1000, expand).table.collect()
+
+    assert hot.key == -1 and hot["_rows"] == pytest.approx(20_000, rel=0.1)
+    assert expand.call_args.args[0].count() < 2500

@@ -8,12 +8,14 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from panelspark.plans.predictions import served_model
 from panelspark.schema import FIELDS, PREDICTION
 from panelspark.sources.keyed_table import ParquetTable
 from panelspark.sources.topics import FolderTopic
 from panelspark.streaming import monitoring, monitoring_sql, scoring, scoring_sql
+from panelspark.streaming.messages import decode
 from panelspark.streaming.runner import STATE_SETTINGS, Trigger
 from tests.support import assert_matches_sql
 
@@ -133,3 +135,17 @@ def test_a_crash_and_a_stop_neither_lose_nor_repeat_records(spark, feed):
     assert 0 < len(after_crash) < table.read().count()
     final = table.read().select("record_key", "msg_offset", *FIELDS, PREDICTION)
     assert_matches_sql(final, scoring_sql.LATEST_PREDICTIONS, feed.source)
+
+
+def test_a_batch_is_decoded_once_and_before_its_two_readers_start(spark, small_dir, tmp_path, monkeypatch):
+    n_decoded, at_start = spark.sparkContext.accumulator(0), []
+    tally = F.udf(lambda: n_decoded.add(1) or True, "boolean").asNondeterministic()
+    monkeypatch.setattr(scoring, "decode", lambda *given: decode(*given).where(tally()))
+
+    def store(valid) -> None:
+        at_start.append(n_decoded.value)
+        valid.count()
+
+    scoring.route_messages(scoring.message_stream(spark, small_dir), store, str(tmp_path))
+
+    assert at_start == [n_decoded.value] == [spark.read.parquet(f"{small_dir}/feature_messages.parquet").count()]
